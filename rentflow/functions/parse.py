@@ -107,13 +107,13 @@ def digits(c: ColumnLike) -> Column:
 def iso_date(c: ColumnLike) -> Column:
     """``yyyy-MM-dd`` text to a date; anything else (or an impossible day) is NULL."""
     t = col(c)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def us_date(c: ColumnLike) -> Column:
     """``MM/dd/yyyy`` text to a date; anything else is NULL."""
     t = col(c)
-    return F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(t, F.lit("MM/dd/yyyy")))
+    return F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(t, "MM/dd/yyyy"))
 
 
 def iso_prefix_date(c: ColumnLike) -> Column:
