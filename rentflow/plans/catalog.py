@@ -1,0 +1,64 @@
+"""Every named query of the library, ``name -> function(spark, root)``.
+
+Used by the command-line runner and by tests that sweep all queries.
+"""
+
+from __future__ import annotations
+
+from rentflow.plans import attribution, crm, measures
+
+QUERIES = {
+    # monthly measures
+    "marketing_spend": measures.marketing_spend,
+    "funnel_volumes": measures.funnel_volumes,
+    "leasing_actuals": measures.leasing_actuals,
+    "touchpoints": measures.touchpoints,
+    "unit_snapshot": measures.unit_snapshot,
+    "occupancy_rates": measures.occupancy_rates,
+    "cost_metrics": measures.cost_metrics,
+    "conversion_rates": measures.conversion_rates,
+    "sell_rate": measures.sell_rate,
+    "estimated_moves": measures.estimated_moves,
+    "forward_coverage": measures.forward_coverage,
+    "trailing_leases": measures.trailing_leases,
+    "vacancy_fill": measures.vacancy_fill,
+    "absorption_days": measures.absorption_days,
+    "geo_rollup": measures.geo_rollup,
+    "period_over_period": measures.period_over_period,
+    "funnel_monthly": measures.funnel_monthly,
+    "highest_cost_market": measures.highest_cost_market,
+    "build_calendar": measures.build_calendar,
+    # attribution
+    "compress_journeys": attribution.compress_journeys,
+    "attribute_time_decay": attribution.attribute_time_decay,
+    "attribute_first_touch": attribution.attribute_first_touch,
+    "attribute_last_touch": attribution.attribute_last_touch,
+    "attribute_linear": attribution.attribute_linear,
+    "attribute_u_shape": attribution.attribute_u_shape,
+    "attribute_w_shape": attribution.attribute_w_shape,
+    "compare_attribution_models": attribution.compare_attribution_models,
+    "recommend_attribution_model": attribution.recommend_attribution_model,
+    "vendor_action_quadrant": attribution.vendor_action_quadrant,
+    "journey_summary": attribution.journey_summary,
+    "validate_journey_credit": attribution.validate_journey_credit,
+    # CRM
+    "live_crm_rows": crm.live_crm_rows,
+    "latest_lead_versions": crm.latest_lead_versions,
+    "type_leads": crm.type_leads,
+    "standardize_contacts": crm.standardize_contacts,
+    "flag_dirty_leads": crm.flag_dirty_leads,
+    "quarantine_crm_leads": crm.quarantine_crm_leads,
+    "build_lead_registry": crm.build_lead_registry,
+    "eligible_touches": crm.eligible_touches,
+    "unattributed_reasons": crm.unattributed_reasons,
+    "cross_source_lease_gap": crm.cross_source_lease_gap,
+    "dedup_by_email": crm.dedup_by_email,
+    "dedup_by_phone": crm.dedup_by_phone,
+    "dedup_name_review": crm.dedup_name_review,
+    "classify_outcomes": crm.classify_outcomes,
+    "prospect_registry": crm.prospect_registry,
+    "holdout_cascade": crm.holdout_cascade,
+    "map_campaign_vendors": crm.map_campaign_vendors,
+    "resolve_vendor": crm.resolve_vendor,
+    "active_campaigns": crm.active_campaigns,
+}
