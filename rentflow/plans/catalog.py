@@ -5,7 +5,7 @@ Used by the command-line runner and by tests that sweep all queries.
 
 from __future__ import annotations
 
-from rentflow.plans import attribution, crm, measures
+from rentflow.plans import attribution, crm, loads, measures
 
 QUERIES = {
     # monthly measures
@@ -61,4 +61,14 @@ QUERIES = {
     "map_campaign_vendors": crm.map_campaign_vendors,
     "resolve_vendor": crm.resolve_vendor,
     "active_campaigns": crm.active_campaigns,
+    # vendor spend and operations loads
+    "conform_vendor_spend": loads.conform_vendor_spend,
+    "conform_vendor_funnel": loads.conform_vendor_funnel,
+    "quarantine_spend_rows": loads.quarantine_spend_rows,
+    "quarantine_bad_files": loads.quarantine_bad_files,
+    "spend_load": loads.spend_load,
+    "ops_load": loads.ops_load,
+    "baseline_as_of": loads.baseline_as_of,
+    "merge_fact": loads.merge_fact,
+    "rerun_date_replace": loads.rerun_date_replace,
 }
