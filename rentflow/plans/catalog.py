@@ -5,7 +5,7 @@ Used by the command-line runner and by tests that sweep all queries.
 
 from __future__ import annotations
 
-from rentflow.plans import attribution, crm, loads, measures
+from rentflow.plans import attribution, checks, crm, loads, measures
 
 QUERIES = {
     # monthly measures
@@ -71,4 +71,20 @@ QUERIES = {
     "baseline_as_of": loads.baseline_as_of,
     "merge_fact": loads.merge_fact,
     "rerun_date_replace": loads.rerun_date_replace,
+    # leasing checks, validation and reconciliation
+    "attribution_coverage": checks.attribution_coverage,
+    "rebalance_attribution": checks.rebalance_attribution,
+    "validate_attribution_bounds": checks.validate_attribution_bounds,
+    "validate_publish": checks.validate_publish,
+    "validate_property_dim": checks.validate_property_dim,
+    "validate_ops": checks.validate_ops,
+    "validate_date_coverage": checks.validate_date_coverage,
+    "recon_delivery": checks.recon_delivery,
+    "recon_missing_keys": checks.recon_missing_keys,
+    "recon_spend_conflicts": checks.recon_spend_conflicts,
+    "recon_spend_divergence": checks.recon_spend_divergence,
+    "recon_duplicates": checks.recon_duplicates,
+    "recon_contact_quality": checks.recon_contact_quality,
+    "recon_orphans": checks.recon_orphans,
+    "recon_occupancy": checks.recon_occupancy,
 }
