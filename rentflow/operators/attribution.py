@@ -199,11 +199,10 @@ def recommend_model(journey: DataFrame, behavioural_weight: float = 0.4,
         for m in MODELS])).alias("r")).select("r.*")
     rows = rows.withColumn("fit_score", behavioural_weight * F.col("behavioural_fit")
                            + trust_weight * F.col("operational_trust"))
-    best = rows.agg(F.max(F.struct("fit_score", "model")).alias("b")).select(
-        F.col("b.model").alias("_best"))
-    return rows.crossJoin(F.broadcast(best)).select(
-        "model", "behavioural_fit", "operational_trust", "fit_score",
-        (F.col("model") == F.col("_best")).alias("recommended"))
+    # Six rows, one per model: a global window picks the best (ties to the last name).
+    best = F.max(F.struct("fit_score", "model")).over(Window.partitionBy())
+    return rows.select("model", "behavioural_fit", "operational_trust", "fit_score",
+                       (F.col("model") == best["model"]).alias("recommended"))
 
 
 def vendor_action_quadrant(touches: DataFrame) -> DataFrame:

@@ -124,9 +124,15 @@ def trailing_sums(df: DataFrame, key_col: str, anchors: DataFrame, keys: list[st
 
 
 def properties_by_period(keys: DataFrame, periods: DataFrame) -> DataFrame:
-    """Every key row paired with every period.
+    """Every key row expanded to every period of ``periods``.
 
-    The periods side is one row per month of the span, so the result is linear
-    in ``keys``; the broadcast nested loop here never compares fact rows.
+    ``periods`` has one row per month of the reporting span, a handful of
+    rows bounded by the calendar rather than the data, so it is read once and
+    inlined as a literal array; each key row then explodes into its periods,
+    a narrow step that is linear in the output and needs no join.
     """
-    return keys.crossJoin(F.broadcast(periods))
+    rows = periods.collect()
+    if not rows:
+        return keys.join(periods, how="left_semi")
+    structs = [F.struct(*[F.lit(r[c]).alias(c) for c in periods.columns]) for r in rows]
+    return keys.select("*", F.explode(F.array(*structs)).alias("_period")).select(*keys.columns, "_period.*")

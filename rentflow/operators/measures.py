@@ -256,11 +256,11 @@ def period_over_period(property_daily: DataFrame) -> DataFrame:
     monthly = (property_daily.select("PropertyKey", F.trunc(key_date("DateKey"), "MM").alias("month"),
                                      "NewLeases")
                .groupBy("PropertyKey", "month").agg(_lsum("NewLeases", "leases")))
-    first = monthly.agg(F.min("month").alias("first_month"))
+    first_month = monthly.agg(F.min("month")).first()[0]
     prev = monthly.select("PropertyKey", F.add_months("month", 1).alias("month"),
                           F.col("leases").alias("_prev"))
-    j = monthly.join(prev, ["PropertyKey", "month"], "left").crossJoin(F.broadcast(first))
-    prior = F.when(F.col("month") != F.col("first_month"), F.coalesce(F.col("_prev"), F.lit(0)))
+    j = monthly.join(prev, ["PropertyKey", "month"], "left")
+    prior = F.when(F.col("month") != F.lit(first_month), F.coalesce(F.col("_prev"), F.lit(0)))
     j = j.withColumn("prior", prior.cast("bigint"))
     change = (F.col("leases") - F.col("prior")).cast("bigint")
     return j.select(
