@@ -5,7 +5,7 @@ Used by the command-line runner and by tests that sweep all queries.
 
 from __future__ import annotations
 
-from rentflow.plans import attribution, checks, crm, loads, measures
+from rentflow.plans import attribution, checks, crm, indexes, loads, measures
 
 QUERIES = {
     # monthly measures
@@ -87,4 +87,28 @@ QUERIES = {
     "recon_contact_quality": checks.recon_contact_quality,
     "recon_orphans": checks.recon_orphans,
     "recon_occupancy": checks.recon_occupancy,
+    # composite indexes and insights
+    "opi_score": indexes.opi_score,
+    "phi_operations": indexes.phi_operations,
+    "phi_funnel": indexes.phi_funnel,
+    "phi_geo": indexes.phi_geo,
+    "phi_score": indexes.phi_score,
+    "framework_indexes": indexes.framework_indexes,
+    "gpi_absolute": indexes.gpi_absolute,
+    "gpi_trend": indexes.gpi_trend,
+    "gpi_score": indexes.gpi_score,
+    "gpi_rank": indexes.gpi_rank,
+    "gpi_vs_portfolio": indexes.gpi_vs_portfolio,
+    "vendor_peer_scores": indexes.vendor_peer_scores,
+    "vpi_stage_scores": indexes.vpi_stage_scores,
+    "vpi_score": indexes.vpi_score,
+    "index_tiers": indexes.index_tiers,
+    "coverage_risk": indexes.coverage_risk,
+    "velocity_outlook": indexes.velocity_outlook,
+    "biggest_spend_waste": indexes.biggest_spend_waste,
+    "vendor_to_watch": indexes.vendor_to_watch,
+    "opi_extreme_components": indexes.opi_extreme_components,
+    "phi_extreme_drivers": indexes.phi_extreme_drivers,
+    "phi_movers": indexes.phi_movers,
+    "gpi_scorecard": indexes.gpi_scorecard,
 }
