@@ -5,7 +5,7 @@ Used by the command-line runner and by tests that sweep all queries.
 
 from __future__ import annotations
 
-from rentflow.plans import attribution, checks, crm, indexes, loads, measures
+from rentflow.plans import attribution, checks, crm, indexes, loads, measures, publish
 
 QUERIES = {
     # monthly measures
@@ -87,6 +87,7 @@ QUERIES = {
     "recon_contact_quality": checks.recon_contact_quality,
     "recon_orphans": checks.recon_orphans,
     "recon_occupancy": checks.recon_occupancy,
+    "reconcile_actions": checks.reconcile_actions,
     # composite indexes and insights
     "opi_score": indexes.opi_score,
     "phi_operations": indexes.phi_operations,
@@ -111,4 +112,9 @@ QUERIES = {
     "phi_extreme_drivers": indexes.phi_extreme_drivers,
     "phi_movers": indexes.phi_movers,
     "gpi_scorecard": indexes.gpi_scorecard,
+    # publishing the baseline
+    "unpivot_funnel": publish.unpivot_funnel,
+    "publish_canonical": publish.publish_canonical,
+    "slice_daily": publish.slice_daily,
+    "validate_row_counts": publish.validate_row_counts,
 }

@@ -94,3 +94,29 @@ def recon_orphans(spark: SparkSession, root: str) -> DataFrame:
 def recon_occupancy(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return RC.recon_occupancy(w.ops_snapshots, w.baseline_property_daily)
+
+
+def reconcile_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Every reconciliation finding per date, in one graded action table."""
+    w = Warehouse(spark, root)
+    files, dates, expected = delivered_files(w)
+    delivery = RC.recon_delivery(files, dates, expected)
+    divergence = RC.recon_spend_divergence(w.spend_exports, w.baseline_marketing_daily).select(
+        "run_date", "source", F.lit("SPEND_DIVERGENCE").alias("action_type"), F.col("properties").alias("rows"),
+        F.col("delta").alias("amount"), "ratio")
+    parts = [
+        RC.as_actions(delivery.withColumnRenamed("family", "source"), detail=F.col("file")),
+        RC.as_actions(RC.recon_missing_keys(w.spend_exports, w.crm_leads, w.ops_snapshots, w.properties)),
+        RC.as_actions(divergence),
+        RC.as_actions(RC.unresolved_divergence(w.spend_exports)),
+        RC.as_actions(RC.recon_duplicates(w.crm_leads), "crm_leads"),
+        RC.as_actions(RC.recon_contact_quality(w.crm_leads), "crm_leads"),
+        RC.as_actions(RC.recon_orphans(w.crm_leads, w.crm_tasks, w.crm_opportunities, w.crm_campaign_members),
+                      "crm_leads"),
+        RC.as_actions(RC.recon_occupancy(w.ops_snapshots, w.baseline_property_daily)
+                      .withColumn("action_type", F.lit("OCCUPANCY_VARIANCE")), "ops_snapshots"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return RC.grade(out).select("run_date", "source", "action_type", "severity", "rows", "amount", "ratio", "detail")

@@ -45,3 +45,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir() or fallback
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one job's durable intermediate tables, under the shared checkpoint folder.
+
+    Clusters name a shared folder in ``spark.checkpoint.dir``.  Only when the
+    session has none (a local run) is a private local folder created and set.
+    """
+    import tempfile
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="rentflow-checkpoints-"))
+    return f"{base.rstrip('/')}/rentflow-{purpose}-{uuid.uuid4().hex[:12]}"
