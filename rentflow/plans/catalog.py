@@ -61,6 +61,8 @@ QUERIES = {
     "map_campaign_vendors": crm.map_campaign_vendors,
     "resolve_vendor": crm.resolve_vendor,
     "active_campaigns": crm.active_campaigns,
+    "summarize_leasing": crm.summarize_leasing,
+    "crm_load": crm.crm_load,
     # vendor spend and operations loads
     "conform_vendor_spend": loads.conform_vendor_spend,
     "conform_vendor_funnel": loads.conform_vendor_funnel,

@@ -98,3 +98,23 @@ def active_campaigns(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     dates = w.baseline_property_daily.select(P.key_date("DateKey").alias("date"))
     return CA.active_campaigns(w.crm_campaigns, dates)
+
+
+def _crm_parts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    from rentflow.operators import crm_load as CL
+    w = Warehouse(spark, root)
+    outcomes = ID.classify_outcomes(w.crm_leads, w.properties)
+    vendors = CA.resolve_vendor(w.crm_leads, w.crm_campaigns, w.ad_vendors)
+    touches = CL.crm_touches(w.crm_leads, w.crm_opportunities, w.crm_tasks, vendors)
+    summary = CL.summarize_leasing(outcomes, w.crm_leads, w.crm_opportunities, w.crm_tasks, touches)
+    return {"outcomes": outcomes, "vendors": vendors, "touches": touches, "summary": summary}
+
+
+def summarize_leasing(spark: SparkSession, root: str) -> DataFrame:
+    return _crm_parts(spark, root)["summary"]
+
+
+def crm_load(spark: SparkSession, root: str) -> DataFrame:
+    """The leasing fact rows (source 2) the nightly CRM load writes."""
+    from rentflow.operators import crm_load as CL
+    return CL.leasing_fact(_crm_parts(spark, root)["summary"])
