@@ -5,7 +5,7 @@ Used by the command-line runner and by tests that sweep all queries.
 
 from __future__ import annotations
 
-from rentflow.plans import attribution, checks, crm, indexes, loads, measures, publish
+from rentflow.plans import attribution, checks, crm, indexes, loads, measures, publish, sources
 
 QUERIES = {
     # monthly measures
@@ -119,4 +119,6 @@ QUERIES = {
     "publish_canonical": publish.publish_canonical,
     "slice_daily": publish.slice_daily,
     "validate_row_counts": publish.validate_row_counts,
+    # scans
+    "scan_bronze": sources.scan_bronze,
 }
