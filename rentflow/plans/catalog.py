@@ -5,7 +5,7 @@ Used by the command-line runner and by tests that sweep all queries.
 
 from __future__ import annotations
 
-from rentflow.plans import attribution, checks, crm, indexes, loads, measures, publish, sources
+from rentflow.plans import attribution, checks, crm, indexes, loads, measures, monitoring, publish, sources
 
 QUERIES = {
     # monthly measures
@@ -121,4 +121,9 @@ QUERIES = {
     "validate_row_counts": publish.validate_row_counts,
     # scans
     "scan_bronze": sources.scan_bronze,
+    # operational reporting
+    "run_history": monitoring.run_history,
+    "pending_dates": monitoring.pending_dates,
+    "load_alerts": monitoring.load_alerts,
+    "triage_actions": monitoring.triage_actions,
 }
