@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rentflow.functions import parse as P
 from rentflow.operators import crm as CRM
 from rentflow.operators.ranking import rank_within
+from rentflow.session import materialize
 
 EMAIL_WINDOW_DAYS = 7
 PHONE_WINDOW_DAYS = 14
@@ -29,10 +30,13 @@ def _nonblank(c: str) -> Column:
     return P.non_empty(c)
 
 
-def dedup_candidates(leads: DataFrame) -> DataFrame:
+def dedup_candidates(leads: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Current live leads with the fields every pass needs: property, created date and time,
-    match keys and the completeness score used to pick a master."""
-    cur = CRM.latest_leads(leads)
+    match keys and the completeness score used to pick a master.
+
+    ``current`` may pass the already computed current leads of ``leads``.
+    """
+    cur = current if current is not None else CRM.latest_leads(leads)
     email = F.lower(F.trim("Email"))
     pd = P.digits("Phone")
     md = P.digits("MobilePhone")
@@ -83,9 +87,13 @@ def _survivors(cands: DataFrame, suppressed: DataFrame) -> DataFrame:
     return cands.join(suppressed.select("run_date", "lead_id"), ["run_date", "lead_id"], "left_anti")
 
 
-def dedup_passes(leads: DataFrame) -> dict[str, DataFrame]:
-    """All three passes: ``email`` and ``phone`` suppress, ``name`` only flags for review."""
-    cands = dedup_candidates(leads)
+def dedup_passes(leads: DataFrame, current: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All three passes: ``email`` and ``phone`` suppress, ``name`` only flags for review.
+
+    The candidates are materialized once: each pass reads them, and the
+    later passes read them again through the earlier passes' survivors.
+    """
+    cands = materialize(dedup_candidates(leads, current))
     email = match_groups(cands, "email_key", EMAIL_WINDOW_DAYS)
     after_email = _survivors(cands, email)
     phone = match_groups(after_email, "phone_key", PHONE_WINDOW_DAYS)
@@ -111,9 +119,9 @@ def classify_outcomes(leads: DataFrame, properties: DataFrame) -> DataFrame:
     malformed, unknown or inactive), FLAGGED_LOADED (any quality flag),
     LOADED.  A pending name match does not change the outcome but is listed.
     """
-    passes = dedup_passes(leads)
+    cur = materialize(CRM.latest_leads(leads).drop("Description"))
+    passes = dedup_passes(leads, cur)
     suppressed = passes["email"].unionByName(passes["phone"])
-    cur = CRM.latest_leads(leads)
     flagged = CRM.dirty_lead_flags(cur, properties)
     status = CRM.property_status(flagged, "Property__c", properties).select(
         "run_date", F.col("Id").alias("lead_id"), "flags", "property_reason")

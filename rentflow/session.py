@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution with skew-join splitting,
 # UTC session time, and Arrow for the few pandas-backed steps.
@@ -60,3 +60,19 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="rentflow-checkpoints-"))
     return f"{base.rstrip('/')}/rentflow-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used for narrow intermediates that several later steps read (the night's
+    current leads, dedup candidates), so they are computed once and the
+    lineage is cut: a lost executor re-reads the checkpoint instead of
+    recomputing the chain.
+    """
+    import tempfile
+
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="rentflow-checkpoints-"))
+    return df.checkpoint(eager=True)
