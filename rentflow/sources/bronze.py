@@ -23,14 +23,13 @@ from pyspark.sql import functions as F
 
 DATED_FOLDER = r"/(\d{4}-\d{2}-\d{2})/[^/]+$"
 NAME_DATE = r"_(\d{8})\.[A-Za-z]+$"
-NULL_MARKER = "\\N"
 
 
 def _run_date(path: Column) -> Column:
     folder = F.regexp_extract(path, DATED_FOLDER, 1)
     named = F.regexp_extract(path, NAME_DATE, 1)
-    return F.coalesce(F.try_to_date(F.nullif(folder, F.lit("")), F.lit("yyyy-MM-dd")),
-                      F.try_to_date(F.nullif(named, F.lit("")), F.lit("yyyyMMdd")))
+    return F.coalesce(F.try_to_date(F.nullif(folder, F.lit("")), "yyyy-MM-dd"),
+                      F.try_to_date(F.nullif(named, F.lit("")), "yyyyMMdd"))
 
 
 def _file_name(path: Column) -> Column:
@@ -77,8 +76,9 @@ def scan_report_csv(spark: SparkSession, paths: str | Sequence[str], columns: Se
     commas = F.length(line) - F.length(F.regexp_replace(line, ",", ""))
     data = lines.where((commas >= 2) & ~_label_line(line) & (_first_cell(line) != F.lit(first)))
     schema = ", ".join(f"`{c}` string" for c in columns)
-    # An empty cell stays empty text; only the ``\N`` marker reads as NULL.
-    parsed = data.select(F.from_csv(line, schema, {"escape": '"', "nullValue": NULL_MARKER}).alias("_r"),
+    # An empty unquoted cell is NULL and a quoted "" stays empty text: the null marker is a
+    # character that never occurs in text, so only the parser's own empty-cell value maps to NULL.
+    parsed = data.select(F.from_csv(line, schema, {"escape": '"', "nullValue": "\u0000"}).alias("_r"),
                          "source_file")
     return parsed.select(*[F.col(f"_r.`{c}`").alias(c) for c in columns], "source_file")
 

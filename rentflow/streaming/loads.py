@@ -24,13 +24,24 @@ SPEND_KEYS = ["run_date", "DateKey", "PropertyKey", "VendorKey"]
 OPS_METRICS = [*OPS.OPS_INT_METRICS.values(), *OPS.OPS_DECIMAL_METRICS]
 
 
-def _run(stream: DataFrame, handle, checkpoint: str, files_per_trigger: int | None) -> None:
+def landed(spark: SparkSession, landing: str) -> bool:
+    """Whether the landing folder exists yet (before the first delivery it may not)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(landing)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def _run(stream: DataFrame | None, handle, checkpoint: str, files_per_trigger: int | None) -> None:
+    if stream is None:
+        return
     q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def _read(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int | None) -> DataFrame:
+def _read(spark: SparkSession, landing: str, schema: StructType, files_per_trigger: int | None) -> DataFrame | None:
+    if not landed(spark, landing):
+        return None
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
