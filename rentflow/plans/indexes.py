@@ -9,13 +9,19 @@ from rentflow.functions.score import wavg
 from rentflow.operators import indexes as IX
 from rentflow.operators import insights as IN
 from rentflow.operators import measures as M
+from rentflow.session import materialize
 from rentflow.sources.tables import Warehouse
 
 
 def _frame(spark: SparkSession, root: str) -> DataFrame:
+    """The property x month input frame, written once to the checkpoint folder.
+
+    It is one row per property and month, far smaller than the daily facts,
+    and every index of a report reads it, so it is computed once per report.
+    """
     w = Warehouse(spark, root)
     bpd = w.baseline_property_daily
-    return IX.property_month_frame(w.baseline_marketing_daily, bpd, w.properties, M.periods_for(bpd))
+    return materialize(IX.property_month_frame(w.baseline_marketing_daily, bpd, w.properties, M.periods_for(bpd)))
 
 
 def opi_score(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +42,8 @@ def phi_funnel(spark: SparkSession, root: str) -> DataFrame:
     return IX.phi_funnel(IX.funnel_frame(w.baseline_marketing_daily, bpd, M.periods_for(bpd)))
 
 
-def _phi(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    frame = _frame(spark, root)
+def _phi(spark: SparkSession, root: str, frame: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    frame = frame if frame is not None else _frame(spark, root)
     return IX.phi_score(IX.phi_operations(frame), phi_funnel(spark, root), IX.phi_geo(frame)), frame
 
 
@@ -54,8 +60,8 @@ def phi_movers(spark: SparkSession, root: str) -> DataFrame:
     return IN.phi_movers(phi_score(spark, root))
 
 
-def _gpi(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    pillars = IX.gpi_pillars(_frame(spark, root))
+def _gpi(spark: SparkSession, root: str, frame: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    pillars = IX.gpi_pillars(frame if frame is not None else _frame(spark, root))
     return pillars, IX.gpi_levels(pillars, Warehouse(spark, root).properties)
 
 
@@ -98,7 +104,7 @@ def vpi_stage_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vpi_score(spark: SparkSession, root: str) -> DataFrame:
-    return IX.vpi_score(IX.vpi_stage_scores(_vendors(spark, root)))
+    return materialize(IX.vpi_score(IX.vpi_stage_scores(_vendors(spark, root))))
 
 
 def _channel_scores(spark: SparkSession, root: str, vendor_scores: DataFrame) -> DataFrame:
@@ -147,10 +153,11 @@ def velocity_outlook(spark: SparkSession, root: str) -> DataFrame:
 
 def index_tiers(spark: SparkSession, root: str) -> DataFrame:
     """Tier labels of every scored property (GPI, OPI) and vendor (VPI) per period."""
-    gpi = _gpi(spark, root)[0].select(F.lit("GPI").alias("index_name"), F.lit("PROPERTY").alias("entity"),
+    frame = _frame(spark, root)
+    gpi = _gpi(spark, root, frame)[0].select(F.lit("GPI").alias("index_name"), F.lit("PROPERTY").alias("entity"),
                                       F.col("PropertyKey").alias("entity_key"), "month",
                                       F.col("gpi").alias("score"))
-    opi = opi_score(spark, root).select(F.lit("OPI").alias("index_name"), F.lit("PROPERTY").alias("entity"),
+    opi = IX.opi_score(frame).select(F.lit("OPI").alias("index_name"), F.lit("PROPERTY").alias("entity"),
                                         F.col("PropertyKey").alias("entity_key"), "month",
                                         F.col("opi").alias("score"))
     vpi = vpi_score(spark, root).select(F.lit("VPI").alias("index_name"), F.lit("VENDOR").alias("entity"),
@@ -168,9 +175,10 @@ def framework_indexes(spark: SparkSession, root: str) -> DataFrame:
 
     Pillars: the portfolio GPI, the mean property OPI and the spend-weighted VPI.
     """
-    levels = _gpi(spark, root)[1]
+    frame = _frame(spark, root)
+    levels = _gpi(spark, root, frame)[1]
     g = levels.where(F.col("level") == "PORTFOLIO").select("month", F.col("gpi").alias("GPI"))
-    o = opi_score(spark, root).groupBy("month").agg(F.avg("opi").alias("OPI"))
+    o = IX.opi_score(frame).groupBy("month").agg(F.avg("opi").alias("OPI"))
     v = IX.vpi_portfolio(vpi_score(spark, root)).select("month", F.col("vpi").alias("VPI"))
     j = g.join(o, "month", "full").join(v, "month", "full")
     weights = IX.FRAMEWORK_WEIGHTS["PHI"]
