@@ -265,3 +265,18 @@ def cross_source_lease_gap(property_daily: DataFrame, leads: DataFrame, opps: Da
     return j.join(prev, "date", "left").select(
         "date", "canonical_leases", "crm_leases", "gap",
         (F.col("gap") - F.col("_prev_gap")).cast("bigint").alias("gap_change"))
+
+
+def live_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows read and rows kept per CRM extract and night under the loader's deletion rule.
+
+    A row is kept when its trimmed ``IsDeleted`` is exactly ``False``; an
+    empty cell drops it; a table without the column keeps every row.
+    """
+    out = None
+    for name, df in tables.items():
+        keep = P.is_live("IsDeleted") if "IsDeleted" in df.columns else F.lit(True)
+        c = df.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_read"),
+                                       F.count_if(keep).alias("rows_kept")).withColumn("table_name", F.lit(name))
+        out = c if out is None else out.unionByName(c)
+    return out.select("table_name", "run_date", "rows_read", "rows_kept")

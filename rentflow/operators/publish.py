@@ -78,3 +78,19 @@ def row_counts(df: DataFrame, table_name: str) -> DataFrame:
     """``(table_name, DataSource, DateKey, rows)`` of a gold fact."""
     return df.groupBy("DataSource", "DateKey").agg(F.count(F.lit(1)).alias("rows")).withColumn(
         "table_name", F.lit(table_name)).select("table_name", "DataSource", "DateKey", "rows")
+
+
+def dedup_by_key(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Per table: rows, distinct primary keys, and the rows keeping one per key would drop.
+
+    One aggregation per table on its key, combined map-side, so a repeated
+    key costs a partial count rather than a sort of its rows.
+    """
+    out = None
+    for name, (df, keys) in tables.items():
+        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        c = per_key.agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("keys")).select(
+            F.lit(name).alias("table_name"), F.col("rows").cast("bigint"), F.col("keys").cast("bigint"),
+            (F.col("rows") - F.col("keys")).cast("bigint").alias("dropped"))
+        out = c if out is None else out.unionByName(c)
+    return out

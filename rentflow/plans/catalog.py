@@ -126,4 +126,10 @@ QUERIES = {
     "pending_dates": monitoring.pending_dates,
     "load_alerts": monitoring.load_alerts,
     "triage_actions": monitoring.triage_actions,
+    # further operators of the load and publish jobs
+    "scan_crm_extracts": crm.scan_crm_extracts,
+    "upsert_prospects": crm.upsert_prospects,
+    "conform_search_spend": loads.conform_search_spend,
+    "standardize_fields": loads.standardize_fields,
+    "dedup_by_key": publish.dedup_by_key,
 }

@@ -118,3 +118,18 @@ def crm_load(spark: SparkSession, root: str) -> DataFrame:
     """The leasing fact rows (source 2) the nightly CRM load writes."""
     from rentflow.operators import crm_load as CL
     return CL.leasing_fact(_crm_parts(spark, root)["summary"])
+
+
+def scan_crm_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read and kept per CRM extract and night under the deletion rule."""
+    w = Warehouse(spark, root)
+    from rentflow.sources.tables import CRM_TABLES
+    return CRM.live_counts({t: getattr(w, t) for t in CRM_TABLES})
+
+
+def upsert_prospects(spark: SparkSession, root: str) -> DataFrame:
+    """The prospect registry built night by night, with master pointers from the email and phone passes."""
+    w = Warehouse(spark, root)
+    registry = ID.prospect_batch(w.crm_leads)
+    passes = ID.dedup_passes(w.crm_leads)
+    return ID.master_pointers(registry, passes["email"].unionByName(passes["phone"]))

@@ -59,13 +59,7 @@ def canonical_spend_fact(marketing: DataFrame) -> DataFrame:
 
 def spend_batch(raw: DataFrame) -> DataFrame:
     """A load batch of the spend fact: valid export rows (repeats once) summed per report date, property, vendor."""
-    t = SP.typed_spend(raw.distinct()).where(
-        F.col("date").isNotNull() & F.col("property_key").isNotNull()
-        & F.col("vendor_key").isNotNull() & F.col("amount").isNotNull())
-    return t.groupBy(P.date_key("date").alias("DateKey"), F.col("property_key").alias("PropertyKey"),
-                     F.col("vendor_key").alias("VendorKey")).agg(
-        F.lit(SP.SPEND_DATA_SOURCE).cast("int").alias("DataSource"),
-        F.sum("amount").cast("decimal(18,4)").alias("Spend"))
+    return SP.spend_batch_rows(raw).select("DateKey", "PropertyKey", "VendorKey", "DataSource", "Spend")
 
 
 def merge_fact(spark: SparkSession, root: str, first_until: dt.date = dt.date(2025, 8, 15),
@@ -93,3 +87,11 @@ def rerun_date_replace(spark: SparkSession, root: str) -> DataFrame:
     scope = raw.where(rerun).select("run_date").distinct()
     again = SP.spend_load_rows(raw.where(rerun & (F.col("source") == "google_ads_export")), props).select(*cols)
     return replace_scope(first, again, scope)
+
+
+def conform_search_spend(spark: SparkSession, root: str) -> DataFrame:
+    return SP.conform_search_spend(Warehouse(spark, root).spend_exports)
+
+
+def standardize_fields(spark: SparkSession, root: str) -> DataFrame:
+    return SP.standardize_fields(Warehouse(spark, root).spend_exports)

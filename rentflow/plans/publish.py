@@ -85,3 +85,13 @@ def validate_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def _materialized(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each canonical dataset would drop when keeping one row per primary key."""
+    w = Warehouse(spark, root)
+    return PB.dedup_by_key({
+        "baseline_marketing_daily": (w.baseline_marketing_daily, ["DateKey", "PropertyKey", "VendorKey"]),
+        "baseline_property_daily": (w.baseline_property_daily, ["DateKey", "PropertyKey"]),
+        "journey_touches": (w.journey_touches, ["ProspectKey", "TouchTime", "VendorKey", "FunnelStageKey"]),
+    })
