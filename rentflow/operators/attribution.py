@@ -5,9 +5,10 @@ included) before its lease.  Long journeys are compressed to first, middle
 and last touch.  Six credit models split each lease over the kept touches;
 every model gives each journey a total credit of one.
 
-Windows are partitioned by prospect: a journey is one prospect's touches in an
-eight-day window, so groups stay small however large the table grows, and the
-shuffle spreads over the (many) prospects.
+No step sorts a whole journey inside one task: positions come from the
+range-partitioned exact numbering of :func:`rank_within`, and journey sizes
+and decay totals are aggregates joined back on the journey key, so even a
+journey holding a large share of all touches is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentflow.operators.ranking import rank_within
+
 ELIGIBLE_DAYS = 7
 DECAY_RATE = 0.1
 
@@ -43,9 +46,9 @@ def compress(eligible: DataFrame, order: list[str], key: str = "ProspectKey") ->
 
     Adds ``TouchNumber`` (1..k) and ``TotalTouches`` (k).
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    wn = Window.partitionBy(key)
-    t = eligible.withColumn("_pos", F.row_number().over(w) - 1).withColumn("_n", F.count(F.lit(1)).over(wn))
+    sizes = eligible.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = rank_within(eligible, [key], order, name="_rank")
+    t = ranked.join(sizes, key).withColumn("_pos", F.col("_rank") - 1).drop("_rank")
     mid = F.floor(F.col("_n") / 2)
     long = F.col("_n") > 3
     t = t.where(~long | (F.col("_pos") == 0) | (F.col("_pos") == mid) | (F.col("_pos") == F.col("_n") - 1))
@@ -110,9 +113,9 @@ def time_decay_weight(rate: float = DECAY_RATE) -> Column:
 
 def with_time_decay(journey: DataFrame, rate: float = DECAY_RATE, key: str = "ProspectKey") -> DataFrame:
     """Adds ``decay_credit`` (unrounded double): each touch's weight over its journey's total."""
-    w = Window.partitionBy(key)
-    return journey.withColumn("_w", time_decay_weight(rate)).withColumn(
-        "decay_credit", F.col("_w") / F.sum("_w").over(w)).drop("_w")
+    weighted = journey.withColumn("_w", time_decay_weight(rate))
+    totals = weighted.groupBy(key).agg(F.sum("_w").alias("_total"))
+    return weighted.join(totals, key).withColumn("decay_credit", F.col("_w") / F.col("_total")).drop("_w", "_total")
 
 
 def attribute_time_decay(journey: DataFrame, rate: float = DECAY_RATE) -> DataFrame:

@@ -216,13 +216,19 @@ def live_tasks(tasks: DataFrame) -> DataFrame:
                     F.trim(F.col("t.Type")).alias("task_type"))
 
 
-def eligible_touches(leads: DataFrame, opps: DataFrame, tasks: DataFrame, days: int = 7) -> DataFrame:
-    """Tasks of converted leads 0..``days`` days before the lease, with funnel stage by task type."""
+def eligible_touch_rows(leads: DataFrame, opps: DataFrame, tasks: DataFrame, days: int = 7) -> DataFrame:
+    """Tasks of converted leads 0..``days`` days before the lease, with the lead's property, lease
+    date and rent and the task's activity date and stage."""
     conv = converted_leads(leads, opps).where(F.col("lease_date").isNotNull())
     t = live_tasks(tasks).where(F.col("activity_date").isNotNull())
     j = conv.join(t, ["run_date", "lead_id"])
     j = j.withColumn("days_before", F.datediff("lease_date", "activity_date").cast("int"))
-    return j.where(F.col("days_before").between(0, days)).select(
+    return j.where(F.col("days_before").between(0, days))
+
+
+def eligible_touches(leads: DataFrame, opps: DataFrame, tasks: DataFrame, days: int = 7) -> DataFrame:
+    """Tasks of converted leads 0..``days`` days before the lease, with funnel stage by task type."""
+    return eligible_touch_rows(leads, opps, tasks, days).select(
         "run_date", "lead_id", "task_id", "days_before", "funnel_stage_key")
 
 

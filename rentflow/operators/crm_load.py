@@ -9,13 +9,14 @@ value of the lead's opportunity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentflow.functions import parse as P
 from rentflow.operators import attribution as A
 from rentflow.operators import crm as CRM
 from rentflow.operators.identity import prospect_key_63
+from rentflow.session import materialize
 
 CRM_SOURCE = 2
 
@@ -27,18 +28,17 @@ def crm_touches(leads: DataFrame, opps: DataFrame, tasks: DataFrame, vendors: Da
     Touches are ordered by activity date, then task id, and carry the lead's
     property and resolved vendor.
     """
-    el = CRM.eligible_touches(leads, opps, tasks, days)
-    conv = CRM.converted_leads(leads, opps).select("run_date", "lead_id", "property_key", "lease_date",
-                                                    P.round_half_up(P.money("monthly_rent") * 12, 2)
-                                                    .cast("decimal(18,2)").alias("lease_value_annual"))
-    acts = CRM.live_tasks(tasks).select("run_date", "task_id", "activity_date")
-    t = (el.join(conv, ["run_date", "lead_id"]).join(acts, ["run_date", "task_id"])
-         .join(vendors.select(F.col("run_date"), F.col("lead_id"), "vendor_key", "channel_key"),
-               ["run_date", "lead_id"], "left"))
-    t = t.withColumn("DaysBeforeLease", F.col("days_before")).withColumn("_journey", F.concat_ws("|", F.col("run_date").cast("string"), "lead_id"))
-    j = A.compress(t, ["activity_date", "task_id"], key="_journey")
-    w = Window.partitionBy("_journey")
-    j = j.withColumn("_w", A.time_decay_weight()).withColumn("_credit", F.col("_w") / F.sum("_w").over(w))
+    el = CRM.eligible_touch_rows(leads, opps, tasks, days).select(
+        "run_date", "lead_id", "task_id", "days_before", "funnel_stage_key", "property_key", "lease_date",
+        "activity_date",
+        P.round_half_up(P.money("monthly_rent") * 12, 2).cast("decimal(18,2)").alias("lease_value_annual"))
+    t = el.join(vendors.select("run_date", "lead_id", "vendor_key", "channel_key"), ["run_date", "lead_id"], "left")
+    t = t.withColumn("DaysBeforeLease", F.col("days_before")).withColumn(
+        "_journey", F.concat_ws("|", F.col("run_date").cast("string"), "lead_id"))
+    # Numbering reads the touches several times (sizes, positions, decay totals): write them once.
+    t = materialize(t)
+    j = A.with_time_decay(A.compress(t, ["activity_date", "task_id"], key="_journey"), key="_journey")
+    j = j.withColumnRenamed("decay_credit", "_credit")
     last = F.col("TouchNumber") == F.col("TotalTouches")
     return j.select(
         "run_date", "lead_id", prospect_key_63(F.col("lead_id")).alias("ProspectKey"), "TouchNumber",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rentflow.functions.score import band, inv, null_count, safe_div, wavg
 from rentflow.operators.calendar import at_period_end, in_periods, properties_by_period, trailing_sums
 from rentflow.functions.parse import key_date, round_half_up
+from rentflow.operators.ranking import rank_within
 
 # OPI: weight, scale and anchors of each component, in formula order.
 OPI_COMPONENTS = (
@@ -272,11 +273,18 @@ def gpi_levels(pillars: DataFrame, properties: DataFrame) -> DataFrame:
 
 
 def gpi_rank(levels: DataFrame) -> DataFrame:
-    """Dense descending rank among all entities of a level per period; NULL scores get no rank."""
-    w = Window.partitionBy("level", "month", F.col("gpi").isNull()).orderBy(F.desc("gpi"))
-    return levels.where(F.col("level") != "PORTFOLIO").select(
-        "level", "geo_key", "month", "gpi",
-        F.when(F.col("gpi").isNotNull(), F.dense_rank().over(w)).cast("int").alias("rank"))
+    """Dense descending rank among all entities of a level per period; NULL scores get no rank.
+
+    A dense rank is the position among the distinct scores, so the distinct
+    scores of each level and period are numbered with the range-partitioned
+    exact numbering (no single task sorts a level holding every property)
+    and joined back on the score.
+    """
+    ent = levels.where(F.col("level") != "PORTFOLIO").select("level", "geo_key", "month", "gpi")
+    scores = ent.where(F.col("gpi").isNotNull()).select("level", "month", "gpi").distinct()
+    ranked = rank_within(scores, ["level", "month"], [F.desc("gpi")], name="rank")
+    return ent.join(ranked, ["level", "month", "gpi"], "left").select(
+        "level", "geo_key", "month", "gpi", F.col("rank").cast("int").alias("rank"))
 
 
 def gpi_vs_portfolio(levels: DataFrame) -> DataFrame:
