@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentflow.functions.parse import key_date
 from rentflow.operators import ops as OPS
 from rentflow.operators import spend as SP
 from rentflow.operators.reconcile import recon_spend_conflicts
@@ -42,14 +43,17 @@ def run_record(pipeline: str, counts: DataFrame, now: dt.datetime, run_id: str)
 
 
 def spend_load_job(spark: SparkSession, raw: DataFrame, properties: DataFrame, baseline: DataFrame,
-                   target: str, prefix: str, now: dt.datetime, run_id: str) -> DataFrame:
+                   target: str, prefix: str, now: dt.datetime, run_id: str, dry_run: bool = False) -> DataFrame:
     """Load spend exports: upsert the fact, replace the nights' quarantine, record runs; returns conflicts.
 
-    Conflicts with the baseline are reported, never blocking the load.
+    Conflicts with the baseline are reported, never blocking the load.  With
+    ``dry_run`` nothing is written.
     """
     rows = SP.spend_load_rows(raw, properties).select("run_date", "DateKey", "PropertyKey", "VendorKey",
                                                       "Spend", "DataSource")
     rejects = SP.spend_load_rejects(raw, properties)
+    if dry_run:
+        return recon_spend_conflicts(raw, baseline)
     nights = [r[0] for r in raw.select("run_date").distinct().collect()]
     fact = _table(spark, prefix, "fact_marketing_spend_daily", target, rows, ["run_date"])
     merge_into(spark, fact, rows, SPEND_KEYS, ["run_date"])
@@ -69,9 +73,14 @@ def spend_load_job(spark: SparkSession, raw: DataFrame, properties: DataFrame, b
 
 
 def ops_load_job(spark: SparkSession, raw: DataFrame, properties: DataFrame, target: str, prefix: str,
-                 now: dt.datetime, run_id: str) -> None:
-    """Load operations snapshots as source 4: upsert per night and property, record runs."""
+                 now: dt.datetime, run_id: str, dry_run: bool = False) -> DataFrame:
+    """Load operations snapshots as source 4: upsert per night and property, record runs.
+
+    Returns the rows loaded; with ``dry_run`` nothing is written.
+    """
     rows = OPS.conform_ops_snapshot(raw, properties)
+    if dry_run:
+        return rows
     fact = _table(spark, prefix, "fact_property_ops_daily", target, rows, ["run_date"])
     merge_into(spark, fact, rows, OPS_KEYS, ["run_date"])
     counts = (raw.groupBy("run_date").agg(F.count(F.lit(1)).alias("extracted"))
@@ -81,3 +90,70 @@ def ops_load_job(spark: SparkSession, raw: DataFrame, properties: DataFrame, tar
     runs = run_record("ops", counts, now, run_id)
     runs_table = _table(spark, prefix, "pipeline_runs", target, runs, ["pipeline", "run_date"])
     overwrite_partitions(spark, runs_table, runs)
+    return spark.table(fact)
+
+
+class KeyCollisionError(RuntimeError):
+    """Two source ids were given the same prospect key."""
+
+
+def crm_load_job(spark: SparkSession, w, target: str, prefix: str, now: dt.datetime, run_id: str,
+                 dry_run: bool = False) -> dict[str, DataFrame]:
+    """The nightly CRM load over every night present, writing facts and audit tables by night scope.
+
+    Writes the leasing fact (source 2), journeys, flags (data quality,
+    pending name matches and organic attribution), quarantine, one outcome
+    per lead, the prospect registry and a run record.  Every table except
+    the registry is replaced per extract night, so a rerun gives the same
+    tables; the registry is upserted, keeping known keys and moving last
+    seen forward, and the load stops before writing it if two ids would
+    share a key.  With ``dry_run`` nothing is written and the computed
+    tables are returned.
+    """
+    from rentflow.operators import campaigns as CA
+    from rentflow.operators import crm as CRM
+    from rentflow.operators import crm_load as CL
+    from rentflow.operators import identity as ID
+    from rentflow.session import materialize
+
+    leads, opps, tasks = w.crm_leads, w.crm_opportunities, w.crm_tasks
+    current = materialize(CRM.latest_leads(leads).drop("Description"))
+    passes = ID.dedup_passes(leads, current)
+    outcomes = ID.classify_outcomes(leads, w.properties)
+    vendors = CA.resolve_vendor(leads, w.crm_campaigns, w.ad_vendors)
+    touches = CL.crm_touches(leads, opps, tasks, vendors)
+    summary = CL.summarize_leasing(outcomes, leads, opps, tasks, touches)
+    leasing = CL.leasing_fact(summary).withColumn("run_date", key_date("DateKey"))
+    flags = (CRM.flag_dirty_leads(leads, w.properties).withColumnRenamed("Id", "lead_id")
+             .unionByName(passes["name"].select("run_date", "lead_id", F.lit("DEDUP_PENDING").alias("FlagType")))
+             .unionByName(vendors.where("is_organic").select("run_date", "lead_id",
+                                                              F.lit("ATTR_ORGANIC").alias("FlagType"))))
+    quarantine = CRM.quarantine_crm_leads(leads, w.properties).withColumnRenamed("Id", "lead_id")
+    registry = ID.master_pointers(ID.prospect_batch(leads), passes["email"].unionByName(passes["phone"]))
+    nights = [r[0] for r in leads.select("run_date").distinct().collect()]
+    tables = {"fact_leasing_daily": leasing, "fact_prospect_journey": touches, "pipeline_flags": flags,
+              "silver_quarantine": quarantine, "silver_processed": outcomes}
+    if dry_run:
+        return {**tables, "silver_prospects": registry}
+    for name, df in tables.items():
+        table = _table(spark, prefix, name, target, df, ["run_date"])
+        replace_slices(spark, table, df, "run_date", nights)
+    reg_table = _table(spark, prefix, "silver_prospects", target,
+                       registry.withColumn("_part", F.lit(0)), ["_part"])
+    merged = ID.upsert_prospects(spark.table(reg_table).drop("_part").select("SourceId", "ProspectKey", "FirstSeen",
+                                                                           "LastSeen"),
+                                 registry.select("SourceId", "ProspectKey", "FirstSeen", "LastSeen"))
+    merged = ID.master_pointers(merged, passes["email"].unionByName(passes["phone"]))
+    merged = merged.withColumn("_part", F.lit(0)).checkpoint(eager=True)
+    if ID.key_collisions(merged).limit(1).count():
+        raise KeyCollisionError("two source ids share a prospect key; registry left unchanged")
+    overwrite_partitions(spark, reg_table, merged)
+    counts = (leads.groupBy("run_date").agg(F.count(F.lit(1)).alias("extracted"))
+              .join(outcomes.groupBy("run_date").agg(
+                  F.count_if(F.col("outcome").isin("LOADED", "FLAGGED_LOADED")).alias("loaded"),
+                  F.count_if(F.col("outcome") == "QUARANTINED").alias("quarantined")), "run_date", "left")
+              .fillna(0).withColumn("failed_files", F.lit(0)))
+    runs = run_record("crm", counts, now, run_id)
+    runs_table = _table(spark, prefix, "pipeline_runs", target, runs, ["pipeline", "run_date"])
+    overwrite_partitions(spark, runs_table, runs)
+    return {name: spark.table(f"{prefix}_{name}") for name in [*tables, "silver_prospects"]}
