@@ -28,7 +28,7 @@ def inv(x: Column, lo: float, hi: float) -> Column:
 
 def safe_div(num: Column, den: Column) -> Column:
     """Division that is NULL when the divisor is 0 or NULL, as a double."""
-    return F.when(den != 0, num.cast("double") / den.cast("double"))
+    return F.try_divide(num.cast("double"), den.cast("double"))
 
 
 def wavg(terms: Sequence[tuple[Column, float]]) -> Column:
@@ -40,7 +40,7 @@ def wavg(terms: Sequence[tuple[Column, float]]) -> Column:
         d = F.when(value.isNotNull(), F.lit(weight)).otherwise(F.lit(0.0))
         num = n if num is None else num + n
         den = d if den is None else den + d
-    return F.when(den > 0, num / den)
+    return F.when(den > 0, F.try_divide(num, den))
 
 
 def weighted_sum_zero_nulls(terms: Sequence[tuple[Column, float]]) -> Column:

@@ -86,7 +86,7 @@ def linear_credit() -> Column:
 
 def u_shape_credit(ends: float = 0.4) -> Column:
     """One touch 1; two 0.5 each; otherwise ``ends`` to first and last, the rest shared."""
-    middle = (1.0 - 2 * ends) / (_k() - 2)
+    middle = F.try_divide(F.lit(1.0 - 2 * ends), _k() - 2)
     return (F.when(_k() == 1, 1.0).when(_k() == 2, 0.5)
             .when((_n() == 1) | (_n() == _k()), ends).otherwise(middle))
 
@@ -104,7 +104,7 @@ def w_shape_credit(peak: float = 0.3) -> Column:
     return (F.when(_k() == 1, 1.0).when(_k() == 2, 0.5)
             .when(_n() == mid_number, F.when(others == 0, peak + rest).otherwise(peak))
             .when(is_peak, peak)
-            .otherwise(rest / others))
+            .otherwise(F.try_divide(F.lit(rest), others)))
 
 
 def time_decay_weight(rate: float = DECAY_RATE) -> Column:
@@ -115,7 +115,8 @@ def with_time_decay(journey: DataFrame, rate: float = DECAY_RATE, key: str = "Pr
     """Adds ``decay_credit`` (unrounded double): each touch's weight over its journey's total."""
     weighted = journey.withColumn("_w", time_decay_weight(rate))
     totals = weighted.groupBy(key).agg(F.sum("_w").alias("_total"))
-    return weighted.join(totals, key).withColumn("decay_credit", F.col("_w") / F.col("_total")).drop("_w", "_total")
+    return weighted.join(totals, key).withColumn("decay_credit", F.try_divide(F.col("_w"), F.col("_total"))).drop(
+        "_w", "_total")
 
 
 def attribute_time_decay(journey: DataFrame, rate: float = DECAY_RATE) -> DataFrame:
@@ -162,7 +163,7 @@ def compare_models(journey: DataFrame, marketing: DataFrame) -> DataFrame:
     return j.join(bias, "model").select(
         "model", "VendorKey",
         F.col("credit").alias("credited_leases"),
-        F.when(F.col("credit") != 0, F.coalesce(F.col("spend"), F.lit(0)).cast("double") / F.col("credit"))
+        F.try_divide(F.coalesce(F.col("spend"), F.lit(0)).cast("double"), F.col("credit"))
         .alias("cost_per_lease"),
         F.dense_rank().over(w).cast("int").alias("rank"),
         "closing_bias")
@@ -179,7 +180,7 @@ def recommend_model(journey: DataFrame, behavioural_weight: float = 0.4,
     credit = vendor_credit_by_model(journey)
     totals = credit.groupBy("model").agg(F.sum("credit").alias("_tot"))
     shares = credit.join(totals, "model").select(
-        "VendorKey", "model", (F.col("credit") / F.col("_tot")).alias("share"))
+        "VendorKey", "model", F.try_divide(F.col("credit"), F.col("_tot")).alias("share"))
     wide = shares.groupBy("VendorKey").pivot("model", list(MODELS)).agg(F.first("share"))
     touch = journey.groupBy("VendorKey").agg(F.count(F.lit(1)).alias("_c"))
     touch = touch.select("VendorKey", (F.col("_c") / F.sum("_c").over(Window.partitionBy())).alias("touch_share"))

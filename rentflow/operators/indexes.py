@@ -144,7 +144,7 @@ def with_derived_inputs(f: DataFrame) -> DataFrame:
         "*",
         safe_div(F.col("OccupiedUnits"), occ_den).alias("occupancy"),
         safe_div(ready, units).alias("ready_share"),
-        F.when((mi30 != 0) & ready.isNotNull(), F.least(F.lit(ABSORPTION_CAP), ready / (mi30 / 30.0)))
+        F.when((mi30 != 0) & ready.isNotNull(), F.least(F.lit(ABSORPTION_CAP), F.try_divide(ready, mi30 / 30.0)))
         .alias("absorption_days"),
         safe_div(F.col("ScheduledMoveIns_Next60D"), F.col("LeaseExpirations_Next60D")).alias("coverage"),
         safe_div(F.col("leases_30"), units).alias("velocity"),
@@ -152,10 +152,10 @@ def with_derived_inputs(f: DataFrame) -> DataFrame:
         cpl.alias("cost_per_lease"),
         safe_div(F.col("spend"), F.col("leads")).alias("cost_per_lead"),
         safe_div(F.col("leases"), F.col("leads")).alias("lead_to_lease"),
-        F.when(units != 0, F.col("leases") / units * 30.0 / F.col("days")).alias("sell_rate"),
+        (F.try_divide(F.col("leases"), units) * 30.0 / F.col("days")).alias("sell_rate"),
         F.when(cpl.isNotNull(), F.when(cpl <= SLA_COST_PER_LEASE, 1.0).otherwise(0.0)).alias("sla"),
         F.when(ready.isNotNull() & (ready >= 3),
-               F.least(F.lit(1.0), est_move_ins / (est_move_ins + ready))).alias("vacancy_fill"))
+               F.least(F.lit(1.0), F.try_divide(est_move_ins, est_move_ins + ready))).alias("vacancy_fill"))
 
 
 def opi_components(frame: DataFrame) -> DataFrame:
@@ -237,7 +237,7 @@ def _prior_month(df: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
 
 
 def _trend(now: Column, prior: Column, cost: bool) -> Column:
-    change = (now - prior) / F.abs(prior)
+    change = F.try_divide(now - prior, F.abs(prior))
     change = -change if cost else change
     return F.when(prior != 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), 0.5 + change)))
 
@@ -328,7 +328,7 @@ def vendor_month_frame(marketing: DataFrame, properties: DataFrame) -> DataFrame
         safe_div(F.col("spend"), F.col("leads")).alias("cost_per_lead"),
         safe_div(F.col("leases"), F.col("leads")).alias("lead_to_lease"),
         safe_div(F.col("spend"), F.col("leases")).alias("cost_per_lease"),
-        F.when(F.col("units") > 0, F.col("leases") / F.col("units") * 30.0 / days).alias("sell_rate"))
+        F.when(F.col("units") > 0, F.try_divide(F.col("leases"), F.col("units")) * 30.0 / days).alias("sell_rate"))
 
 
 def peer_score(value: Column, mean: Column, lower_is_better: bool = False) -> tuple[Column, Column]:
@@ -383,5 +383,5 @@ def vpi_portfolio(scores: DataFrame) -> DataFrame:
     """Spend-weighted VPI over scored vendors with positive spend, per month."""
     ok = F.col("vpi").isNotNull() & (F.col("spend") > 0)
     return scores.groupBy("month").agg(
-        (F.sum(F.when(ok, F.col("vpi") * F.col("spend"))) / F.sum(F.when(ok, F.col("spend")))).cast("double")
+        F.try_divide(F.sum(F.when(ok, F.col("vpi") * F.col("spend"))), F.sum(F.when(ok, F.col("spend")))).cast("double")
         .alias("vpi"))

@@ -49,7 +49,7 @@ def velocity_outlook(property_daily: DataFrame, properties: DataFrame, periods:
     units = F.col("TotalUnits")
     v_now = safe_div(F.coalesce(F.col("_now"), F.lit(0)), units)
     v_prior = safe_div(F.coalesce(F.col("_prior"), F.lit(0)), units)
-    delta = F.when(v_prior != 0, (v_now - v_prior) / v_prior)
+    delta = F.try_divide(v_now - v_prior, v_prior)
     occ = F.coalesce(safe_div(F.col("OccupiedUnits"), F.col("OccupiedUnits") + F.col("VacantUnits")), F.lit(0.0))
     d = F.col("delta")
     healthy = F.col("occ") >= OCCUPANCY_HEALTHY

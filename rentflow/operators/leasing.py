@@ -21,7 +21,7 @@ def attribution_coverage(property_daily: DataFrame, low: float = COVERAGE_LOW,
     m = property_daily.groupBy("PropertyKey", F.trunc(key_date("DateKey"), "MM").alias("month")).agg(
         F.sum(F.col("NewLeases").cast("bigint")).alias("leases"),
         F.sum(F.col("AttributedNewLeases").cast("bigint")).alias("attributed"))
-    cov = F.when(F.col("leases") != 0, F.col("attributed") / F.col("leases"))
+    cov = F.try_divide(F.col("attributed"), F.col("leases"))
     m = m.withColumn("coverage", cov)
     status = (F.when(F.col("coverage").isNull(), F.lit(None).cast("string"))
               .when(F.col("coverage") < low, "LOW").when(F.col("coverage") > high, "HIGH").otherwise("OK"))

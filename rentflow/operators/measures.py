@@ -137,7 +137,7 @@ def sell_rate(property_daily: DataFrame, properties: DataFrame, periods: DataFra
     j = grid.join(_period_leases(property_daily, periods), ["PropertyKey", "month"], "left")
     leases = F.coalesce(F.col("leases"), F.lit(0))
     rate = F.when(F.col("TotalUnits") != 0,
-                  leases.cast("double") / F.col("TotalUnits") * 30.0 / F.col("days"))
+                  F.try_divide(leases.cast("double"), F.col("TotalUnits")) * 30.0 / F.col("days"))
     return j.select("PropertyKey", "month", rate.alias("sell_rate"))
 
 
@@ -199,7 +199,7 @@ def vacancy_fill(property_daily: DataFrame, periods: DataFrame) -> DataFrame:
          .join(snap, ["PropertyKey", "month"], "left"))
     m = _estimated_move_ins(F.coalesce(F.col("leases"), F.lit(0))).cast("double")
     ready = F.col("AvailableUnits")
-    fill = F.when(ready.isNotNull() & (ready >= 3), F.least(F.lit(1.0), m / (m + ready)))
+    fill = F.when(ready.isNotNull() & (ready >= 3), F.least(F.lit(1.0), F.try_divide(m, m + ready)))
     return j.select("PropertyKey", "month", fill.alias("vacancy_fill"))
 
 
@@ -212,7 +212,7 @@ def absorption_days(property_daily: DataFrame, periods: DataFrame) -> DataFrame:
          .join(t, ["PropertyKey", "month"], "left"))
     mi = F.coalesce(F.col("MoveIns"), F.lit(0))
     days = F.when((mi != 0) & F.col("AvailableUnits").isNotNull(),
-                  F.least(F.lit(180.0), F.col("AvailableUnits") / (mi / 30.0)))
+                  F.least(F.lit(180.0), F.try_divide(F.col("AvailableUnits"), mi / 30.0)))
     return j.select("PropertyKey", "month", days.alias("absorption_days"))
 
 
@@ -279,7 +279,7 @@ def funnel_monthly(marketing: DataFrame, top: int = 6) -> DataFrame:
          .withColumn("leases", F.least("leases", "leads")))
     v = (m.groupBy("VendorKey").agg(F.sum("leads").alias("leads"), F.sum("leases").alias("leases"))
          .where(F.col("leads") > 0)
-         .withColumn("rate", F.col("leases") / F.col("leads")))
+         .withColumn("rate", F.try_divide(F.col("leases"), F.col("leads"))))
     ranked = v.orderBy(F.desc("rate"), F.asc("VendorKey")).limit(top)
     w = Window.orderBy(F.desc("rate"), F.asc("VendorKey"))
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "VendorKey",
@@ -298,7 +298,7 @@ def highest_cost_market(marketing: DataFrame, property_daily: DataFrame, propert
               .groupBy("market_name", "month").agg(F.sum("leases").alias("leases")))
     j = spend.join(leases, ["market_name", "month"], "full").where(F.col("leases") > 0)
     j = j.withColumn("cost_per_lease",
-                     F.coalesce(F.col("spend"), F.lit(0)).cast("double") / F.col("leases"))
+                     F.try_divide(F.coalesce(F.col("spend"), F.lit(0)).cast("double"), F.col("leases")))
     best = j.groupBy("month").agg(F.max(F.struct("cost_per_lease", "market_name")).alias("b"))
     return best.select("month", F.col("b.market_name").alias("market_name"),
                        F.col("b.cost_per_lease").alias("cost_per_lease"))

@@ -12,6 +12,11 @@ over many tasks:
 3. count rows per slice (a small table: partitions x groups present), turn
    the counts into running offsets per group in partition order;
 4. add the offset of the slice to each row's local number.
+
+The partition id is read once and written with the rows (a reliable
+checkpoint), because both the slice counts and the local numbers must see
+the same partition of every row: adaptive execution may coalesce the
+range-partitioned output differently for each reader.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentflow.session import materialize
+
 
 def rank_within(df: DataFrame, group: list[str], order: list[Column | str],
                 name: str = "rank", partitions: int | None = None) -> DataFrame:
@@ -31,7 +38,7 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column | str],
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order_cols)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    tagged = materialize(ranged.withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", *group).orderBy(*order_cols)
     tagged = tagged.withColumn("_local", F.row_number().over(local_w))
     slices = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_cnt"))

@@ -58,8 +58,9 @@ def validate_ops(property_daily: DataFrame, properties: DataFrame) -> DataFrame:
     units = properties.select("PropertyKey", "TotalUnits")
     j = property_daily.join(units, "PropertyKey", "left")
     cov = F.when(F.col("LeaseExpirations_Next60D") > 0,
-                 F.col("ScheduledMoveIns_Next60D").cast("double") / F.col("LeaseExpirations_Next60D").cast("double"))
-    attr = F.when(F.col("NewLeases") > 0, F.col("AttributedNewLeases") / F.col("NewLeases"))
+                 F.try_divide(F.col("ScheduledMoveIns_Next60D").cast("double"),
+                              F.col("LeaseExpirations_Next60D").cast("double")))
+    attr = F.when(F.col("NewLeases") > 0, F.try_divide(F.col("AttributedNewLeases"), F.col("NewLeases")))
     return j.groupBy("PropertyKey").agg(
         F.count(F.lit(1)).alias("days"),
         F.count_if(F.col("OccupiedUnits") > F.col("TotalUnits")).alias("over_capacity"),

@@ -113,7 +113,7 @@ def _channel_scores(spark: SparkSession, root: str, vendor_scores: DataFrame) ->
     ok = F.col("vpi").isNotNull() & (F.col("spend") > 0)
     return vendor_scores.join(F.broadcast(ch), "VendorKey").groupBy("ChannelKey", "month").agg(
         F.sum("spend").alias("spend"),
-        (F.sum(F.when(ok, F.col("vpi") * F.col("spend"))) / F.sum(F.when(ok, F.col("spend")))).cast("double")
+        F.try_divide(F.sum(F.when(ok, F.col("vpi") * F.col("spend"))), F.sum(F.when(ok, F.col("spend")))).cast("double")
         .alias("vpi"))
 
 
