@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The plain-SQL statement of query ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Names of every query that has a plain-SQL statement."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))
