@@ -101,12 +101,21 @@ def active_campaigns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _crm_parts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The CRM load's intermediates, sharing one materialized copy of the nights' current live leads.
+
+    Outcomes, journeys and the summary all start from each night's current
+    live version of every lead; computing it once spares repeated
+    aggregations of the raw extract.  Vendor resolution reads the raw
+    extract, since it considers deleted versions too.
+    """
     from rentflow.operators import crm_load as CL
+    from rentflow.session import materialize
     w = Warehouse(spark, root)
-    outcomes = ID.classify_outcomes(w.crm_leads, w.properties)
+    current = materialize(CRM.latest_leads(w.crm_leads).drop("Description"))
+    outcomes = ID.classify_outcomes(current, w.properties)
     vendors = CA.resolve_vendor(w.crm_leads, w.crm_campaigns, w.ad_vendors)
-    touches = CL.crm_touches(w.crm_leads, w.crm_opportunities, w.crm_tasks, vendors)
-    summary = CL.summarize_leasing(outcomes, w.crm_leads, w.crm_opportunities, w.crm_tasks, touches)
+    touches = CL.crm_touches(current, w.crm_opportunities, w.crm_tasks, vendors)
+    summary = CL.summarize_leasing(outcomes, current, w.crm_opportunities, w.crm_tasks, touches)
     return {"outcomes": outcomes, "vendors": vendors, "touches": touches, "summary": summary}
 
 

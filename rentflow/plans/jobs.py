@@ -118,13 +118,13 @@ def crm_load_job(spark: SparkSession, w, target: str, prefix: str, now: dt.datet
 
     leads, opps, tasks = w.crm_leads, w.crm_opportunities, w.crm_tasks
     current = materialize(CRM.latest_leads(leads).drop("Description"))
-    passes = ID.dedup_passes(leads, current)
-    outcomes = ID.classify_outcomes(leads, w.properties)
+    passes = ID.dedup_passes(current, current)
+    outcomes = ID.classify_outcomes(current, w.properties)
     vendors = CA.resolve_vendor(leads, w.crm_campaigns, w.ad_vendors)
-    touches = CL.crm_touches(leads, opps, tasks, vendors)
-    summary = CL.summarize_leasing(outcomes, leads, opps, tasks, touches)
+    touches = CL.crm_touches(current, opps, tasks, vendors)
+    summary = CL.summarize_leasing(outcomes, current, opps, tasks, touches)
     leasing = CL.leasing_fact(summary).withColumn("run_date", key_date("DateKey"))
-    flags = (CRM.flag_dirty_leads(leads, w.properties).withColumnRenamed("Id", "lead_id")
+    flags = (CRM.flag_dirty_leads(current, w.properties).withColumnRenamed("Id", "lead_id")
              .unionByName(passes["name"].select("run_date", "lead_id", F.lit("DEDUP_PENDING").alias("FlagType")))
              .unionByName(vendors.where("is_organic").select("run_date", "lead_id",
                                                               F.lit("ATTR_ORGANIC").alias("FlagType"))))
