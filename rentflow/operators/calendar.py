@@ -10,6 +10,8 @@ that would compare every fact row with every period.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,28 +29,37 @@ def span_of(df: DataFrame, key_col: str = "DateKey") -> DataFrame:
         key_date("lo").alias("span_start"), key_date("hi").alias("span_end"))
 
 
+PERIOD_SCHEMA = "month date, start date, end date, start_key int, end_key int, days int"
+
+
 def month_periods(df: DataFrame, key_col: str = "DateKey") -> DataFrame:
     """Calendar months clipped to the span of ``df``.
 
     Columns: ``month`` (first day of the month), ``start`` and ``end`` (the
     clipped first and last dates), ``start_key``/``end_key`` as ``yyyymmdd`` and
-    ``days``, the clipped length.
+    ``days``, the clipped length.  The span is one small aggregate read once;
+    the periods (one row per month) then form a local table, so every later
+    join reuses it instead of aggregating the fact again.
     """
-    span = span_of(df, key_col)
-    months = span.select(
-        "span_start", "span_end",
-        F.explode(F.sequence(F.trunc("span_start", "MM"), F.trunc("span_end", "MM"),
-                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return months.select(
-        "month",
-        F.greatest("month", "span_start").alias("start"),
-        F.least(F.last_day("month"), F.col("span_end")).alias("end"),
-    ).select(
-        "month", "start", "end",
-        date_key("start").alias("start_key"),
-        date_key("end").alias("end_key"),
-        (F.datediff("end", "start") + 1).alias("days"),
-    )
+    lo, hi = df.agg(F.min(key_col), F.max(key_col)).first()
+    rows = []
+    if lo is not None:
+        first, last = _key_to_date(lo), _key_to_date(hi)
+        month = first.replace(day=1)
+        while month <= last:
+            following = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+            start, end = max(month, first), min(following - dt.timedelta(days=1), last)
+            rows.append((month, start, end, _date_to_key(start), _date_to_key(end), (end - start).days + 1))
+            month = following
+    return df.sparkSession.createDataFrame(rows, PERIOD_SCHEMA)
+
+
+def _key_to_date(key: int) -> dt.date:
+    return dt.date(key // 10000, key // 100 % 100, key % 100)
+
+
+def _date_to_key(d: dt.date) -> int:
+    return d.year * 10000 + d.month * 100 + d.day
 
 
 def build_calendar(df: DataFrame, key_col: str = "DateKey", role: str = "date") -> DataFrame:
