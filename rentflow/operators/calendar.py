@@ -51,7 +51,14 @@ def month_periods(df: DataFrame, key_col: str = "DateKey") -> DataFrame:
             start, end = max(month, first), min(following - dt.timedelta(days=1), last)
             rows.append((month, start, end, _date_to_key(start), _date_to_key(end), (end - start).days + 1))
             month = following
-    return df.sparkSession.createDataFrame(rows, PERIOD_SCHEMA)
+    spark = df.sparkSession
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in
+                                       (c.split() for c in PERIOD_SCHEMA.split(", "))])
+    names = ["month", "start", "end", "start_key", "end_key", "days"]
+    structs = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, r)]) for r in rows]
+    return spark.range(1).select(F.explode(F.array(*structs)).alias("_p")).select(
+        *[F.col(f"_p.{n}").alias(n) for n in names])
 
 
 def _key_to_date(key: int) -> dt.date:
