@@ -125,3 +125,16 @@ def test_registry_upsert_keeps_keys_and_moves_last_seen_forward(spark):
     assert reg["a"].ProspectKey == first.first().ProspectKey
     assert (reg["a"].FirstSeen, reg["a"].LastSeen) == (dt.date(2025, 6, 3), dt.date(2025, 6, 5))
     assert ID.key_collisions(ID.upsert_prospects(first, second)).count() == 0
+
+
+def test_registry_built_night_by_night_in_any_order_equals_one_batch(spark, data_dir):
+    all_leads = spark.read.parquet(str(data_dir / "sf0.001" / "crm_leads.parquet"))
+    nights = [r[0] for r in all_leads.select("run_date").distinct().orderBy("run_date").collect()][:8]
+    subset = all_leads.where(F.col("run_date").isin(nights))
+    expected = ID.prospect_batch(subset).collect()
+    for order in (nights, list(reversed(nights))):
+        reg = None
+        for n in order:
+            reg = ID.upsert_prospects(reg, ID.prospect_batch(subset.where(F.col("run_date") == n)))
+        got = reg.collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
