@@ -1,0 +1,53 @@
+"""Connected components of a link table, by alternating star contraction.
+
+Each round points every node's larger neighbours at its smallest one, then
+its smaller neighbours likewise, until every component is a star around its
+smallest node.  A round is two grouped minimums and joins, so a node with very
+many links is combined before the shuffle and no component is ever gathered
+in one place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rentflow.session import materialize
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` for every node of ``links``; the component is its smallest node.
+
+    Self-links, repeated links and links in both directions are fine; links
+    with a null end are left out.  An empty table gives an empty result.
+    """
+    whole = links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+    edges = whole.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+    edges = materialize(edges.distinct())
+    before = _signature(edges)
+    while before[0]:
+        edges = materialize(_small_star(_large_star(edges)))
+        after = _signature(edges)
+        if after == before:
+            break
+        before = after
+    leaves = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return leaves.union(centres)
+
+
+def _signature(edges: DataFrame) -> tuple:
+    row = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("v", "u"))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(least).distinct()
