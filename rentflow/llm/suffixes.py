@@ -7,8 +7,8 @@ cluster:
 * **Dealing out.** Every window belongs to its anchor, the 8-byte string inside
   it with the smallest hash.  Equal windows have equal anchors, so windows are
   shuffled by anchor.  Neighbouring windows mostly share one, and travel
-  together as one block of text.  Equal blocks of one batch are settled where
-  they are read, and only the one of the smallest document travels.
+  together as one block of text.  Equal blocks of one partition are settled
+  where they are read, and only those of the smallest document so far travel.
 * **Deep-shallow sorting.** Within a task, suffixes are first sorted by their
   leading eight bytes.  Groups that remain have long common prefixes.  As in a
   blind trie, they are split only at places where their members differ; the
@@ -30,9 +30,9 @@ from rentflow.llm.texts import map_batches
 WINDOW = 50
 GRAM = 8
 REACH = WINDOW - GRAM + 1
-BATCH_BYTES = 4_000_000
-BUCKET_BYTES = 6_000_000
-SORTED_AT_ONCE = 1_000_000
+BATCH_BYTES = 2_000_000
+BUCKET_BYTES = 3_000_000
+SORTED_AT_ONCE = 500_000
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -84,7 +84,7 @@ def _digests(code: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 def pack(docs: np.ndarray, offsets: np.ndarray, windows: np.ndarray, rel: np.ndarray, text: np.ndarray) -> bytes:
     """Blocks as one compressed string."""
     head = np.array([len(docs)], np.int64)
-    parts = (head, docs.astype(np.int64), offsets.astype(np.int64), windows.astype(np.uint8), rel.astype(np.uint8), text)
+    parts = (head, np.diff(docs.astype(np.int64), prepend=0), offsets.astype(np.int64), windows.astype(np.uint8), rel.astype(np.uint8), text)
     return zstandard.ZstdCompressor(3).compress(b"".join(p.tobytes() for p in parts))
 
 
@@ -95,7 +95,7 @@ def unpack(data: bytes) -> list[np.ndarray]:
     for kind in (np.int64, np.int64, np.uint8, np.uint8):
         parts.append(np.frombuffer(raw, kind, n, at))
         at += parts[-1].nbytes
-    return [*parts, np.frombuffer(raw, np.uint8, -1, at)]
+    return [np.cumsum(parts[0]), *parts[1:], np.frombuffer(raw, np.uint8, -1, at)]
 
 
 def stretches(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -146,7 +146,8 @@ def _runs(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def _deal(docs: DataFrame, buckets: int) -> DataFrame:
     """Rows ``(bucket, blocks, ranges)``: packed blocks to compare, and ranges that were settled where they were read."""
-    def batch(pieces: list[tuple[int, int, bytes]]):
+    def batch(pieces: list[tuple[int, int, bytes]], seen: list[np.ndarray]):
+        """``seen`` holds the sorted digests of this partition's earlier blocks, and the smallest document of each."""
         sizes = np.array([len(data) for _, _, data in pieces])
         code = np.frombuffer(b"".join(data for _, _, data in pieces), np.uint8)
         owner, first, windows, anchor = blocks_of(code, np.cumsum(sizes))
@@ -158,14 +159,21 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
         digest = _digests(code, first, lengths) ^ (anchor - first).astype(np.uint64)
         order = np.lexsort((doc, digest))
         begins = np.flatnonzero(np.concatenate([[True], digest[order][1:] != digest[order][:-1]]))
+        fresh, least = digest[order][begins], doc[order][begins]
+        place = np.minimum(np.searchsorted(seen[0], fresh), len(seen[0]) - 1)
+        known = seen[0][place] == fresh
+        least = np.where(known, np.minimum(least, seen[1][place]), least)
         settled = np.zeros(len(order), bool)
-        settled[order] = doc[order] > np.repeat(doc[order][begins], np.diff(np.append(begins, len(order))))
+        settled[order] = doc[order] > np.repeat(least, np.diff(np.append(begins, len(order))))
+        seen[1][place[known]] = least[known]
+        merged = np.argsort(np.concatenate([seen[0], fresh[~known]]), kind="stable")
+        seen[:] = [np.concatenate([old, new[~known]])[merged] for old, new in zip(seen, (fresh, least))]
         keep = np.flatnonzero(~settled)
         gram = grams(code)[anchor[keep]]
         bucket = ((gram * np.uint64(ODD) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
         if settled.any():
             ends = offset[settled] + lengths[settled]
-            yield int(bucket[0]), None, np.stack([doc[settled], offset[settled], ends]).tobytes()
+            yield int(doc[0] % buckets), None, np.stack([doc[settled], offset[settled], ends]).tobytes()
         keep, bucket = keep[np.argsort(bucket, kind="stable")], np.sort(bucket)
         cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
         for low, high in zip(cuts[:-1], cuts[1:]):
@@ -174,6 +182,8 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
             yield int(bucket[low]), pack(doc[k], offset[k], windows[k], anchor[k] - first[k], text), None
 
     def start():
+        seen = [np.zeros(1, np.uint64), np.full(1, np.iinfo(np.int64).max)]
+
         def work(ids, texts):
             rows, pieces, size = [], [], 0
             for doc, text in zip(ids, texts):
@@ -183,9 +193,9 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
                     pieces.append((doc, at, data[at:at + BATCH_BYTES + WINDOW - 1]))
                     size += len(pieces[-1][2])
                     if size >= BATCH_BYTES:
-                        rows += batch(pieces)
+                        rows += batch(pieces, seen)
                         pieces, size = [], 0
-            rows += batch(pieces) if pieces else []
+            rows += batch(pieces, seen) if pieces else []
             return list(zip(*rows)) if rows else [[] for _ in range(3)]
         return work
 
@@ -203,19 +213,44 @@ def _settle(table: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("doc_id", "start", "end"), columns)))
 
 
+def _around(words: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
+    return words[np.clip(at + step, 0, len(words) - 1)]
+
+
+def _joined(*words: np.ndarray) -> np.ndarray:
+    out = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        out = (out ^ word) * np.uint64(ODD)
+        out ^= out >> np.uint64(32)
+    return out
+
+
+def _in_several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether another document has the same key."""
+    order = np.argsort(keys)
+    keys, docs = keys[order], docs[order]
+    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    several = np.minimum.reduceat(docs, begins) != np.maximum.reduceat(docs, begins)
+    out = np.zeros(len(order), bool)
+    out[order] = np.repeat(several, np.diff(np.append(begins, len(order))))
+    return out
+
+
 def _compare(parts: list[list[np.ndarray]]):
     """Yields the ranges found among the packed blocks of one bucket."""
     docs, offsets, windows, rel, text = (np.concatenate(p) for p in zip(*parts))
     lengths = windows.astype(np.int64) + WINDOW - 1
     starts = np.cumsum(lengths) - lengths
     words = grams(text)
-    anchor = words[starts + rel]
-    order = np.argsort(anchor, kind="stable")
-    begins = np.flatnonzero(np.concatenate([[True], anchor[order][1:] != anchor[order][:-1]]))
-    sizes = np.diff(np.append(begins, len(order)))
-    shared = np.repeat(np.minimum.reduceat(docs[order], begins) != np.maximum.reduceat(docs[order], begins), sizes)
-    group = np.repeat(np.arange(len(begins)), sizes)[shared]
-    order = order[shared]
+    at = starts + rel
+    anchor = words[at]
+    # A window has at least 21 bytes before or after its anchor, so it can only equal a window of another
+    # document if 16 of them do.
+    after = _in_several(_joined(anchor, _around(words, at, GRAM), _around(words, at, 2 * GRAM)), docs)
+    before = _in_several(_joined(anchor, _around(words, at, -GRAM), _around(words, at, -2 * GRAM)), docs)
+    order = np.flatnonzero(after | before)
+    order = order[np.argsort(anchor[order], kind="stable")]
+    group = anchor[order]
     total = np.cumsum(windows[order].astype(np.int64))
     at = 0
     while at < len(order):
