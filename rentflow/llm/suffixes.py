@@ -4,7 +4,7 @@ All windows of ``WINDOW`` bytes are ordered like the suffixes that start there,
 and equal windows come to lie side by side.  Two steps make that possible on a
 cluster:
 
-* **Dealing out.** Every window belongs to its anchor, the 8-byte string inside
+* **Dealing out.** Every window belongs to its anchor, the 6-byte string inside
   it with the smallest hash.  Equal windows have equal anchors, so windows are
   shuffled by anchor.  Neighbouring windows mostly share one, and travel
   together as one block of text.  Equal blocks of one partition are settled
@@ -28,9 +28,12 @@ from pyspark.sql import functions as F
 from rentflow.llm.texts import map_batches
 
 WINDOW = 50
-GRAM = 8
+#: Bytes of an anchor, and of the numbers that texts are compared by.
+GRAM, WORD = 6, 8
 REACH = WINDOW - GRAM + 1
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 1_500_000
+#: Bytes of blocks that are packed together; larger packs compress better.
+PACKED_BYTES = 24_000_000
 BUCKET_BYTES = 3_000_000
 SORTED_AT_ONCE = 500_000
 ODD = 0x9E3779B97F4A7C15
@@ -38,16 +41,22 @@ ODD = 0x9E3779B97F4A7C15
 
 def grams(code: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on, as one number; zeros follow the end."""
-    out = np.zeros(len(code) + GRAM, np.uint64)
+    out = np.zeros(len(code) + WORD, np.uint64)
     out[:len(code)] = code
     for width in (1, 2, 4):
         out[:-width] = out[:-width] << np.uint64(8 * width) | out[width:]
     return out[:len(code)]
 
 
+def anchor_of(words: np.ndarray) -> np.ndarray:
+    """The leading bytes of each number that make an anchor."""
+    return words >> np.uint64(8 * (WORD - GRAM))
+
+
 def anchors(words: np.ndarray) -> np.ndarray:
     """For each place, the anchor of the window that starts there: the leftmost gram with the smallest hash."""
-    mixed = (words ^ words >> np.uint64(29)) * np.uint64(ODD)
+    mixed = anchor_of(words)
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(ODD)
     least = (mixed ^ mixed >> np.uint64(32)) & np.uint64(0xFFFFFFFF00000000) | np.arange(len(words), dtype=np.uint64)
     for width in (1, 2, 4, 8, 16):
         least[:-width] = np.minimum(least[:-width], least[width:])
@@ -81,11 +90,13 @@ def _digests(code: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return (sums[starts + lengths] - sums[starts]) * inverse[starts]
 
 
-def pack(docs: np.ndarray, offsets: np.ndarray, windows: np.ndarray, rel: np.ndarray, text: np.ndarray) -> bytes:
-    """Blocks as one compressed string."""
-    head = np.array([len(docs)], np.int64)
-    parts = (head, np.diff(docs.astype(np.int64), prepend=0), offsets.astype(np.int64), windows.astype(np.uint8), rel.astype(np.uint8), text)
-    return zstandard.ZstdCompressor(3).compress(b"".join(p.tobytes() for p in parts))
+def pack(parts: list[tuple[np.ndarray, ...]]) -> bytes:
+    """Blocks (documents, offsets, numbers of windows, places of the anchor, texts) as one compressed string."""
+    docs, offsets, windows, rel, text = (np.concatenate(p) for p in zip(*parts))
+    bytes_apart = np.ascontiguousarray(offsets.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+    columns = (np.array([len(docs)], np.int64), np.diff(docs.astype(np.int64), prepend=0), bytes_apart,
+               windows.astype(np.uint8), rel.astype(np.uint8), text)
+    return zstandard.ZstdCompressor(5).compress(b"".join(c.tobytes() for c in columns))
 
 
 def unpack(data: bytes) -> list[np.ndarray]:
@@ -95,7 +106,8 @@ def unpack(data: bytes) -> list[np.ndarray]:
     for kind in (np.int64, np.int64, np.uint8, np.uint8):
         parts.append(np.frombuffer(raw, kind, n, at))
         at += parts[-1].nbytes
-    return [np.cumsum(parts[0]), *parts[1:], np.frombuffer(raw, np.uint8, -1, at)]
+    offsets = np.ascontiguousarray(parts[1].view(np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+    return [np.cumsum(parts[0]), offsets, *parts[2:], np.frombuffer(raw, np.uint8, -1, at)]
 
 
 def stretches(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -113,7 +125,7 @@ def equal_windows(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np
     sorted_ = leading[order]
     group = np.cumsum(np.concatenate([[True], sorted_[1:] != sorted_[:-1]])) - 1
     order, group = _without_singles(order, group)
-    for depth in (*range(GRAM, WINDOW - GRAM, GRAM), WINDOW - GRAM):
+    for depth in (*range(WORD, WINDOW - WORD, WORD), WINDOW - WORD):
         if not len(order):
             break
         word = words[places[order] + depth]
@@ -169,7 +181,7 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
         merged = np.argsort(np.concatenate([seen[0], fresh[~known]]), kind="stable")
         seen[:] = [np.concatenate([old, new[~known]])[merged] for old, new in zip(seen, (fresh, least))]
         keep = np.flatnonzero(~settled)
-        gram = grams(code)[anchor[keep]]
+        gram = anchor_of(grams(code)[anchor[keep]])
         bucket = ((gram * np.uint64(ODD) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
         if settled.any():
             ends = offset[settled] + lengths[settled]
@@ -179,13 +191,33 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
         for low, high in zip(cuts[:-1], cuts[1:]):
             k = keep[low:high]
             text = stretches(code, first[k], lengths[k])
-            yield int(bucket[low]), pack(doc[k], offset[k], windows[k], anchor[k] - first[k], text), None
+            yield int(bucket[low]), (doc[k], offset[k], windows[k], anchor[k] - first[k], text), None
 
     def start():
         seen = [np.zeros(1, np.uint64), np.full(1, np.iinfo(np.int64).max)]
 
         def work(ids, texts):
             rows, pieces, size = [], [], 0
+            waiting: dict[int, list] = {}
+            held = 0
+
+            def settle(pieces):
+                nonlocal held
+                for bucket, blocks, ranges in batch(pieces, seen):
+                    if blocks is None:
+                        rows.append((bucket, None, ranges))
+                    else:
+                        waiting.setdefault(bucket, []).append(blocks)
+                        held += len(blocks[-1])
+                if held > PACKED_BYTES:
+                    send()
+
+            def send():
+                nonlocal held
+                rows.extend((bucket, pack(parts), None) for bucket, parts in waiting.items())
+                waiting.clear()
+                held = 0
+
             for doc, text in zip(ids, texts):
                 data = text.encode("utf-8", "surrogatepass")
                 for at in range(0, max(1, len(data) - WINDOW + 1), BATCH_BYTES):
@@ -193,9 +225,11 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
                     pieces.append((doc, at, data[at:at + BATCH_BYTES + WINDOW - 1]))
                     size += len(pieces[-1][2])
                     if size >= BATCH_BYTES:
-                        rows += batch(pieces, seen)
+                        settle(pieces)
                         pieces, size = [], 0
-            rows += batch(pieces, seen) if pieces else []
+            if pieces:
+                settle(pieces)
+            send()
             return list(zip(*rows)) if rows else [[] for _ in range(3)]
         return work
 
@@ -243,11 +277,11 @@ def _compare(parts: list[list[np.ndarray]]):
     starts = np.cumsum(lengths) - lengths
     words = grams(text)
     at = starts + rel
-    anchor = words[at]
-    # A window has at least 21 bytes before or after its anchor, so it can only equal a window of another
+    anchor = anchor_of(words[at])
+    # A window has at least 22 bytes before or after its anchor, so it can only equal a window of another
     # document if 16 of them do.
-    after = _in_several(_joined(anchor, _around(words, at, GRAM), _around(words, at, 2 * GRAM)), docs)
-    before = _in_several(_joined(anchor, _around(words, at, -GRAM), _around(words, at, -2 * GRAM)), docs)
+    after = _in_several(_joined(anchor, _around(words, at, GRAM), _around(words, at, GRAM + WORD)), docs)
+    before = _in_several(_joined(anchor, _around(words, at, -WORD), _around(words, at, -2 * WORD)), docs)
     order = np.flatnonzero(after | before)
     order = order[np.argsort(anchor[order], kind="stable")]
     group = anchor[order]
