@@ -33,7 +33,7 @@ GRAM, WORD = 6, 8
 REACH = WINDOW - GRAM + 1
 BATCH_BYTES = 1_500_000
 #: Bytes of blocks that are packed together; larger packs compress better.
-PACKED_BYTES = 24_000_000
+PACKED_BYTES = 16_000_000
 BUCKET_BYTES = 3_000_000
 SORTED_AT_ONCE = 500_000
 ODD = 0x9E3779B97F4A7C15
@@ -247,8 +247,12 @@ def _settle(table: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("doc_id", "start", "end"), columns)))
 
 
-def _around(words: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
-    return words[np.clip(at + step, 0, len(words) - 1)]
+def _words_at(text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number."""
+    out = np.zeros(len(places), np.uint64)
+    for k in range(WORD):
+        out = out << np.uint64(8) | text[np.clip(places + k, 0, len(text) - 1)]
+    return out
 
 
 def _joined(*words: np.ndarray) -> np.ndarray:
@@ -275,24 +279,26 @@ def _compare(parts: list[list[np.ndarray]]):
     docs, offsets, windows, rel, text = (np.concatenate(p) for p in zip(*parts))
     lengths = windows.astype(np.int64) + WINDOW - 1
     starts = np.cumsum(lengths) - lengths
-    words = grams(text)
     at = starts + rel
-    anchor = anchor_of(words[at])
+    anchor = anchor_of(_words_at(text, at))
     # A window has at least 22 bytes before or after its anchor, so it can only equal a window of another
     # document if 16 of them do.
-    after = _in_several(_joined(anchor, _around(words, at, GRAM), _around(words, at, GRAM + WORD)), docs)
-    before = _in_several(_joined(anchor, _around(words, at, -WORD), _around(words, at, -2 * WORD)), docs)
+    after = _in_several(_joined(anchor, _words_at(text, at + GRAM), _words_at(text, at + GRAM + WORD)), docs)
+    before = _in_several(_joined(anchor, _words_at(text, at - WORD), _words_at(text, at - 2 * WORD)), docs)
     order = np.flatnonzero(after | before)
     order = order[np.argsort(anchor[order], kind="stable")]
     group = anchor[order]
-    total = np.cumsum(windows[order].astype(np.int64))
+    docs, offsets, windows, lengths = docs[order], offsets[order], windows[order].astype(np.int64), lengths[order]
+    words = grams(stretches(text, starts[order], lengths))
+    starts = np.cumsum(lengths) - lengths
+    total = np.cumsum(windows)
     at = 0
     while at < len(order):
         # As many whole anchor groups as are sorted at once.
         last = int(np.searchsorted(total, (total[at - 1] if at else 0) + SORTED_AT_ONCE))
         end = int(np.searchsorted(group, group[min(last, len(order) - 1)], "right"))
-        chosen = order[at:end]
-        count = windows[chosen].astype(np.int64)
+        chosen = slice(at, end)
+        count = windows[chosen]
         inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         doc = np.repeat(docs[chosen], count)
         same, groups = equal_windows(words, np.repeat(starts[chosen], count) + inner)
