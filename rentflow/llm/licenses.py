@@ -112,7 +112,7 @@ def document_frequency(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, i
     return {bytes(word): n for word, n in counts.collect()}
 
 
-def scan_licenses(docs: DataFrame, notices=NOTICES, threshold: float = 0.85) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices=NOTICES, threshold: float = 0.9) -> DataFrame:
     """One row for each row of ``docs`` with its license phrases and notices.
 
     Columns: ``doc_id, n_words, n_base`` (phrase places), ``first_word`` and

@@ -21,6 +21,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -200,12 +201,12 @@ def _witnesses(texts: list[str], clean: dict[str, float], share: float) -> dict[
     once.  ``share`` is the share of toxic texts: a word that means nothing lies
     in ``n`` of them and in no clean text with a probability of ``share ** n``.
     """
-    places: dict[str, set] = {}
+    places: dict[str, set[int]] = {}
     for text in texts:
         words = ["", *text.lower().replace("\0", " ").split(), ""]
         for before, word, after in zip(words, words[1:], words[2:]):
             if word not in clean:
-                places.setdefault(word, set()).add((before, after))
+                places.setdefault(word, set()).add(crc32(f"{before} {after}".encode("utf-8", "replace")))
     least = np.log(10 * max(len(places), 1)) / -np.log(share)
     return {w: len(p) ** 0.5 for w, p in places.items() if len(p) >= least}
 
