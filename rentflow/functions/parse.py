@@ -62,9 +62,18 @@ def col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Characters that count as surrounding white space: ASCII white space and the no-break space.
+WHITE_SPACE = " \t\n\r\v\f\u00a0"
+
+
+def strip(c: ColumnLike) -> Column:
+    """The cell without surrounding white space of any kind, tabs and line ends included."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
+
+
 def is_text(c: ColumnLike, text: str) -> Column:
     """True when the trimmed cell equals ``text`` exactly (case matters); NULL cells are False."""
-    return F.coalesce(F.trim(col(c)) == F.lit(text), F.lit(False))
+    return F.coalesce(strip(col(c)) == F.lit(text), F.lit(False))
 
 
 def is_live(c: ColumnLike = "IsDeleted") -> Column:
@@ -74,28 +83,23 @@ def is_live(c: ColumnLike = "IsDeleted") -> Column:
 
 def text_bool(c: ColumnLike) -> Column:
     """``True``/``False`` text to a boolean; anything else is NULL."""
-    t = F.trim(col(c))
+    t = strip(col(c))
     return F.when(t == "True", F.lit(True)).when(t == "False", F.lit(False))
 
 
-def blank_to_null(c: ColumnLike) -> Column:
-    t = F.trim(col(c))
-    return F.when(t != "", t)
-
-
 def non_empty(c: ColumnLike) -> Column:
-    return F.coalesce(F.trim(col(c)) != "", F.lit(False))
+    return F.coalesce(strip(col(c)) != "", F.lit(False))
 
 
 def property_code_key(c: ColumnLike) -> Column:
     """``PROP`` followed only by digits (after trimming) gives the digits as a key, else NULL."""
-    t = F.trim(col(c))
+    t = strip(col(c))
     return F.when(t.rlike(r"^PROP[0-9]+$"), F.substring(t, 5, 1 << 20).try_cast("bigint"))
 
 
 def digits_key(c: ColumnLike) -> Column:
     """A trimmed cell made only of digits gives a key, else NULL."""
-    t = F.trim(col(c))
+    t = strip(col(c))
     return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
 
 
@@ -154,26 +158,30 @@ def money(c: ColumnLike, precision: int = 18, scale: int = 4) -> Column:
 
 
 def number(c: ColumnLike) -> Column:
-    """Trimmed numeric text as a double, else NULL."""
-    t = F.trim(col(c))
-    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), t.try_cast("double"))
+    """Trimmed numeric text, with or without an exponent, as a double, else NULL."""
+    t = strip(c)
+    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
 
 
 def whole_number(c: ColumnLike) -> Column:
     """Text that is a whole number (digits only after trimming) as a long, else NULL."""
-    t = F.trim(col(c))
+    t = strip(col(c))
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
 def truncated_int(c: ColumnLike) -> Column:
-    """Numeric text truncated toward zero (``5.9`` gives 5); NULL, empty or non-numeric gives 0."""
+    """Numeric text truncated toward zero (``5.9999999`` gives 5).
+
+    NULL, empty or non-numeric text gives 0, and so does a number that no integer column can hold.
+    """
     v = number(c)
-    return F.coalesce(F.when(v.isNotNull(), v.cast("decimal(38,6)").cast("bigint").cast("int")), F.lit(0))
+    whole = F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v))
+    return F.coalesce(whole.try_cast("int"), F.lit(0))
 
 
 def decimal_or_zero(c: ColumnLike, precision: int = 18, scale: int = 2) -> Column:
     """Numeric text rounded half up to ``scale`` places; otherwise 0."""
-    t = F.trim(col(c))
+    t = strip(col(c))
     ok = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
     return F.coalesce(F.when(ok, t.try_cast(f"decimal({precision},{scale})")),
                       F.lit(0).cast(f"decimal({precision},{scale})"))
@@ -182,7 +190,7 @@ def decimal_or_zero(c: ColumnLike, precision: int = 18, scale: int = 2) -> Colum
 def spend_vendor(source: ColumnLike, hint: ColumnLike) -> Column:
     """Vendor key of a spend export row from its file stem and (trimmed, case-blind) hint."""
     s = col(source)
-    h = F.lower(F.trim(col(hint)))
+    h = F.lower(strip(col(hint)))
     expr = None
     for stem, key in FIXED_SOURCE_VENDOR.items():
         cond = s == stem

@@ -27,8 +27,8 @@ def _vendor_by_source(vendors: DataFrame) -> DataFrame:
 
 def campaign_vendor(campaigns: DataFrame, vendors: DataFrame, display_only: bool = False) -> DataFrame:
     """Adds ``vendor_key`` to campaign rows whose trimmed lower-case vendor name is a UTM source."""
-    name = F.lower(F.trim("VendorName__c"))
-    ctype = F.trim("ChannelType__c")
+    name = F.lower(P.strip("VendorName__c"))
+    ctype = P.strip("ChannelType__c")
     by_src = F.broadcast(_vendor_by_source(vendors))
     c = campaigns.withColumn("_src", name).join(by_src, "_src", "left")
     google = F.when(ctype == "Display", GOOGLE_DISPLAY_VENDOR).otherwise(GOOGLE_SEARCH_VENDOR)
@@ -43,7 +43,7 @@ def map_campaign_vendors(campaigns: DataFrame, vendors: DataFrame) -> DataFrame:
     the greatest ``SystemModstamp`` (then the latest night) wins per id.
     """
     c = campaign_vendor(live(campaigns).where(P.non_empty("Id")), vendors).where(F.col("vendor_key").isNotNull())
-    best = c.groupBy(F.trim("Id").alias("campaign_id")).agg(
+    best = c.groupBy(P.strip("Id").alias("campaign_id")).agg(
         F.max(F.struct("SystemModstamp", "run_date", "vendor_key")).alias("_b"))
     ch = F.broadcast(vendors.select(F.col("VendorKey").alias("vendor_key"), F.col("ChannelKey").alias("channel_key")))
     return best.select("campaign_id", F.col("_b.vendor_key").alias("vendor_key")).join(ch, "vendor_key").select(
@@ -59,11 +59,11 @@ def resolve_vendor(leads: DataFrame, campaigns: DataFrame, vendors: DataFrame) -
         F.col("VendorKey").alias("_utm_vendor")))
     l = cur.select("run_date", F.col("Id").alias("lead_id"), "Campaign__c",
                    F.when(P.non_empty("UTM_Source__c") & P.non_empty("UTM_Medium__c"),
-                          F.lower(F.trim("UTM_Source__c"))).alias("_us"),
-                   F.lower(F.trim("UTM_Medium__c")).alias("_um"))
+                          F.lower(P.strip("UTM_Source__c"))).alias("_us"),
+                   F.lower(P.strip("UTM_Medium__c")).alias("_um"))
     l = l.join(utm, ["_us", "_um"], "left")
     camp = campaign_vendor(live(campaigns), vendors).where(F.col("vendor_key").isNotNull()).select(
-        F.trim("Id").alias("Campaign__c"), P.iso_date("StartDate").alias("_start"),
+        P.strip("Id").alias("Campaign__c"), P.iso_date("StartDate").alias("_start"),
         P.iso_date("EndDate").alias("_end"), P.non_empty("EndDate").alias("_has_end"),
         F.col("vendor_key").alias("_camp_vendor"))
     cand = l.select("run_date", "lead_id", "Campaign__c").join(camp, "Campaign__c").where(
@@ -89,7 +89,7 @@ def active_campaigns(campaigns: DataFrame, dates: DataFrame) -> DataFrame:
     ``sequence`` and matched to the business dates by equi-join, so the work
     is linear in campaign-days, with no range join.
     """
-    c = live(campaigns).where(P.non_empty("Id")).withColumn("campaign_id", F.trim("Id"))
+    c = live(campaigns).where(P.non_empty("Id")).withColumn("campaign_id", P.strip("Id"))
     best = c.groupBy("campaign_id").agg(F.max(F.struct("SystemModstamp", "StartDate", "EndDate")).alias("_b"))
     start = P.iso_date("_b.StartDate")
     end = F.coalesce(P.iso_date("_b.EndDate"), F.last_day(start))

@@ -67,7 +67,7 @@ def type_leads(leads: DataFrame) -> DataFrame:
 
 
 def _lower_or_null(c: str) -> Column:
-    t = F.lower(F.trim(F.col(c)))
+    t = F.lower(P.strip(F.col(c)))
     return F.when(t != "", t)
 
 
@@ -96,12 +96,12 @@ def _one_distinct_char(c: Column) -> Column:
 def dirty_lead_flags(leads: DataFrame, properties: DataFrame) -> DataFrame:
     """Adds ``flags``: the loader's data-quality flags of each (current, live) lead."""
     known = properties.select(F.col("PropertyKey").alias("_known_key"))
-    e = F.coalesce(F.lower(F.trim("Email")), F.lit(""))
+    e = F.coalesce(F.lower(P.strip("Email")), F.lit(""))
     pd = P.digits("Phone")
     p = F.coalesce(F.when(pd != "", pd), P.digits("MobilePhone"), F.lit(""))
-    first = F.coalesce(F.lower(F.trim("FirstName")), F.lit(""))
-    last = F.coalesce(F.lower(F.trim("LastName")), F.lit(""))
-    full = F.trim(F.concat_ws(" ", first, last))
+    first = F.coalesce(F.lower(P.strip("FirstName")), F.lit(""))
+    last = F.coalesce(F.lower(P.strip("LastName")), F.lit(""))
+    full = P.strip(F.concat_ws(" ", first, last))
     created = P.iso_prefix_date("CreatedDate")
     df = leads.withColumn("_pk", P.property_code_key("Property__c"))
     df = df.join(known, df["_pk"] == known["_known_key"], "left")
@@ -198,7 +198,7 @@ def converted_leads(leads: DataFrame, opps: DataFrame) -> DataFrame:
 
 
 def task_stage(type_col: str = "Type") -> Column:
-    t = F.trim(F.col(type_col))
+    t = P.strip(F.col(type_col))
     expr = None
     for name, stage in TASK_STAGE.items():
         expr = F.when(t == name, stage) if expr is None else expr.when(t == name, stage)
@@ -213,7 +213,7 @@ def live_tasks(tasks: DataFrame) -> DataFrame:
                     P.iso_date("t.ActivityDate").alias("activity_date"),
                     F.col("t.ActivityDate").alias("activity_text"),
                     task_stage("t.Type").alias("funnel_stage_key"),
-                    F.trim(F.col("t.Type")).alias("task_type"))
+                    P.strip(F.col("t.Type")).alias("task_type"))
 
 
 def eligible_touch_rows(leads: DataFrame, opps: DataFrame, tasks: DataFrame, days: int = 7) -> DataFrame:

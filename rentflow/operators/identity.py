@@ -37,10 +37,12 @@ def dedup_candidates(leads: DataFrame, current: DataFrame | None = None) -> Data
     ``current`` may pass the already computed current leads of ``leads``.
     """
     cur = current if current is not None else CRM.latest_leads(leads)
-    email = F.lower(F.trim("Email"))
+    email = F.lower(P.strip("Email"))
     pd = P.digits("Phone")
     md = P.digits("MobilePhone")
-    phone10 = F.coalesce(F.when(pd != "", F.right(pd, F.lit(10))), F.when(md != "", F.right(md, F.lit(10))))
+    # Shorter numbers are fragments or placeholders that many people share.
+    phone10 = F.coalesce(F.when(F.length(pd) >= 10, F.right(pd, F.lit(10))),
+                         F.when(F.length(md) >= 10, F.right(md, F.lit(10))))
     score = (F.when(email != "", 3).otherwise(0)
              + F.when(_nonblank("Phone") | _nonblank("MobilePhone"), 2).otherwise(0)
              + F.when(_nonblank("FirstName") & _nonblank("LastName"), 2).otherwise(0))
@@ -52,7 +54,7 @@ def dedup_candidates(leads: DataFrame, current: DataFrame | None = None) -> Data
         F.when(email != "", email).alias("email_key"),
         phone10.alias("phone_key"),
         F.when(_nonblank("FirstName") & _nonblank("LastName"),
-               F.concat_ws("|", F.lower(F.trim("FirstName")), F.lower(F.trim("LastName")))).alias("name_key"),
+               F.concat_ws("|", F.lower(P.strip("FirstName")), F.lower(P.strip("LastName")))).alias("name_key"),
         score.alias("score"))
 
 

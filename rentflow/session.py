@@ -47,19 +47,27 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return spark.sparkContext.getCheckpointDir() or fallback
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one job's durable intermediate tables, under the shared checkpoint folder.
+def shared_dir(spark: SparkSession) -> str:
+    """The checkpoint folder; a local session without one gets a private folder.
 
-    Clusters name a shared folder in ``spark.checkpoint.dir``.  Only when the
-    session has none (a local run) is a private local folder created and set.
+    On a cluster executors can't share a folder of one machine, so there the
+    setting must be there.
     """
     import tempfile
+
+    current = checkpoint_dir(spark)
+    if current:
+        return current
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="rentflow-checkpoints-"))
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one job's durable intermediate tables, under the shared checkpoint folder."""
     import uuid
 
-    base = checkpoint_dir(spark)
-    if not base:
-        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="rentflow-checkpoints-"))
-    return f"{base.rstrip('/')}/rentflow-{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark).rstrip('/')}/rentflow-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -70,9 +78,5 @@ def materialize(df: DataFrame) -> DataFrame:
     lineage is cut: a lost executor re-reads the checkpoint instead of
     recomputing the chain.
     """
-    import tempfile
-
-    spark = df.sparkSession
-    if not checkpoint_dir(spark):
-        ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="rentflow-checkpoints-"))
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -53,8 +53,10 @@ def scan_bronze(spark: SparkSession, root: str, family: str, stem: str, dates: S
     return df.select("*", _run_date(path).alias("run_date"), _file_name(path).alias("source_file"))
 
 
-def _label_line(line: Column) -> Column:
-    return line.rlike(r"^\s*[A-Za-z][A-Za-z ]*:")
+def _cells(line: Column) -> Column:
+    """How many cells a CSV line has; commas inside quotes don't count."""
+    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
+    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
 def _first_cell(line: Column) -> Column:
@@ -73,8 +75,8 @@ def scan_report_csv(spark: SparkSession, paths: str | Sequence[str], columns: Se
     lines = spark.read.text(list(paths) if not isinstance(paths, str) else paths).select(
         F.col("value").alias("_line"), _file_name(F.col("_metadata.file_path")).alias("source_file"))
     line = F.col("_line")
-    commas = F.length(line) - F.length(F.regexp_replace(line, ",", ""))
-    data = lines.where((commas >= 2) & ~_label_line(line) & (_first_cell(line) != F.lit(first)))
+    # A data line may begin like a banner line, so only its number of cells tells them apart.
+    data = lines.where((_cells(line) == len(columns)) & (_first_cell(line) != F.lit(first)))
     schema = ", ".join(f"`{c}` string" for c in columns)
     # An empty unquoted cell is NULL and a quoted "" stays empty text: the null marker is a
     # character that never occurs in text, so only the parser's own empty-cell value maps to NULL.
