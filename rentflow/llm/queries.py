@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm import chunks, decontaminate, language, licenses, pieces, simhash, suffixes, toxicity, vectors
+from rentflow.llm.texts import balanced_sample
 from rentflow.sources.tables import read_table
 
 SIMHASH_SHINGLE = 3
@@ -17,10 +18,13 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold
 
 
-def labelled_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents to learn toxicity from: all labelled ones but the held-out quarter."""
-    known = labels.where("toxic is not null").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id").where(~in_fold(4, 2))
+def labelled_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> DataFrame:
+    """Documents to learn toxicity from: about ``per_class`` of each label, none of the held-out quarter.
+
+    The sample is drawn from the labels, so it is small enough to be sent to the documents.
+    """
+    known = balanced_sample(labels.where(~in_fold(4, 2)).select("doc_id", "toxic"), "toxic", "doc_id", per_class)
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
