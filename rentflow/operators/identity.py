@@ -200,6 +200,13 @@ def master_pointers(registry: DataFrame, suppressed: DataFrame) -> DataFrame:
                     F.coalesce("MasterProspectKey", "ProspectKey").alias("MasterProspectKey"))
 
 
+def stored_pointers(registry: DataFrame) -> DataFrame:
+    """``(lead_id, master_id)`` of every prospect that a stored registry points at a master."""
+    masters = registry.select(F.col("ProspectKey").alias("MasterProspectKey"), F.col("SourceId").alias("master_id"))
+    return registry.where(F.col("IsMaster") == 0).select(F.col("SourceId").alias("lead_id"), "MasterProspectKey").join(
+        masters, "MasterProspectKey").select("lead_id", "master_id")
+
+
 def holdout_ids(leads: DataFrame, rate: float = 0.1, seed: int = 17) -> DataFrame:
     """Per night, exactly ``round(n x rate)`` converted lead ids with the smallest ``md5(seed:Id)``."""
     conv = (leads.where(P.is_text("IsConverted", "True")).select("run_date", "Id").distinct()

@@ -22,14 +22,13 @@ OPS_COLUMNS = ("OccupiedUnits", "VacantUnits", "AvailableUnits", "MoveIns", "Mov
                "ScheduledMoveIns", "LeaseExpirations_Next60D", "ScheduledMoveIns_Next60D")
 
 
-def unpivot_funnel(marketing: DataFrame, data_source: int = CANONICAL_SOURCE) -> DataFrame:
-    """Five stage rows per wide funnel row; a NULL count becomes 0."""
-    wide = marketing.select("DateKey", "PropertyKey", "VendorKey",
-                            *[F.col(c).alias(str(k)) for c, k in FUNNEL_STAGES])
-    long = wide.unpivot(["DateKey", "PropertyKey", "VendorKey"], [str(k) for _, k in FUNNEL_STAGES],
-                        "FunnelStageKey", "MetricValue")
+def unpivot_funnel(marketing: DataFrame, data_source: int = CANONICAL_SOURCE, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Five stage rows per wide funnel row, each with the ``carry`` columns; a NULL count becomes 0."""
+    ids = ["DateKey", "PropertyKey", "VendorKey", *carry]
+    wide = marketing.select(*ids, *[F.col(c).alias(str(k)) for c, k in FUNNEL_STAGES])
+    long = wide.unpivot(ids, [str(k) for _, k in FUNNEL_STAGES], "FunnelStageKey", "MetricValue")
     return long.select("DateKey", "PropertyKey", "VendorKey", F.col("FunnelStageKey").cast("int"),
-                       F.coalesce(F.col("MetricValue"), F.lit(0)).cast("int").alias("MetricValue"),
+                       F.coalesce(F.col("MetricValue"), F.lit(0)).cast("int").alias("MetricValue"), *carry,
                        F.lit(data_source).cast("int").alias("DataSource"))
 
 
@@ -47,10 +46,12 @@ def passing(df: DataFrame, gates: DataFrame) -> DataFrame:
 
 def gold_funnel(marketing: DataFrame, property_daily: DataFrame) -> DataFrame:
     """Gold funnel rows of passing dates, each carrying its key's baseline spend."""
-    spend = marketing.select("DateKey", "PropertyKey", "VendorKey", "Spend")
-    rows = unpivot_funnel(marketing).join(spend, ["DateKey", "PropertyKey", "VendorKey"])
-    return passing(rows, failed_gates(property_daily)).select(
-        "DateKey", "PropertyKey", "VendorKey", "FunnelStageKey", "MetricValue", "Spend", "DataSource")
+    return passing(unpivot_funnel(marketing, carry=("Spend",)), failed_gates(property_daily))
+
+
+def gold_spend(marketing: DataFrame, property_daily: DataFrame) -> DataFrame:
+    return passing(marketing.select("DateKey", "PropertyKey", "VendorKey", "Spend"),
+                   failed_gates(property_daily)).withColumn("DataSource", F.lit(CANONICAL_SOURCE))
 
 
 def gold_leasing(property_daily: DataFrame) -> DataFrame:

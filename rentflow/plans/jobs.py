@@ -2,27 +2,30 @@
 
 Each job reads the extract tables under ``root``, computes its rows with the
 operators, and writes Parquet tables under ``target`` registered in the
-session catalog with a name ``prefix_<table>``.  Facts are upserted on their
-keys, touching only the partitions a batch covers; audit tables are
-replaced by run-date scope, so rerunning a night gives the same tables.
-Run records take ``now`` from the caller; nothing reads the clock.
+session catalog with a name ``prefix_<table>``.  A load replaces its own
+source's rows of the nights it read, so a rerun leaves exactly what its input
+gives, also when that is less than before.  Run records take their start
+``now`` from the caller and their finish from ``clock``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.functions.parse import key_date
+from rentflow.functions.parse import date_key, key_date
 from rentflow.operators import ops as OPS
 from rentflow.operators import spend as SP
 from rentflow.operators.reconcile import recon_spend_conflicts
-from rentflow.sinks.tables import create_table, merge_into, overwrite_partitions, replace_slices
+from rentflow.plans.gold import AUDIT_LAYOUTS, FACT_LAYOUTS, store
+from rentflow.sinks.tables import create_table, overwrite_partitions, replace_slices
 
-SPEND_KEYS = ["run_date", "DateKey", "PropertyKey", "VendorKey", "DataSource"]
-OPS_KEYS = ["run_date", "PropertyKey", "DataSource"]
+
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def _table(spark: SparkSession, prefix: str, name: str, target: str, like: DataFrame,
@@ -32,65 +35,68 @@ def _table(spark: SparkSession, prefix: str, name: str, target: str, like: DataF
     return table
 
 
-def run_record(pipeline: str, counts: DataFrame, now: dt.datetime, run_id: str) -> DataFrame:
+def run_records(counts: DataFrame, run_id: str, started: dt.datetime, finished: dt.datetime) -> DataFrame:
     """One run row per night from ``(run_date, extracted, loaded, quarantined, failed_files)`` counts."""
     status = (F.when(F.col("loaded") == 0, "FAILED").when(F.col("failed_files") > 0, "PARTIAL")
               .otherwise("SUCCESS"))
-    return counts.select(F.lit(pipeline).alias("pipeline"), F.lit(run_id).alias("run_id"), "run_date",
-                         F.lit(now).cast("timestamp_ntz").alias("finished_at"), status.alias("status"),
-                         F.col("extracted").cast("bigint"), F.col("loaded").cast("bigint"),
-                         F.col("quarantined").cast("bigint"))
+    return counts.select("run_date", F.lit(run_id).alias("run_id"), F.lit(started).alias("started_at"),
+                         F.lit(finished).alias("finished_at"),
+                         F.lit(int((finished - started).total_seconds())).alias("duration_seconds"),
+                         status.alias("status"), "extracted", "loaded", "quarantined")
+
+
+def _nights(df: DataFrame) -> list[dt.date]:
+    return [r[0] for r in df.select("run_date").distinct().collect()]
 
 
 def spend_load_job(spark: SparkSession, raw: DataFrame, properties: DataFrame, baseline: DataFrame,
-                   target: str, prefix: str, now: dt.datetime, run_id: str, dry_run: bool = False) -> DataFrame:
-    """Load spend exports: upsert the fact, replace the nights' quarantine, record runs; returns conflicts.
+                   target: str, prefix: str, now: dt.datetime, run_id: str, dry_run: bool = False,
+                   clock: Callable[[], dt.datetime] = utc_now) -> DataFrame:
+    """Load spend exports: replace the nights' facts and quarantine, record runs; returns conflicts.
 
     Conflicts with the baseline are reported, never blocking the load.  With
     ``dry_run`` nothing is written.
     """
-    rows = SP.spend_load_rows(raw, properties).select("run_date", "DateKey", "PropertyKey", "VendorKey",
-                                                      "Spend", "DataSource")
-    rejects = SP.spend_load_rejects(raw, properties)
     if dry_run:
         return recon_spend_conflicts(raw, baseline)
-    nights = [r[0] for r in raw.select("run_date").distinct().collect()]
-    fact = _table(spark, prefix, "fact_marketing_spend_daily", target, rows, ["run_date"])
-    merge_into(spark, fact, rows, SPEND_KEYS, ["run_date"])
-    quarantine = _table(spark, prefix, "silver_quarantine", target, rejects, ["run_date"])
-    replace_slices(spark, quarantine, rejects, "run_date", nights)
-    files = SP.quarantine_bad_files(raw)
+    nights = _nights(raw)
+    fact = store(spark, prefix, target, "fact_marketing_spend_daily", SP.spend_load_rows(raw, properties),
+                 SP.SPEND_DATA_SOURCE, nights)
+    quarantine = store(spark, prefix, target, "silver_quarantine", SP.spend_load_rejects(raw, properties),
+                       "spend", nights)
+    loaded = spark.table(fact).where(F.col("DataSource") == SP.SPEND_DATA_SOURCE)
+    rejected = spark.table(quarantine).where(F.col("pipeline") == "spend")
     counts = (raw.groupBy("run_date").agg(F.count(F.lit(1)).alias("extracted"))
-              .join(rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("loaded")), "run_date", "left")
-              .join(rejects.groupBy("run_date").agg(F.count(F.lit(1)).alias("quarantined")), "run_date", "left")
-              .join(files.groupBy("run_date").agg(F.count_if(F.col("status") == "PARSE_FAILED").alias("failed_files")),
-                    "run_date", "left")
+              .join(loaded.groupBy("run_date").agg(F.count(F.lit(1)).alias("loaded")), "run_date", "left")
+              .join(rejected.groupBy("run_date").agg(F.count(F.lit(1)).alias("quarantined")), "run_date", "left")
+              .join(SP.quarantine_bad_files(raw).groupBy("run_date").agg(
+                  F.count_if(F.col("status") == "PARSE_FAILED").alias("failed_files")), "run_date", "left")
               .fillna(0))
-    runs = run_record("spend", counts, now, run_id)
-    runs_table = _table(spark, prefix, "pipeline_runs", target, runs, ["pipeline", "run_date"])
-    overwrite_partitions(spark, runs_table, runs)
+    store(spark, prefix, target, "pipeline_runs", run_records(counts, run_id, now, clock()), "spend", nights)
     return recon_spend_conflicts(raw, baseline)
 
 
 def ops_load_job(spark: SparkSession, raw: DataFrame, properties: DataFrame, target: str, prefix: str,
-                 now: dt.datetime, run_id: str, dry_run: bool = False) -> DataFrame:
-    """Load operations snapshots as source 4: upsert per night and property, record runs.
+                 now: dt.datetime, run_id: str, dry_run: bool = False,
+                 clock: Callable[[], dt.datetime] = utc_now) -> DataFrame:
+    """Load operations snapshots as source 4: replace the nights' rows, record runs.
 
-    Returns the rows loaded; with ``dry_run`` nothing is written.
+    Returns the source's stored rows; with ``dry_run`` nothing is written and
+    the computed rows are returned.
     """
     rows = OPS.conform_ops_snapshot(raw, properties)
     if dry_run:
         return rows
-    fact = _table(spark, prefix, "fact_property_ops_daily", target, rows, ["run_date"])
-    merge_into(spark, fact, rows, OPS_KEYS, ["run_date"])
+    nights = _nights(raw)
+    fact = store(spark, prefix, target, "fact_property_ops_daily", rows.withColumn("DateKey", date_key("run_date")),
+                 OPS.OPS_DATA_SOURCE, nights)
+    loaded = spark.table(fact).where(F.col("DataSource") == OPS.OPS_DATA_SOURCE)
     counts = (raw.groupBy("run_date").agg(F.count(F.lit(1)).alias("extracted"))
-              .join(rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("loaded")), "run_date", "left")
+              .join(loaded.groupBy("run_date").agg(F.count(F.lit(1)).alias("loaded")), "run_date", "left")
               .fillna(0).withColumn("quarantined", F.col("extracted") - F.col("loaded"))
               .withColumn("failed_files", F.lit(0)))
-    runs = run_record("ops", counts, now, run_id)
-    runs_table = _table(spark, prefix, "pipeline_runs", target, runs, ["pipeline", "run_date"])
-    overwrite_partitions(spark, runs_table, runs)
-    return spark.table(fact)
+    store(spark, prefix, target, "pipeline_runs", run_records(counts, run_id, now, clock()), "ops", nights)
+    return loaded
 
 
 class KeyCollisionError(RuntimeError):
@@ -98,7 +104,7 @@ class KeyCollisionError(RuntimeError):
 
 
 def crm_load_job(spark: SparkSession, w, target: str, prefix: str, now: dt.datetime, run_id: str,
-                 dry_run: bool = False) -> dict[str, DataFrame]:
+                 dry_run: bool = False, clock: Callable[[], dt.datetime] = utc_now) -> dict[str, DataFrame]:
     """The nightly CRM load over every night present, writing facts and audit tables by night scope.
 
     Writes the leasing fact (source 2), journeys, flags (data quality,
@@ -128,22 +134,26 @@ def crm_load_job(spark: SparkSession, w, target: str, prefix: str, now: dt.datet
              .unionByName(passes["name"].select("run_date", "lead_id", F.lit("DEDUP_PENDING").alias("FlagType")))
              .unionByName(vendors.where("is_organic").select("run_date", "lead_id",
                                                               F.lit("ATTR_ORGANIC").alias("FlagType"))))
-    quarantine = CRM.quarantine_crm_leads(leads, w.properties).withColumnRenamed("Id", "lead_id")
-    registry = ID.master_pointers(ID.prospect_batch(leads), passes["email"].unionByName(passes["phone"]))
-    nights = [r[0] for r in leads.select("run_date").distinct().collect()]
+    quarantine = CRM.quarantine_crm_leads(leads, w.properties).withColumnRenamed("Id", "record_id")
+    suppressed = passes["email"].unionByName(passes["phone"]).select("lead_id", "master_id")
+    registry = ID.master_pointers(ID.prospect_batch(leads), suppressed)
+    nights = _nights(leads)
     tables = {"fact_leasing_daily": leasing, "fact_prospect_journey": touches, "pipeline_flags": flags,
               "silver_quarantine": quarantine, "silver_processed": outcomes}
     if dry_run:
         return {**tables, "silver_prospects": registry}
     for name, df in tables.items():
+        if name in FACT_LAYOUTS or name in AUDIT_LAYOUTS:
+            store(spark, prefix, target, name, df, CL.CRM_SOURCE if name in FACT_LAYOUTS else "crm", nights)
+            continue
         table = _table(spark, prefix, name, target, df, ["run_date"])
         replace_slices(spark, table, df, "run_date", nights)
     reg_table = _table(spark, prefix, "silver_prospects", target,
                        registry.withColumn("_part", F.lit(0)), ["_part"])
-    merged = ID.upsert_prospects(spark.table(reg_table).drop("_part").select("SourceId", "ProspectKey", "FirstSeen",
-                                                                           "LastSeen"),
-                                 registry.select("SourceId", "ProspectKey", "FirstSeen", "LastSeen"))
-    merged = ID.master_pointers(merged, passes["email"].unionByName(passes["phone"]))
+    known = spark.table(reg_table)
+    seen = ["SourceId", "ProspectKey", "FirstSeen", "LastSeen"]
+    merged = ID.upsert_prospects(known.select(*seen), registry.select(*seen))
+    merged = ID.master_pointers(merged, suppressed.unionByName(ID.stored_pointers(known)))
     merged = merged.withColumn("_part", F.lit(0)).checkpoint(eager=True)
     if ID.key_collisions(merged).limit(1).count():
         raise KeyCollisionError("two source ids share a prospect key; registry left unchanged")
@@ -153,7 +163,5 @@ def crm_load_job(spark: SparkSession, w, target: str, prefix: str, now: dt.datet
                   F.count_if(F.col("outcome").isin("LOADED", "FLAGGED_LOADED")).alias("loaded"),
                   F.count_if(F.col("outcome") == "QUARANTINED").alias("quarantined")), "run_date", "left")
               .fillna(0).withColumn("failed_files", F.lit(0)))
-    runs = run_record("crm", counts, now, run_id)
-    runs_table = _table(spark, prefix, "pipeline_runs", target, runs, ["pipeline", "run_date"])
-    overwrite_partitions(spark, runs_table, runs)
+    store(spark, prefix, target, "pipeline_runs", run_records(counts, run_id, now, clock()), "crm", nights)
     return {name: spark.table(f"{prefix}_{name}") for name in [*tables, "silver_prospects"]}

@@ -9,11 +9,9 @@ from rentflow.functions.parse import key_date
 from rentflow.operators import publish as PB
 from rentflow.operators.validate import validate_row_counts as compare_counts
 from rentflow.session import work_dir
-from rentflow.sinks.tables import create_table, overwrite_partitions
+from rentflow.plans.gold import store
 from rentflow.sources.tables import Warehouse
 
-GOLD_PARTITIONS = ["DataSource", "DateKey"]
-
 
 def unpivot_funnel(spark: SparkSession, root: str) -> DataFrame:
     return PB.unpivot_funnel(Warehouse(spark, root).baseline_marketing_daily)
@@ -43,28 +41,27 @@ def write_slices(spark: SparkSession, root: str, target: str) -> None:
 def publish_job(spark: SparkSession, root: str, target: str, prefix: str = "gold") -> DataFrame:
     """Publish passing dates of the baseline to four gold tables under ``target`` and recount them.
 
-    Each table is partitioned by source and date, and only the published
-    partitions are replaced, so republishing a date is idempotent and other
+    The tables are those the nightly loads also write.  Only the published
+    dates of source 1 are replaced, so republishing a date is idempotent and other
     sources and dates are untouched.  Returns the recount log per table and
     date (rows written against rows stored), with failed gates as rows of
     their own.
     """
     w = Warehouse(spark, root)
     bmd, bpd = w.baseline_marketing_daily, w.baseline_property_daily
-    facts = {"fact_marketing_funnel_daily": PB.gold_funnel(bmd, bpd),
+    facts = {"fact_marketing_spend_daily": PB.gold_spend(bmd, bpd),
+             "fact_marketing_funnel_daily": PB.gold_funnel(bmd, bpd),
              "fact_leasing_daily": PB.gold_leasing(bpd),
              "fact_property_ops_daily": PB.gold_ops(bpd)}
     written = None
     for name, df in facts.items():
-        table = f"{prefix}_{name}"
-        create_table(spark, table, f"{target}/{name}", df, GOLD_PARTITIONS)
-        overwrite_partitions(spark, table, df)
+        store(spark, prefix, target, name, df.withColumn("run_date", key_date("DateKey")), PB.CANONICAL_SOURCE)
         counts = PB.row_counts(df, name)
         written = counts if written is None else written.unionByName(counts)
     stored = None
     for name, df in facts.items():
-        published = df.select(*GOLD_PARTITIONS).distinct()
-        s = PB.row_counts(spark.table(f"{prefix}_{name}").join(published, GOLD_PARTITIONS, "left_semi"), name)
+        source = spark.table(f"{prefix}_{name}").where(F.col("DataSource") == PB.CANONICAL_SOURCE)
+        s = PB.row_counts(source.join(df.select("DateKey").distinct(), "DateKey", "left_semi"), name)
         stored = s if stored is None else stored.unionByName(s)
     log = compare_counts(written, stored)
     gates = PB.failed_gates(bpd).select(F.lit("publish_gate").alias("table_name"),

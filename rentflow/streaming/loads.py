@@ -4,9 +4,11 @@ Files land as Parquet under ``landing`` (any layout; a ``run_date=...``
 folder per night is typical).  Each load is a file stream with
 ``trigger(availableNow=True)``: it processes whatever arrived since the last
 run and stops, so a scheduler can start it nightly and a restart resumes
-from the checkpoint.  Every micro-batch is upserted into the fact table on
-its key, so a file seen twice changes nothing and a late file updates only
-its own dates.  Having no new files is not an error.
+from the checkpoint.  A micro-batch of spend or CRM files only names its
+nights; these are computed again from all their landed files and replaced, so
+results never depend on how files were batched.  Operations snapshots are
+merged by their extract time.  A file seen twice changes nothing and a late
+file updates only its own nights.  Having no new files is not an error.
 """
 
 from __future__ import annotations
@@ -18,9 +20,8 @@ from pyspark.sql.types import StructType
 from rentflow.functions.parse import key_date
 from rentflow.operators import ops as OPS
 from rentflow.operators import spend as SP
-from rentflow.sinks.tables import create_table, overwrite_partitions, upsert
+from rentflow.sinks.tables import create_table, overwrite_partitions, replace_slices
 
-SPEND_KEYS = ["run_date", "DateKey", "PropertyKey", "VendorKey"]
 OPS_METRICS = [*OPS.OPS_INT_METRICS.values(), *OPS.OPS_DECIMAL_METRICS]
 
 
@@ -31,6 +32,12 @@ def landed(spark: SparkSession, landing: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Makes ``folder`` where it does not exist yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
 def _run(stream: DataFrame | None, handle, checkpoint: str, files_per_trigger: int | None) -> None:
     if stream is None:
         return
@@ -55,21 +62,25 @@ def spend_fact_schema_like(spark: SparkSession) -> DataFrame:
 
 def stream_spend_load(spark: SparkSession, landing: str, schema: StructType, properties: DataFrame,
                       fact_table: str, fact_path: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
-    """Load newly landed spend export files into ``fact_table`` (source 3).
+    """Load the nights of newly landed spend export files into ``fact_table`` (source 3).
 
-    A key ``(run_date, date, property, vendor)`` comes from one vendor file
-    only (vendor sets of the exports do not overlap), so upserting each
-    batch's sums is exact however the files are batched.
+    Several files may hold spend of one night, date, property and vendor, so
+    a night is summed over all of its landed files.  Rejected rows go to
+    ``<fact_table>_quarantine``, kept under ``<fact_path>_quarantine``.
     """
+    rejects_table = f"{fact_table}_quarantine"
     create_table(spark, fact_table, fact_path, spend_fact_schema_like(spark), ["run_date"])
     active = properties.select("PropertyKey", "IsActive").cache()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = SP.spend_load_rows(batch, active).select(*SPEND_KEYS, "Spend", "DataSource")
-        nights = rows.select("run_date").distinct()
-        touched = spark.table(fact_table).join(nights, "run_date", "left_semi")
-        merged = upsert(touched, rows, SPEND_KEYS).checkpoint(eager=True)
-        overwrite_partitions(spark, fact_table, merged)
+        nights = [r[0] for r in batch.select("run_date").distinct().collect()]
+        if not nights:
+            return
+        raw = spark.read.schema(schema).parquet(landing).where(F.col("run_date").isin(nights))
+        replace_slices(spark, fact_table, SP.spend_load_rows(raw, active), "run_date", nights)
+        rejects = SP.spend_load_rejects(raw, active)
+        create_table(spark, rejects_table, f"{fact_path}_quarantine", rejects, ["run_date"])
+        replace_slices(spark, rejects_table, rejects, "run_date", nights)
 
     _run(_read(spark, landing, schema, files_per_trigger), handle, checkpoint, files_per_trigger)
 
@@ -121,14 +132,14 @@ def leasing_fact_like(spark: SparkSession) -> DataFrame:
                                      "NewLeases int, AttributedNewLeases int, UnattributedLeases int, DataSource int")
 
 
-def crm_nights_fact(spark: SparkSession, landing_root: str, nights: list, properties: DataFrame,
+def crm_nights_fact(spark: SparkSession, landing_root: str, schemas: dict[str, StructType], nights: list, properties: DataFrame,
                     vendors: DataFrame) -> DataFrame:
     """The CRM leasing fact of the given nights, reading only those nights' landed files."""
     from rentflow.operators import campaigns as CA
     from rentflow.operators import crm_load as CL
     from rentflow.operators import identity as ID
 
-    t = {name: spark.read.parquet(f"{landing_root}/{name}").where(F.col("run_date").isin(nights))
+    t = {name: spark.read.schema(schemas[name]).parquet(f"{landing_root}/{name}").where(F.col("run_date").isin(nights))
          for name in CRM_TABLES}
     outcomes = ID.classify_outcomes(t["crm_leads"], properties)
     resolved = CA.resolve_vendor(t["crm_leads"], t["crm_campaigns"], vendors)
@@ -139,17 +150,16 @@ def crm_nights_fact(spark: SparkSession, landing_root: str, nights: list, proper
         "UnattributedLeases", "DataSource")
 
 
-def stream_crm_load(spark: SparkSession, landing_root: str, lead_schema: StructType, properties: DataFrame,
+def stream_crm_load(spark: SparkSession, landing_root: str, schemas: dict[str, StructType], properties: DataFrame,
                     vendors: DataFrame, fact_table: str, fact_path: str, checkpoint: str,
                     files_per_trigger: int | None = None) -> None:
-    """Reload each night whose lead file arrives, from all of that night's landed CRM files.
+    """Reload each night for which any CRM file arrives, from all of that night's landed CRM files.
 
-    The stream watches the lead files; a batch names the nights it saw, and
-    those nights are recomputed from every CRM table's files (partition
+    The stream watches the files of every CRM table, so tasks or
+    opportunities that land after their leads count too; a batch names the
+    nights it saw, and those nights are recomputed from every CRM table's files (partition
     pruning reads only them) and replace their slice of the leasing fact.
     """
-    from rentflow.sinks.tables import replace_slices
-
     create_table(spark, fact_table, fact_path, leasing_fact_like(spark), ["run_date"])
     props = properties.cache()
     vend = vendors.cache()
@@ -158,8 +168,14 @@ def stream_crm_load(spark: SparkSession, landing_root: str, lead_schema: StructT
         nights = [r[0] for r in batch.select("run_date").distinct().collect()]
         if not nights:
             return
-        rows = crm_nights_fact(spark, landing_root, nights, props, vend).checkpoint(eager=True)
+        rows = crm_nights_fact(spark, landing_root, schemas, nights, props, vend)
         replace_slices(spark, fact_table, rows, "run_date", nights)
 
-    _run(_read(spark, f"{landing_root}/crm_leads", lead_schema, files_per_trigger), handle, checkpoint,
-         files_per_trigger)
+    if not landed(spark, landing_root):
+        return
+    watched = None
+    for name in CRM_TABLES:
+        make_folder(spark, f"{landing_root}/{name}")  # a stream's sources must stay the same between runs
+        files = _read(spark, f"{landing_root}/{name}", schemas[name], files_per_trigger).select("run_date")
+        watched = files if watched is None else watched.unionByName(files)
+    _run(watched, handle, checkpoint, files_per_trigger)

@@ -87,3 +87,19 @@ def test_banner_report_reader_finds_rows_after_banners(spark, tmp_path):
     df = scan_report_csv(spark, str(tmp_path / "r" / "*.csv"), ["Campaign, name", "Day", "Spend"])
     got = sorted((r["Campaign, name"], r.Day, r.Spend) for r in df.collect())
     assert got == [("Brand, NY", "2025-06-01", "10.5"), ("Plain", "2025-06-01", None)]
+
+
+def test_spend_stream_sums_a_night_over_files_of_different_batches(spark, sf001, tmp_path):
+    # Made-up export rows: two files of one night and vendor, and one rejected row.
+    raw = spark.read.parquet(f"{sf001}/spend_exports.parquet")
+    props = spark.read.parquet(f"{sf001}/properties.parquet").where("IsActive = 1")
+    code = f"PROP{props.first().PropertyKey:05d}"
+    landing, name = str(tmp_path / "landing"), _name("s_files")
+    for file, spend, ref in (("a.csv", "10", code), ("b.csv", "5", code), ("c.csv", "7", "none")):
+        cells = {"run_date": dt.date(2025, 7, 1), "source": "zillow_leads", "source_file": file,
+                 "report_date": "07/01/2025", "property_ref": ref, "spend": spend}
+        row = spark.createDataFrame([tuple(cells.get(c) for c in raw.columns)], raw.schema)
+        row.write.mode("append").partitionBy("run_date").parquet(landing)
+        S.stream_spend_load(spark, landing, raw.schema, props, name, str(tmp_path / "fact"), str(tmp_path / "ckpt"))
+    assert [float(r.Spend) for r in spark.table(name).collect()] == [15.0]
+    assert [r.reason for r in spark.table(f"{name}_quarantine").collect()] == ["INVALID_PROPERTY"]
