@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentflow.functions import parse as P
-from rentflow.operators.crm import live
+from rentflow.operators.crm import live, newest
 
 # UTM source shared by the paid-search, display and organic Google vendors;
 # campaigns pick between search (4) and display (8) by channel type.
@@ -97,3 +97,29 @@ def active_campaigns(campaigns: DataFrame, dates: DataFrame) -> DataFrame:
         F.col("_s").isNotNull() & (F.col("_e") >= F.col("_s")))
     days = spans.select("campaign_id", F.explode(F.sequence("_s", "_e")).alias("date"))
     return days.join(dates.select("date").distinct(), "date").select("date", "campaign_id")
+
+
+def campaign_returns(campaigns: DataFrame, leads: DataFrame, opps: DataFrame) -> DataFrame:
+    """Per campaign: cost against budget, leads, leases, their yearly value and the cost per lease."""
+    def plain(c: str):
+        return F.when(P.number(c).isNotNull(), P.strip(c).try_cast("decimal(18,2)"))
+
+    budgets = newest(campaigns.withColumn("Id", P.strip("Id")).where(P.non_empty("Id")), "BudgetedCost", "ActualCost")
+    rents = newest(opps, "LeadId__c", "MonthlyRent__c").where(F.col("LeadId__c").isNotNull()).groupBy(
+        F.col("LeadId__c").alias("lead_id")).agg(F.max(F.struct("SystemModstamp", "Id", "MonthlyRent__c")).alias("o"))
+    leased = P.is_text("IsConverted", "True") & F.col("lead_id").isNotNull()
+    rent = F.coalesce(P.money("o.MonthlyRent__c"), F.lit(0).cast("decimal(18,4)"))
+    brought = (newest(leads, "Campaign__c", "IsConverted").withColumnRenamed("Id", "_lead")
+               .where(P.non_empty("Campaign__c"))
+               .join(rents, F.col("_lead") == F.col("lead_id"), "left")
+               .groupBy(P.strip("Campaign__c").alias("campaign_id"))
+               .agg(F.count(F.lit(1)).alias("leads"), F.count_if(leased).alias("leases"),
+                    F.sum(F.when(leased, rent * 12)).alias("lease_value")))
+    j = budgets.select(F.col("Id").alias("campaign_id"), plain("BudgetedCost").alias("budget"),
+                       plain("ActualCost").alias("actual_cost")).join(brought, "campaign_id", "left")
+    return j.select(
+        "campaign_id", F.coalesce("leads", F.lit(0)).cast("bigint").alias("leads"),
+        F.coalesce("leases", F.lit(0)).cast("bigint").alias("leases"),
+        F.coalesce("lease_value", F.lit(0)).cast("decimal(28,2)").alias("lease_value"), "budget", "actual_cost",
+        F.try_divide(F.col("actual_cost").cast("double"), F.col("leases")).alias("cost_per_lease"),
+        (F.col("actual_cost") > F.col("budget")).alias("over_budget"))

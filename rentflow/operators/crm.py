@@ -41,6 +41,12 @@ def current_versions(df: DataFrame, keys: list[str], order: list[str]) -> DataFr
             .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in order + rest]))
 
 
+def newest(df: DataFrame, *columns: str) -> DataFrame:
+    """One live row per ``Id`` over all nights (greatest ``SystemModstamp``, then latest night), with ``columns`` only."""
+    v = live(df).groupBy("Id").agg(F.max(F.struct("SystemModstamp", "run_date", *columns)).alias("_v"))
+    return v.select("Id", *[F.col(f"_v.{c}").alias(c) for c in ("SystemModstamp", *columns)])
+
+
 def latest_leads(leads: DataFrame, live_only: bool = True) -> DataFrame:
     """Current version of each lead per extract night (greatest ``SystemModstamp``)."""
     src = live(leads) if live_only else leads
@@ -286,3 +292,26 @@ def live_counts(tables: dict[str, DataFrame]) -> DataFrame:
                                        F.count_if(keep).alias("rows_kept")).withColumn("table_name", F.lit(name))
         out = c if out is None else out.unionByName(c)
     return out.select("table_name", "run_date", "rows_read", "rows_kept")
+
+
+def lead_cohorts(leads: DataFrame, tasks: DataFrame, opps: DataFrame) -> DataFrame:
+    """Per creation week and lead source: leads, those that toured and leased, and the median days each took.
+
+    Only tours and leases on or after a lead's creation count, the earliest of each.
+    """
+    created = newest(leads, "CreatedDate", "LeadSource", "IsConverted").select(
+        "Id", "LeadSource", P.iso_prefix_date("CreatedDate").alias("created"),
+        P.is_text("IsConverted", "True").alias("converted")).where(F.col("created").isNotNull())
+    tours = newest(tasks, "WhoId", "Type", "ActivityDate").where(P.is_text("Type", "Tour")).select(
+        F.col("WhoId").alias("lead_id"), P.iso_date("ActivityDate").alias("tour"), F.lit(None).cast("date").alias("lease"))
+    leases = newest(opps, "LeadId__c", "LeaseStartDate__c", "CloseDate").select(
+        F.col("LeadId__c").alias("lead_id"), F.lit(None).cast("date").alias("tour"),
+        F.coalesce(P.iso_date("LeaseStartDate__c"), P.iso_date("CloseDate")).alias("lease"))
+    events = tours.unionByName(leases)
+    later = (F.col("Id") == F.col("lead_id")) & (F.coalesce("tour", "lease") >= F.col("created"))
+    firsts = created.join(events, later, "left").groupBy("Id", "LeadSource", "created").agg(
+        F.datediff(F.min("tour"), "created").alias("to_tour"),
+        F.datediff(F.min(F.when(F.col("converted"), F.col("lease"))), "created").alias("to_lease"))
+    return firsts.groupBy(F.trunc("created", "week").alias("week"), "LeadSource").agg(
+        F.count(F.lit(1)).alias("leads"), F.count("to_tour").alias("toured"), F.count("to_lease").alias("leased"),
+        F.median("to_tour").alias("median_days_to_tour"), F.median("to_lease").alias("median_days_to_lease"))

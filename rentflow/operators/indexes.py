@@ -380,8 +380,15 @@ def vpi_score(stages: DataFrame) -> DataFrame:
 
 
 def vpi_portfolio(scores: DataFrame) -> DataFrame:
-    """Spend-weighted VPI over scored vendors with positive spend, per month."""
+    """Spend-weighted VPI over scored vendors with positive spend, per month, and all vendors' spend."""
     ok = F.col("vpi").isNotNull() & (F.col("spend") > 0)
     return scores.groupBy("month").agg(
+        F.sum("spend").cast(scores.schema["spend"].dataType).alias("spend"),
         F.try_divide(F.sum(F.when(ok, F.col("vpi") * F.col("spend"))), F.sum(F.when(ok, F.col("spend")))).cast("double")
         .alias("vpi"))
+
+
+def framework_indexes(pillars: DataFrame) -> DataFrame:
+    """``pillars`` with ``<name>_index`` for each framework: the weighted mean of its pillars present."""
+    return pillars.select("*", *[wavg([(F.col(p), w) for p, w in weights.items()]).alias(f"{name}_index")
+                                 for name, weights in FRAMEWORK_WEIGHTS.items()])

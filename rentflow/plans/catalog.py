@@ -1,13 +1,16 @@
 """Every named query of the library, ``name -> function(spark, root)``.
 
-Used by the command-line runner and by tests that sweep all queries.
+For callers that choose a query by its name, such as a scheduler.
 """
 
 from __future__ import annotations
 
-from rentflow.plans import attribution, checks, crm, indexes, loads, measures, monitoring, publish, sources
+from rentflow.plans import attribution, checks, crm, indexes, loads, measures, monitoring, publish, refresh, sources
 
 QUERIES = {
+    "campaign_returns": crm.campaign_returns,
+    "lead_cohorts": crm.lead_cohorts,
+    "nightly_refresh": refresh.nightly_refresh,
     # monthly measures
     "marketing_spend": measures.marketing_spend,
     "funnel_volumes": measures.funnel_volumes,

@@ -142,3 +142,13 @@ def upsert_prospects(spark: SparkSession, root: str) -> DataFrame:
     registry = ID.prospect_batch(w.crm_leads)
     passes = ID.dedup_passes(w.crm_leads)
     return ID.master_pointers(registry, passes["email"].unionByName(passes["phone"]))
+
+
+def campaign_returns(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return CA.campaign_returns(w.crm_campaigns, w.crm_leads, w.crm_opportunities)
+
+
+def lead_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return CRM.lead_cohorts(w.crm_leads, w.crm_tasks, w.crm_opportunities)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.functions.score import wavg
 from rentflow.operators import indexes as IX
 from rentflow.operators import insights as IN
 from rentflow.operators import measures as M
@@ -104,6 +103,12 @@ def vpi_stage_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vpi_score(spark: SparkSession, root: str) -> DataFrame:
+    """VPI per vendor and month, and spend-weighted across vendors in rows without a vendor."""
+    scores = _vendor_scores(spark, root)
+    return scores.unionByName(IX.vpi_portfolio(scores), allowMissingColumns=True)
+
+
+def _vendor_scores(spark: SparkSession, root: str) -> DataFrame:
     return materialize(IX.vpi_score(IX.vpi_stage_scores(_vendors(spark, root))))
 
 
@@ -118,7 +123,7 @@ def _channel_scores(spark: SparkSession, root: str, vendor_scores: DataFrame) ->
 
 
 def biggest_spend_waste(spark: SparkSession, root: str) -> DataFrame:
-    scores = vpi_score(spark, root)
+    scores = _vendor_scores(spark, root)
     vendor = IN.biggest_spend_waste(scores, "VendorKey").select(
         F.lit("VENDOR").alias("level"), "month", F.col("VendorKey").alias("entity_key"), "spend", "vpi",
         "waste_score", "insight")
@@ -129,7 +134,7 @@ def biggest_spend_waste(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vendor_to_watch(spark: SparkSession, root: str) -> DataFrame:
-    return IN.vendor_to_watch(vpi_score(spark, root))
+    return IN.vendor_to_watch(_vendor_scores(spark, root))
 
 
 def opi_extreme_components(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +165,7 @@ def index_tiers(spark: SparkSession, root: str) -> DataFrame:
     opi = IX.opi_score(frame).select(F.lit("OPI").alias("index_name"), F.lit("PROPERTY").alias("entity"),
                                         F.col("PropertyKey").alias("entity_key"), "month",
                                         F.col("opi").alias("score"))
-    vpi = vpi_score(spark, root).select(F.lit("VPI").alias("index_name"), F.lit("VENDOR").alias("entity"),
+    vpi = _vendor_scores(spark, root).select(F.lit("VPI").alias("index_name"), F.lit("VENDOR").alias("entity"),
                                         F.col("VendorKey").alias("entity_key"), "month",
                                         F.col("vpi").alias("score"))
     u = gpi.unionByName(opi).unionByName(vpi).where(F.col("score").isNotNull())
@@ -171,15 +176,23 @@ def index_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def framework_indexes(spark: SparkSession, root: str) -> DataFrame:
-    """Portfolio PHI per month from the documented framework weights over the GPI, OPI and VPI pillars.
+    """The portfolio, geographic and operations indexes per month from the documented framework weights.
 
-    Pillars: the portfolio GPI, the mean property OPI and the spend-weighted VPI.
+    Portfolio pillars: the portfolio GPI, the mean property OPI and the
+    spend-weighted VPI.  The framework leaves the other pillars to its user;
+    here reality is the mean operations pillar of portfolio health, influence
+    its mean funnel pillar and efficiency the spend-weighted VPI; current is
+    the mean occupancy score and future the mean coverage score.
     """
-    frame = _frame(spark, root)
+    phi, frame = _phi(spark, root)
     levels = _gpi(spark, root, frame)[1]
     g = levels.where(F.col("level") == "PORTFOLIO").select("month", F.col("gpi").alias("GPI"))
     o = IX.opi_score(frame).groupBy("month").agg(F.avg("opi").alias("OPI"))
-    v = IX.vpi_portfolio(vpi_score(spark, root)).select("month", F.col("vpi").alias("VPI"))
-    j = g.join(o, "month", "full").join(v, "month", "full")
-    weights = IX.FRAMEWORK_WEIGHTS["PHI"]
-    return j.select("month", "GPI", "OPI", "VPI", wavg([(F.col(k), w) for k, w in weights.items()]).alias("PHI"))
+    v = IX.vpi_portfolio(_vendor_scores(spark, root)).select("month", F.col("vpi").alias("VPI"))
+    health = phi.groupBy("month").agg(F.avg("operations").alias("reality"), F.avg("funnel").alias("influence"))
+    units = IX.opi_components(frame).groupBy("month").agg(F.avg("occupancy_score").alias("current"),
+                                                          F.avg("coverage_score").alias("future"))
+    j = g
+    for pillars in (o, v, health, units):
+        j = j.join(pillars, "month", "full")
+    return IX.framework_indexes(j.withColumn("efficiency", F.col("VPI")))
