@@ -3,7 +3,8 @@
 Vectors are normalised and cut in halves.  Each half has its own codebook, and
 a pair of codewords names a cell of the product grid.  A vector visits cells in
 multi-sequence order, the nearest pair of codewords first, for as many cells as
-it takes to reach the target recall on a sample where all pairs are known.
+it takes to reach the target recall on some hundred vectors that are compared
+with the whole table.
 Every pair met in a visited cell is verified by its cosine in double precision.
 
 Cells travel as blocks of bounded size, and blocks are compared as matrices, so
@@ -27,6 +28,8 @@ from rentflow.session import materialize
 BLOCK = 512
 SAMPLE = 12_000
 TUNED_QUERIES = 800
+#: With fewer known links than this, made-up ones at the least cosine join them, so that no few links set the visits.
+FEWEST_LINKS = 400
 
 
 @dataclass
@@ -72,28 +75,59 @@ def _codebook(points: np.ndarray, size: int, rng: np.random.Generator) -> np.nda
     return book
 
 
-def fit_index(sample: np.ndarray, total: int, cosine: float, recall: float) -> MultiIndex:
-    """Codebooks for ``total`` vectors, and the number of visits that finds ``recall`` of the sample's links."""
+def fit_index(sample: np.ndarray, total: int) -> MultiIndex:
+    """Codebooks for ``total`` vectors."""
     rng = np.random.default_rng(5)
     half = sample.shape[1] // 2
     size = int(min(max(4, (total / 8) ** 0.5), 256, len(sample)))
-    index = MultiIndex((_codebook(sample[:, :half], size, rng), _codebook(sample[:, half:], size, rng)), 1)
-    queries = sample[:TUNED_QUERIES]
-    row, other = np.nonzero(queries @ sample.T >= cosine)
-    row, other = row[row != other], other[row != other]
-    if not len(row):
-        index.visits = min(16, size * size)
-        return index
-    first, second = index.distances(queries)
-    wanted = index.home(sample)[other]
-    places = []
-    for q in range(len(queries)):
-        own = wanted[row == q]
-        if len(own):
-            sums = (first[q][:, None] + second[q][None, :]).ravel()
-            places.append(np.searchsorted(np.sort(sums), sums[own]) + 1)
-    index.visits = int(np.quantile(np.concatenate(places), recall, method="higher"))
-    return index
+    return MultiIndex((_codebook(sample[:, :half], size, rng), _codebook(sample[:, half:], size, rng)), 1)
+
+
+def _place(index: MultiIndex, first: np.ndarray, second: np.ndarray, cell: int) -> int:
+    """How many cells a vector with these distances visits until it comes to ``cell``."""
+    i, j = divmod(cell, len(index.books[1]))
+    return int((first[:, None] + second < first[i] + second[j]).sum()) + 1
+
+
+def _made_up_places(index: MultiIndex, queries: np.ndarray, cosine: float) -> list[int]:
+    """Visits that find a partner at the least cosine, moved from each query towards another one."""
+    others = np.roll(queries, 1, 0)
+    across = others - (others * queries).sum(1)[:, None] * queries
+    length = np.sqrt((across ** 2).sum(1))
+    fits = length > 1e-6
+    queries, across = queries[fits], across[fits] / length[fits, None]
+    partners = cosine * queries + max(0.0, 1 - cosine ** 2) ** 0.5 * across
+    return [_place(index, *rest) for rest in zip(*index.distances(queries), index.home(partners).tolist())] if len(queries) else []
+
+
+def tune_visits(index: MultiIndex, reps: DataFrame, ids: np.ndarray, queries: np.ndarray, cosine: float, recall: float) -> int:
+    """The number of visits that finds ``recall`` of all links between the queries and the whole table."""
+    def partners():
+        def work(reps, units):
+            if not reps:
+                return [[] for _ in range(3)]
+            vectors = np.array([np.frombuffer(u) for u in units])
+            row, other = np.nonzero((queries @ vectors.T >= cosine) & (ids[:, None] != np.array(reps)))
+            found, counts = np.unique(np.stack([row, index.home(vectors)[other]]), axis=1, return_counts=True)
+            return found[0], found[1], counts
+        return work
+
+    def places():
+        first, second = index.distances(queries)
+        return lambda rows, cells, counts: ([_place(index, first[q], second[q], c) for q, c in zip(rows, cells)], counts)
+
+    met = map_batches(reps.select("rep", "unit"), partners, "query int, cell int, n long")
+    met = met.groupBy("query", "cell").agg(F.sum("n").alias("n"))
+    counts = map_batches(met, places, "place int, n long").groupBy("place").agg(F.sum("n"))
+    known = dict(counts.collect())  # at most one row for each cell
+    if sum(known.values()) < FEWEST_LINKS:
+        for place in _made_up_places(index, queries, cosine):
+            known[place] = known.get(place, 0) + 1
+    if not known:
+        return 1
+    order = sorted(known)
+    reached = np.cumsum([known[p] for p in order])
+    return order[int(np.searchsorted(reached, recall * reached[-1] - 1e-9))]
 
 
 def _unit(values, size: int | None = None) -> np.ndarray | None:
@@ -132,7 +166,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.995)
     the smallest vec_id reachable and ``kept`` marks that vector.  Vectors that
     are null, empty, zero, hold null or non-finite components, or differ from
     the usual length link with nothing.  Rows with a null vec_id are left out.
-    The codebooks are fitted on about ``SAMPLE`` vectors; all are indexed.
+    The codebooks are fitted on about ``SAMPLE`` vectors; all are indexed.  The
+    visits are set by all links of about ``TUNED_QUERIES`` vectors.
     """
     rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), "embedding")
     usual = rows.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -153,11 +188,16 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.995)
         F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.min_by("unit", "vec_id").alias("unit"))
     reps = materialize(reps)
     total = reps.count()
-    drawn = reps.where(draw(F.col("rep")) < SAMPLE / max(total, 1)).orderBy("rep").select("unit").collect()
-    sample = np.array([np.frombuffer(r[0]) for r in drawn]).reshape(-1, size)
-    if len(sample) < 2:
-        sample = np.array([np.frombuffer(r[0]) for r in reps.select("unit").limit(SAMPLE).collect()]).reshape(-1, size)
-    links, groups = _find_links(reps, fit_index(sample, total, cosine, recall), cosine) if len(sample) else (None, None)
+    drawn = reps.where(draw(F.col("rep")) < SAMPLE / max(total, 1)).orderBy("rep").select("rep", "unit").collect()
+    if len(drawn) < 2:
+        drawn = reps.select("rep", "unit").limit(SAMPLE).collect()
+    links = groups = None
+    if drawn:
+        sample = np.array([np.frombuffer(r["unit"]) for r in drawn])
+        index = fit_index(sample, total)
+        asked = np.unique(np.linspace(0, len(drawn) - 1, TUNED_QUERIES).astype(int))
+        index.visits = tune_visits(index, reps, np.array([drawn[k]["rep"] for k in asked]), sample[asked], cosine, recall)
+        links, groups = _find_links(reps, index, cosine)
     if links is None:
         return known.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                             F.lit(True).alias("kept"))

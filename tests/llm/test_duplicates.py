@@ -100,3 +100,15 @@ def test_vector_links_equal_brute_force(spark):
     groups = _smallest_reachable(list(found), linked)
     assert all(found[a].component_id >= groups[a] for a in found)
     assert all(found[a].n_links == 0 and found[a].kept for a in sorted(found)[-6:])
+
+
+def test_links_are_found_when_no_partner_is_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SAMPLE", 150)
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    some = unit(rng.normal(size=(2500, 16)))
+    points = np.concatenate([some, unit(some + 0.45 * unit(rng.normal(size=some.shape)))])
+    near = points @ points.T >= 0.9
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in vectors.link_vectors(rows).collect())
+    assert 0.98 * (near.sum() - len(points)) <= found <= near.sum() - len(points)
