@@ -9,6 +9,9 @@ cluster:
   shuffled by anchor.  Neighbouring windows mostly share one, and travel
   together as one block of text.  Equal blocks of one partition are settled
   where they are read, and only those of the smallest document so far travel.
+  Where an anchor is so common that its blocks would crowd one task, they are
+  dealt by the anchor with the text before or after it, and if that is common,
+  too, each window by all its bytes.
 * **Deep-shallow sorting.** Within a task, suffixes are first sorted by their
   leading eight bytes.  Groups that remain have long common prefixes.  As in a
   blind trie, they are split only at places where their members differ; the
@@ -18,6 +21,7 @@ cluster:
 from __future__ import annotations
 
 from math import ceil
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,13 @@ BATCH_BYTES = 1_500_000
 PACKED_BYTES = 16_000_000
 BUCKET_BYTES = 3_000_000
 SORTED_AT_ONCE = 500_000
+#: Blocks of one key that may meet in a task, in bytes; a larger key is told by ``STRETCH`` of every ``STEP`` bytes.
+CROWD_BYTES = 16_000_000
+STEP, STRETCH = 262_144, 1024
+#: Every window has so many bytes before its anchor or after it.
+AROUND = (WINDOW - GRAM) // 2
+#: Digests that a partition remembers at most; then it begins anew and settles less by itself.
+REMEMBERED = 8_000_000
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -156,15 +167,84 @@ def _runs(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return docs[first], places[first], places[last] + WINDOW
 
 
+def _halves(code: np.ndarray, first: np.ndarray, windows: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each block's windows with more than ``AROUND`` bytes before the anchor, and the others, as blocks of their own.
+
+    Returns the number of the whole block, first window, number of windows and
+    key: a hash of the anchor and the ``AROUND`` bytes on the longer side.
+    """
+    early = np.clip(anchor - AROUND - first, 0, windows)
+    begin, count, at = (np.stack(pair, 1).ravel() for pair in (
+        (first, first + early), (early, windows - early), (anchor - AROUND, anchor)))
+    keep = np.flatnonzero(count)
+    key = _joined(*(_words_at(code, at[keep] + k) for k in (0, WORD, 2 * WORD, AROUND + GRAM - WORD)))
+    return keep // 2, begin[keep], count[keep], key
+
+
+def crowded_keys(docs: DataFrame) -> np.ndarray:
+    """Anchors, and keys of half blocks, that more than about ``CROWD_BYTES`` of blocks have."""
+    def start():
+        passed = None
+
+        def work(texts, sizes):
+            nonlocal passed
+            parts = []
+            for text, size in zip(texts, sizes):
+                if passed is None:
+                    passed = crc32(text[:1000].encode("utf-8", "surrogatepass")) % STEP
+                data = None
+                for at in range((passed - STRETCH) // STEP * STEP + STEP, passed + size, STEP):
+                    data = data or text.encode("utf-8", "surrogatepass")
+                    parts.append(data[max(0, at - passed):at - passed + STRETCH + WINDOW - 1])
+                passed += size
+            code = np.frombuffer(b"".join(parts), np.uint8)
+            if len(code) < WINDOW:
+                return [], []
+            _, first, windows, anchor = blocks_of(code, np.cumsum([len(p) for p in parts]))
+            _, _, count, longer = _halves(code, first, windows, anchor)
+            keys, place = np.unique(np.concatenate([anchor_of(grams(code)[anchor]), longer]), return_inverse=True)
+            sums = np.bincount(place, np.concatenate([windows, count]) + WINDOW - 1, len(keys))
+            return keys.view(np.int64), sums.astype(np.int64)
+        return work
+
+    sums = map_batches(docs.select("text", F.octet_length("text")), start, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return np.array([r["key"] for r in sums.where(F.col("n") > CROWD_BYTES * STRETCH / STEP).collect()], np.int64).view(np.uint64)
+
+
+def keyed_blocks(code: np.ndarray, ends: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What :func:`blocks_of` returns, and the key that each block is dealt by; equal windows have equal keys."""
+    blocks = blocks_of(code, ends)
+    blocks = *blocks, anchor_of(grams(code)[blocks[3]])
+    common = np.isin(blocks[4], crowded)
+    if not common.any():
+        return blocks
+    owner, first, windows, anchor, _ = (b[common] for b in blocks)
+    whole, first, windows, key = _halves(code, first, windows, anchor)
+    single = np.isin(key, crowded)
+    times = np.where(single, windows, 1)
+    inner = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    whole, first, windows, key, single = (np.repeat(x, times) for x in (whole, first, np.where(single, 1, windows), key, single))
+    first = first + inner
+    key[single] = _joined(*(_words_at(code, first[single] + k) for k in (*range(0, WINDOW - WORD, WORD), WINDOW - WORD)))
+    return tuple(np.concatenate([old[~common], new]) for old, new in zip(blocks, (owner[whole], first, windows, anchor[whole], key)))
+
+
 def _deal(docs: DataFrame, buckets: int) -> DataFrame:
     """Rows ``(bucket, blocks, ranges)``: packed blocks to compare, and ranges that were settled where they were read."""
+    crowded = crowded_keys(docs)
+
+    def nothing_seen() -> list[np.ndarray]:
+        return [np.zeros(1, np.uint64), np.full(1, np.iinfo(np.int64).max)]
+
     def batch(pieces: list[tuple[int, int, bytes]], seen: list[np.ndarray]):
         """``seen`` holds the sorted digests of this partition's earlier blocks, and the smallest document of each."""
         sizes = np.array([len(data) for _, _, data in pieces])
         code = np.frombuffer(b"".join(data for _, _, data in pieces), np.uint8)
-        owner, first, windows, anchor = blocks_of(code, np.cumsum(sizes))
+        owner, first, windows, anchor, key = keyed_blocks(code, np.cumsum(sizes), crowded)
         if not len(owner):
             return
+        if len(seen[0]) > REMEMBERED:
+            seen[:] = nothing_seen()
         lengths = windows + WINDOW - 1
         doc = np.array([p[0] for p in pieces], np.int64)[owner]
         offset = first + (np.array([p[1] for p in pieces]) - np.cumsum(sizes) + sizes)[owner]
@@ -181,8 +261,7 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
         merged = np.argsort(np.concatenate([seen[0], fresh[~known]]), kind="stable")
         seen[:] = [np.concatenate([old, new[~known]])[merged] for old, new in zip(seen, (fresh, least))]
         keep = np.flatnonzero(~settled)
-        gram = anchor_of(grams(code)[anchor[keep]])
-        bucket = ((gram * np.uint64(ODD) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
+        bucket = ((key[keep] * np.uint64(ODD) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
         if settled.any():
             ends = offset[settled] + lengths[settled]
             yield int(doc[0] % buckets), None, np.stack([doc[settled], offset[settled], ends]).tobytes()
@@ -194,7 +273,7 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
             yield int(bucket[low]), (doc[k], offset[k], windows[k], anchor[k] - first[k], text), None
 
     def start():
-        seen = [np.zeros(1, np.uint64), np.full(1, np.iinfo(np.int64).max)]
+        seen = nothing_seen()
 
         def work(ids, texts):
             rows, pieces, size = [], [], 0

@@ -72,6 +72,28 @@ def test_repeated_strings_equal_brute_force(spark, odd_docs):
     assert suffixes.remove_repeated_strings(odd_docs.limit(0)).count() == 0
 
 
+def test_a_common_phrase_between_changing_fields_is_dealt_to_many_tasks(spark, monkeypatch):
+    for name, value in (("CROWD_BYTES", 4000), ("STEP", 1024)):
+        monkeypatch.setattr(suffixes, name, value)
+    rng = random.Random(9)
+    field = lambda: "".join(rng.choice("0123456789") for _ in range(24))
+    phrases = ["was sent to", "was received in good order by", "was not accepted and has been returned to the sender by"]
+    rows = [(i, " ".join(f"{field()} {p}" for p in phrases) + " " + field()) for i in range(1500)]
+    rows += [(2000 + i, rows[i][1][20:150]) for i in range(0, 1500, 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    sizes = {}
+    for r in suffixes._deal(docs, 50).where("blocks is not null").collect():
+        sizes[r.bucket] = sizes.get(r.bucket, 0) + len(suffixes.unpack(r.blocks)[-1])
+    assert max(sizes.values()) < 3 * sum(sizes.values()) / 50
+    first = {}
+    for doc, text in rows:
+        for at in range(len(text) - 49):
+            first.setdefault(text[at:at + 50], doc)
+    wanted = {doc: "".join(c for k, c in enumerate(text) if not any(
+        first[text[at:at + 50]] < doc for at in range(max(0, k - 49), min(k, len(text) - 50) + 1))) for doc, text in rows}
+    assert {r.doc_id: bytes(r.kept).decode() for r in suffixes.remove_repeated_strings(docs).collect()} == wanted
+
+
 def test_a_shifted_passage_is_cut_from_later_documents(spark, odd_docs):
     rng = random.Random(8)
     passage = _words(rng, 90)
