@@ -1,8 +1,9 @@
 """License notices in texts: fixed phrases, and an exact set-similarity join with notice templates.
 
-A block (a line of the text) matches a template when it holds at least
-``threshold`` of the template's distinct words.  The join is exact and checks
-few blocks.  Words are ordered by how many documents have them, rarest first:
+A block matches a template when it holds at least ``threshold`` of the
+template's distinct words.  Blocks are the lines of a text and, as notices are
+often wrapped, overlapping windows across its line ends, a little longer than
+the longest template.  The join is exact and checks few blocks.  Words are ordered by how many documents have them, rarest first:
 
 * prefix filter: a matching block has one of the template's first
   ``size - needed + 1`` words, so other blocks are never looked at;
@@ -66,6 +67,7 @@ class NoticeIndex:
 
     def __init__(self, notices, frequency: dict[bytes, int], threshold: float):
         self.templates, self.by_word = [], {}
+        self.longest = max((len(words_of(notice)) for _, notice in notices), default=0)
         for label, notice in notices:
             order = sorted(set(words_of(notice)), key=lambda w: (frequency.get(w, 0), w))
             needed = ceil(threshold * len(order) - 1e-9)
@@ -89,9 +91,18 @@ class NoticeIndex:
         return found
 
 
-def _blocks(text: str):
-    """The distinct words of each line; long lines as overlapping windows of ``BLOCK_WORDS`` words."""
-    for line in text.splitlines():
+def _blocks(text: str, all_words: list[bytes], longest: int):
+    """The distinct words of each line, and of windows across lines that hold any notice of ``longest`` words whole.
+
+    Long lines are read as overlapping windows of ``BLOCK_WORDS`` words.
+    """
+    lines = text.splitlines()
+    if len(lines) > 1:
+        step = longest // 4 + 1
+        size = longest + 2 * step
+        for at in range(0, max(1, len(all_words) - size + step), step):
+            yield set(all_words[at:at + size])
+    for line in lines:
         words = words_of(line)
         for at in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
             yield set(words[at:at + BLOCK_WORDS])
@@ -133,7 +144,7 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, threshold: float = 0.9) -> D
         found = {label: 1.0 for _, label in places}
         base = ",".join(sorted(found))
         if not distinct.isdisjoint(index.by_word):
-            for block in _blocks(text):
+            for block in _blocks(text, words, index.longest):
                 for label, share in index.matches(block).items():
                     found[label] = max(found.get(label, 0.0), share)
         starts = [p for p, _ in places]

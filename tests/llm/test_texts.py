@@ -45,6 +45,14 @@ def test_license_phrases_and_notices(spark, odd_docs):
     assert licenses.scan_licenses(odd_docs).count() == odd_docs.count()
 
 
+def test_wrapped_notices_are_found(spark):
+    rows = [(1, "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and its files"),
+            (2, "/*\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted.\n */"),
+            (3, "Permission is hereby granted\n" + "to read on\n" * 30 + "free of charge, any person obtaining a copy of software")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {1: "mit", 2: "bsd", 3: ""}
+
+
 def test_edited_test_items_are_found(spark, odd_docs):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefghijklm") for _ in range(5))
