@@ -26,6 +26,7 @@ BUCKETS = 1 << 14
 LONGEST_NGRAM = 4
 CACHED_WORDS = 300_000
 LONGEST_WORD = 64
+LEARNED_AT_ONCE = 20_000
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -39,9 +40,18 @@ class LanguageModel:
     rejection: float
 
 
+def split_words(text: str) -> list[str]:
+    """Lower-case words; longer runs, as in scripts without spaces, as pieces that overlap so that no n-gram is lost."""
+    words = text.lower().replace("\1", " ").split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    shared = LONGEST_NGRAM - 1
+    return [w[k:k + LONGEST_WORD] for w in words for k in range(0, max(1, len(w) - shared), LONGEST_WORD - shared)]
+
+
 def ngram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all character n-grams of the words, edges included, and where each word's begin."""
-    joined = "\1" + "\1\1".join(w[:LONGEST_WORD] for w in words) + "\1"
+    joined = "\1" + "\1\1".join(words) + "\1"
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     ends = np.flatnonzero(codes == 1)
     starts, ends = ends[0::2], ends[1::2] + 1
@@ -61,7 +71,7 @@ def _examples(texts: list[str], languages: np.ndarray, size: int = 40, most: int
     """Bucket lists of passages of ``size`` words spread over each text, with their languages."""
     found, labels = [], []
     for text, language in zip(texts, languages):
-        words = text.lower().replace("\1", " ").split()
+        words = split_words(text)
         for at in range(0, len(words), max(size, -(-len(words) // most))):
             found.append(ngram_buckets(words[at:at + size])[0])
             labels.append(language)
@@ -152,11 +162,12 @@ class TextScorer:
     def logits(self, texts: list[str | None]) -> np.ndarray:
         out = np.zeros((len(texts), len(self.model.languages)))
         for at in range(0, len(texts), 200):
-            split = [(t or "").lower().replace("\1", " ").split() for t in texts[at:at + 200]]
+            split = [split_words(t or "") for t in texts[at:at + 200]]
             if len(self.index) > CACHED_WORDS:
                 self.index.clear()
-            if fresh := [w for w in set().union(*split) if w not in self.index]:
-                self._learn(fresh)
+            fresh = [w for w in set().union(*split) if w not in self.index]
+            for k in range(0, len(fresh), LEARNED_AT_ONCE):
+                self._learn(fresh[k:k + LEARNED_AT_ONCE])
             for k, words in enumerate(split):
                 if words:
                     rows = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))

@@ -101,3 +101,10 @@ def test_language_on_held_out_rows(labelled, odd_docs):
     odd = {r.doc_id: r.lang_pred for r in language.predict_language(odd_docs, model).collect()}
     assert odd[0] == odd[1] == odd[2] == "und" != odd[6]
     assert language.predict_language(odd_docs, language.fit_language(labelled.limit(0))).count() == odd_docs.count()
+
+
+def test_language_of_a_text_without_spaces_is_that_of_most_of_it(labelled, spark):
+    model = language.fit_language(labelled)
+    rows = [(1, "lomirane" * 9 + "kutzorwexpib" * 80), (2, "kutzorwexpib" * 6 + "lomirane" * 120)]
+    found = language.predict_language(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "bb", 2: "aa"}
