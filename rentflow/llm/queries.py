@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm import chunks, decontaminate, language, licenses, pieces, simhash, suffixes, toxicity, vectors
+from rentflow.llm import (centroids, chunks, decontaminate, language, licenses, pieces, resample, simhash, suffixes, topk, toxicity,
+                          vectors)
 from rentflow.llm.texts import balanced_sample
 from rentflow.sources.tables import read_table
 
@@ -80,3 +81,18 @@ def earlier_strings_removed(spark: SparkSession, root: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate links and groups of all embeddings."""
     return vectors.link_vectors(read_table(spark, root, "embeddings"))
+
+
+def best_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten embeddings most alike to every hundredth one, by inner product."""
+    return topk.top_matches(read_table(spark, root, "embeddings"))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and a weighted draw of a tenth of the documents."""
+    return resample.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding."""
+    return centroids.cluster_vectors(read_table(spark, root, "embeddings"))
