@@ -84,17 +84,18 @@ def resolve_vendor(leads: DataFrame, campaigns: DataFrame, vendors: DataFrame) -
 def active_campaigns(campaigns: DataFrame, dates: DataFrame) -> DataFrame:
     """``(date, campaign_id)`` for every business date each campaign runs.
 
-    Current live version per id.  Without a parseable end date a campaign runs
-    to the end of its start month.  Each campaign's days are generated with
-    ``sequence`` and matched to the business dates by equi-join, so the work
-    is linear in campaign-days, with no range join.
+    Current live version per id.  Without an end date a campaign has no end;
+    with one that can't be read it runs to the end of its start month.  Spans
+    are cut to the business dates before their days are listed, so an open or
+    far end costs no more than the dates it matches.
     """
     c = live(campaigns).where(P.non_empty("Id")).withColumn("campaign_id", P.strip("Id"))
     best = c.groupBy("campaign_id").agg(F.max(F.struct("SystemModstamp", "StartDate", "EndDate")).alias("_b"))
+    first, last = dates.agg(F.min("date"), F.max("date")).first()
     start = P.iso_date("_b.StartDate")
-    end = F.coalesce(P.iso_date("_b.EndDate"), F.last_day(start))
-    spans = best.select("campaign_id", start.alias("_s"), end.alias("_e")).where(
-        F.col("_s").isNotNull() & (F.col("_e") >= F.col("_s")))
+    end = F.when(P.non_empty("_b.EndDate"), F.coalesce(P.iso_date("_b.EndDate"), F.last_day(start))).otherwise(F.lit(last))
+    spans = best.select("campaign_id", F.greatest(start, F.lit(first)).alias("_s"), F.least(end, F.lit(last)).alias("_e"), start.alias("_start")).where(
+        F.col("_start").isNotNull() & (F.col("_e") >= F.col("_s")))
     days = spans.select("campaign_id", F.explode(F.sequence("_s", "_e")).alias("date"))
     return days.join(dates.select("date").distinct(), "date").select("date", "campaign_id")
 

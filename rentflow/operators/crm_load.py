@@ -48,7 +48,7 @@ def crm_touches(leads: DataFrame, opps: DataFrame, tasks: DataFrame, vendors: Da
         P.date_key("lease_date").alias("LeaseDateKey"), F.lit(1).alias("Converted"),
         F.round("_credit", 6).cast("decimal(18,6)").alias("AttributedCredit"),
         F.when(last, 1).otherwise(0).alias("IsDirectCredit"), F.when(last, 0).otherwise(1).alias("IsAssistedCredit"),
-        "lease_value_annual")
+        F.col("lease_value_annual").alias("LeaseValueAnnual"))
 
 
 def summarize_leasing(outcomes: DataFrame, leads: DataFrame, opps: DataFrame, tasks: DataFrame,

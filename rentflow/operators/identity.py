@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rentflow.functions import parse as P
 from rentflow.operators import crm as CRM
+from rentflow.operators.components import connected_components
 from rentflow.operators.ranking import rank_within
 from rentflow.session import materialize
 
@@ -191,13 +192,24 @@ def key_collisions(registry: DataFrame) -> DataFrame:
 
 
 def master_pointers(registry: DataFrame, suppressed: DataFrame) -> DataFrame:
-    """Registry with ``IsMaster`` and ``MasterProspectKey``: suppressed leads point at their master's key."""
-    dup = suppressed.groupBy("lead_id").agg(F.max("master_id").alias("master_id"))
-    keys = registry.select(F.col("SourceId").alias("master_id"), F.col("ProspectKey").alias("MasterProspectKey"))
-    j = registry.join(dup, registry["SourceId"] == dup["lead_id"], "left").join(keys, "master_id", "left")
-    return j.select("SourceId", "ProspectKey", "FirstSeen", "LastSeen",
-                    F.when(F.col("master_id").isNull(), 1).otherwise(0).alias("IsMaster"),
-                    F.coalesce("MasterProspectKey", "ProspectKey").alias("MasterProspectKey"))
+    """Registry with ``IsMaster`` and ``MasterProspectKey``: suppressed leads point at the key of a lead that isn't.
+
+    ``suppressed`` links each suppressed lead to the one it repeats, which may
+    be suppressed itself by another pass or night.  Links are followed to the
+    end whatever their order: all leads that hang together have one master, the
+    smallest id that was never suppressed, or the smallest of all if each was.
+    """
+    links = suppressed.select("lead_id", "master_id").distinct()
+    groups = connected_components(links, "lead_id", "master_id").withColumnRenamed("node", "SourceId")
+    gone = links.select(F.col("lead_id").alias("SourceId"), F.lit(True).alias("_gone")).distinct()
+    members = groups.join(gone, "SourceId", "left").join(registry.select("SourceId", "ProspectKey"), "SourceId")
+    masters = members.groupBy("component").agg(
+        F.min(F.struct(F.coalesce("_gone", F.lit(False)).alias("_gone"), "SourceId", "ProspectKey")).alias("_m"))
+    pointers = members.where("_gone").join(masters, "component").where(F.col("SourceId") != F.col("_m.SourceId")).select(
+        "SourceId", F.col("_m.ProspectKey").alias("_master"))
+    return registry.join(pointers, "SourceId", "left").select(
+        "SourceId", "ProspectKey", "FirstSeen", "LastSeen", F.when(F.col("_master").isNull(), 1).otherwise(0).alias("IsMaster"),
+        F.coalesce("_master", "ProspectKey").alias("MasterProspectKey"))
 
 
 def stored_pointers(registry: DataFrame) -> DataFrame:
@@ -233,3 +245,26 @@ def holdout_cascade(leads: DataFrame, opps: DataFrame, tasks: DataFrame, members
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("run_date", "table_name", "rows_before", "rows_after")
+
+
+def link_people(leads: DataFrame) -> DataFrame:
+    """``(lead_id, person_id, person_leads)``: leads joined by a shared email or phone, over any number of steps.
+
+    All live rows of a lead tell its emails and phones.  Placeholders link
+    nobody.  Every lead is linked with the smallest one that has the same email
+    or phone, so a key shared by very many leads gives one link for each.
+    """
+    rows = CRM.live(leads)
+    email = F.lower(P.strip("Email"))
+    usable = email.contains("@")
+    for part in CRM.DIRTY_EMAIL_FRAGMENTS:
+        usable &= ~email.contains(part)
+    phones = [P.digits(c) for c in ("Phone", "MobilePhone")]
+    last_ten = [F.when((F.length(d) >= 10) & ~F.right(d, F.lit(10)).isin(*CRM.FAKE_PHONES), F.right(d, F.lit(10))) for d in phones]
+    keys = rows.select(F.col("Id").alias("lead_id"), F.explode(F.array(F.when(usable, email), *last_ten)).alias("key")).where("key is not null").distinct()
+    hubs = keys.groupBy("key").agg(F.min("lead_id").alias("hub"))
+    groups = connected_components(keys.join(hubs, "key").select("lead_id", "hub"), "lead_id", "hub")
+    people = rows.select(F.col("Id").alias("lead_id")).distinct().join(groups.withColumnRenamed("node", "lead_id"), "lead_id", "left").select(
+        "lead_id", F.coalesce("component", "lead_id").alias("person_id"))
+    sizes = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("person_leads"))
+    return people.join(sizes, "person_id").select("lead_id", "person_id", "person_leads")

@@ -1,73 +1,61 @@
 """Operational reporting over load runs, reconciliation actions and deliveries.
 
-Run records are one row per pipeline and night, so every report here works
-on calendar-sized tables: a night's runs and actions, never fact rows.
+Every report reads the run log and the stored actions, never fact rows.
 Reports that look back from a moment take ``now`` as an argument.
+
+Actions have two writers that never touch each other's table: reconciling a
+night replaces its findings, and people only ever add decisions.  The ledger
+puts the two together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Nightly start time of each pipeline (hours after midnight following the extract night).
-SCHEDULE_HOURS = {"ops": 2.5, "spend": 3.0, "crm": 4.0}
+from rentflow.operators.ranking import rank_within
+
 ACTION_STATUSES = ("OPEN", "ACKNOWLEDGED", "RESOLVED", "IGNORED")
 
 
-def run_ledger(counts: DataFrame) -> DataFrame:
-    """Run records from per-pipeline, per-night counters.
+def fold_runs(events: DataFrame) -> DataFrame:
+    """One row for each run from its events: how it stands, when it started and ended, and its last counters.
 
-    ``counts``: ``pipeline, run_date, extracted, loaded, quarantined, flagged,
-    failed_files``.  Status: FAILED when nothing loaded, PARTIAL when a file
-    failed to parse, else SUCCESS.  A run starts at its pipeline's scheduled
-    time on the morning after the night.
-    """
-    start_hours = F.coalesce(*[F.when(F.col("pipeline") == p, F.lit(h)) for p, h in SCHEDULE_HOURS.items()],
-                             F.lit(0.0))
-    started = (F.to_timestamp(F.date_add("run_date", 1))
-               + F.make_dt_interval(F.lit(0), F.floor(start_hours).cast("int"),
-                                    ((start_hours - F.floor(start_hours)) * 60).cast("int")))
-    status = (F.when(F.col("loaded") == 0, "FAILED").when(F.col("failed_files") > 0, "PARTIAL")
-              .otherwise("SUCCESS"))
-    return counts.select(
-        "pipeline", "run_date",
-        F.concat_ws("-", F.col("pipeline"), F.date_format("run_date", "yyyyMMdd")).alias("run_id"),
-        started.cast("timestamp_ntz").alias("started_at"), status.alias("status"),
-        *[F.col(c).cast("bigint").alias(c) for c in ("extracted", "loaded", "quarantined", "flagged")])
-
-
-def run_history(runs: DataFrame, events: DataFrame | None = None) -> DataFrame:
-    """Latest status, duration and counters per run, with the day's rows-loaded total and activity order.
-
-    ``events`` (optional) has ``run_id, status, at`` for runs recorded as
-    RUNNING then finished; the latest event gives the status and the span
-    from the first to the last event the duration.
+    A run's latest event tells its status, so one that failed and later
+    succeeded is a success, and one that never ended is still RUNNING.  A run
+    without its start, or without an end, has no duration.  Repeated events
+    change nothing.  Of events in the same second an end counts after a start.
     """
-    r = runs
-    if events is not None:
-        ev = events.groupBy("run_id").agg(F.max_by("status", "at").alias("_status"),
-                                          F.min("at").alias("_first"), F.max("at").alias("_last"))
-        r = r.join(ev, "run_id", "left").withColumn("status", F.coalesce("_status", "status")).withColumn(
-            "duration_sec", F.timestamp_diff("SECOND", F.col("_first"), F.col("_last")))
-    else:
-        r = r.withColumn("duration_sec", F.lit(None).cast("bigint"))
-    day = Window.partitionBy("run_date")
-    order = Window.orderBy(F.desc("started_at"), F.asc("pipeline"))
-    return r.select("pipeline", "run_date", "run_id", "started_at", "status", "duration_sec", "extracted", "loaded",
-                    "quarantined", "flagged", F.sum("loaded").over(day).alias("day_rows_loaded"),
-                    F.row_number().over(order).alias("activity_seq"))
+    running = F.col("Status") == "RUNNING"
+    counters = ("RowsExtracted", "RowsLoaded", "RowsFlagged", "RowsQuarantined", "ErrorMessage")
+    folded = events.groupBy("RunId", "PipelineName", "RunDate").agg(
+        F.min(F.when(running, F.col("EventTime"))).alias("started_at"),
+        F.max(F.struct("EventTime", (~running).alias("ended"), "EventId", "Status", *counters)).alias("last"))
+    end = F.when(F.col("last.ended"), F.col("last.EventTime"))
+    return folded.select(
+        F.col("PipelineName").alias("pipeline"), F.col("RunDate").alias("run_date"), F.col("RunId").alias("run_id"), "started_at",
+        end.alias("finished_at"), F.col("last.Status").alias("status"), F.timestamp_diff("SECOND", F.col("started_at"), end).alias("duration_sec"),
+        F.col("last.RowsExtracted").alias("extracted"), F.col("last.RowsLoaded").alias("loaded"),
+        F.col("last.RowsQuarantined").alias("quarantined"), F.col("last.RowsFlagged").alias("flagged"), F.col("last.ErrorMessage").alias("error"))
+
+
+def run_history(runs: DataFrame) -> DataFrame:
+    """Runs with the rows loaded by all runs of their business date, numbered from the latest activity back."""
+    days = runs.groupBy("run_date").agg(F.coalesce(F.sum("loaded"), F.lit(0)).alias("day_rows_loaded"))
+    active = runs.join(days, "run_date").withColumn("_at", F.coalesce("finished_at", "started_at"))
+    return rank_within(active, [], [F.desc("_at"), "pipeline", "run_id"], "activity_seq").select(*runs.columns, "day_rows_loaded", "activity_seq")
 
 
 def pending_dates(runs: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per family: the last night loaded successfully and each delivered night not yet loaded.
 
-    A night is pending when it was delivered but has no SUCCESS run.
+    A night is pending when it was delivered but has no SUCCESS run; a partial
+    load isn't enough.  Pipeline names are compared in lower case.
     Families with nothing pending have one row with a NULL pending date.
     """
-    ok = runs.where(F.col("status") == "SUCCESS").select(F.col("pipeline").alias("family"), "run_date")
+    ok = runs.where(F.col("status") == "SUCCESS").select(F.lower("pipeline").alias("family"), "run_date")
     last = ok.groupBy("family").agg(F.max("run_date").alias("last_success"))
     pending = delivered.select("family", "run_date").distinct().join(ok, ["family", "run_date"], "left_anti")
     families = delivered.select("family").distinct().join(last, "family", "left")
@@ -79,10 +67,10 @@ def load_alerts(runs: DataFrame, actions: DataFrame, delivery: DataFrame, now: d
     """Failed runs in the day before ``now``, open high-severity actions, and delivery gaps in the last week."""
     since_day = F.lit(now - dt.timedelta(days=1)).cast("timestamp_ntz")
     week = F.lit((now - dt.timedelta(days=7)).date())
-    failed = runs.where((F.col("status") == "FAILED") & (F.col("started_at") >= since_day)
-                        & (F.col("started_at") <= F.lit(now).cast("timestamp_ntz"))).select(
-        F.lit("FAILED_RUN").alias("alert_type"), "run_date", F.col("pipeline").alias("source"),
-        F.col("run_id").alias("detail"))
+    failed = runs.where((F.col("status") == "FAILED") & (F.col("finished_at") >= since_day)
+                        & (F.col("finished_at") <= F.lit(now).cast("timestamp_ntz"))).select(
+        F.lit("FAILED_RUN").alias("alert_type"), "run_date", F.lower("pipeline").alias("source"),
+        F.concat_ws(": ", F.col("run_id").cast("string"), "error").alias("detail"))
     status = F.coalesce(F.col("status"), F.lit("OPEN")) if "status" in actions.columns else F.lit("OPEN")
     high = actions.where((F.col("severity") == "high") & (status == "OPEN")).groupBy("run_date", "source").agg(
         F.count(F.lit(1)).alias("_n")).select(F.lit("OPEN_HIGH_ACTIONS").alias("alert_type"), "run_date", "source",
@@ -94,22 +82,44 @@ def load_alerts(runs: DataFrame, actions: DataFrame, delivery: DataFrame, now: d
     return failed.unionByName(high).unionByName(gaps)
 
 
-def triage_actions(actions: DataFrame, updates: DataFrame, statuses: tuple[str, ...] | None = None,
-                   severities: tuple[str, ...] | None = None) -> DataFrame:
-    """Apply bulk status changes to actions, then keep the requested statuses and severities.
+ACTION_KEY = ["run_date", "source", "action_type", "detail"]
+
+
+def refresh_findings(known: DataFrame, found: DataFrame, now: dt.datetime) -> DataFrame:
+    """The stored findings of some nights after these nights were reconciled again.
+
+    ``known`` holds what is stored for the nights, ``found`` what reconciling
+    them gives ``now``.  A finding that is gone stays on record with the time
+    it closed, and one that comes back opens anew.
+    """
+    at = F.lit(now).cast("timestamp_ntz")
+    values = ["severity", "rows", "amount", "ratio"]
+    both = known.alias("k").join(found.withColumn("_found", F.lit(True)).alias("f"), ACTION_KEY, "full")
+    still = F.col("_found") & F.col("k.opened_at").isNotNull() & F.col("k.closed_at").isNull()
+    return both.select(
+        *ACTION_KEY, *[F.when(F.col("_found"), F.col(f"f.{c}")).otherwise(F.col(f"k.{c}")).alias(c) for c in values],
+        F.when(F.col("_found") & ~still, at).otherwise(F.col("k.opened_at")).alias("opened_at"),
+        F.when(F.col("_found").isNull(), F.coalesce("k.closed_at", at)).alias("closed_at"))
+
+
+def action_ledger(findings: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Findings with their status: what a person last decided, RESOLVED once the finding is gone, else OPEN.
 
-    ``updates`` has the action key columns ``(run_date, source, action_type)``
-    plus ``new_status``; unknown statuses are rejected (left unchanged).
-    Every action starts OPEN.
+    A decision lasts through every later reconciliation until its finding
+    closes.  If that finding comes back, it is OPEN until somebody decides anew.
     """
-    keys = ["run_date", "source", "action_type"]
-    valid = updates.where(F.col("new_status").isin(*ACTION_STATUSES)).groupBy(*keys).agg(
-        F.max("new_status").alias("new_status"))
-    j = actions.join(valid, keys, "left")
-    current = F.col("status") if "status" in actions.columns else F.lit("OPEN")
-    out = j.withColumn("status", F.coalesce(F.col("new_status"), current)).drop("new_status")
-    if statuses:
-        out = out.where(F.col("status").isin(*statuses))
-    if severities:
-        out = out.where(F.col("severity").isin(*severities))
-    return out
+    at = F.col("d.decided_at") >= F.col("f.opened_at")
+    same = [F.col(f"d.{c}") == F.col(f"f.{c}") for c in ACTION_KEY]
+    latest = findings.alias("f").join(decisions.alias("d"), [*same, at]).groupBy(*[F.col(f"f.{c}").alias(c) for c in ACTION_KEY]).agg(
+        F.max(F.struct("decided_at", "decided_by", "status")).alias("last"))
+    gone = F.col("closed_at").isNotNull()
+    return findings.join(latest, ACTION_KEY, "left").select(
+        "run_date", "source", "action_type", F.nullif("detail", F.lit("")).alias("detail"), "severity", "rows", "amount", "ratio",
+        F.when(gone & ~F.coalesce(F.col("last.status") == "IGNORED", F.lit(False)), "RESOLVED").otherwise(
+            F.coalesce("last.status", F.lit("OPEN"))).alias("status"),
+        F.col("last.decided_by").alias("decided_by"), "opened_at", "closed_at")
+
+
+def triage_actions(actions: DataFrame, statuses: tuple[str, ...] = ACTION_STATUSES, severities: tuple[str, ...] = ("high", "med", "low")) -> DataFrame:
+    """The ledger's actions of the given statuses and severities."""
+    return actions.where(F.col("status").isin(*statuses) & F.col("severity").isin(*severities))

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentflow.functions.parse import key_date
+from rentflow.functions.parse import date_key, key_date
+from rentflow.operators import attribution as A
+from rentflow.operators.ranking import rank_within
 
 CANONICAL_SOURCE = 1
 
@@ -64,6 +66,40 @@ def gold_ops(property_daily: DataFrame) -> DataFrame:
                    failed_gates(property_daily)).withColumn("DataSource", F.lit(CANONICAL_SOURCE))
 
 
+def undated_leases(touches: DataFrame) -> DataFrame:
+    """``(DateKey, gate, rows)`` for every date with a converted touch that lacks its lease date."""
+    undated = touches.where((F.col("Converted") == 1) & F.col("LeaseDate").isNull())
+    return undated.groupBy(date_key(F.to_date("TouchTime")).alias("DateKey")).agg(F.count(F.lit(1)).alias("rows")).select(
+        "DateKey", F.lit("LEASE_DATE_MISSING").alias("gate"), "rows")
+
+
+def gold_journeys(touches: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Every touch with its number in the prospect's whole journey and its share of the lease.
+
+    Credit goes to the touches that attribution keeps, by time decay; all
+    others have none.  Dates that fail their gate are left out last, so that
+    the numbers and credits of the other dates don't depend on them.
+    """
+    numbered = rank_within(touches, ["ProspectKey"], ["TouchTime", "VendorKey", "FunnelStageKey", "PropertyKey"], "TouchNumber")
+    # A journey may hold a large share of all touches, so its size is counted apart and joined.
+    sizes = numbered.groupBy("ProspectKey").agg(F.count(F.lit(1)).cast("int").alias("_size"))
+    eligible = A.eligible_journey_touches(numbered).select("ProspectKey", F.col("TouchNumber").alias("_at"), "DaysBeforeLease")
+    kept = A.with_time_decay(A.compress(eligible, ["_at"])).select(
+        "ProspectKey", F.col("_at").alias("TouchNumber"), F.round("decay_credit", 6).alias("_credit"),
+        (F.col("TouchNumber") == F.col("TotalTouches")).alias("_last"))
+    whole = numbered.join(sizes, "ProspectKey").join(kept, ["ProspectKey", "TouchNumber"], "left").join(
+        F.broadcast(vendors.select("VendorKey", "ChannelKey")), "VendorKey", "left")
+    day = F.to_date("TouchTime")
+    rows = whole.select(
+        "ProspectKey", F.col("TouchNumber").cast("int"), F.col("_size").alias("TotalTouches"), "PropertyKey", date_key(day).alias("DateKey"),
+        "VendorKey", F.col("ChannelKey").cast("int"), F.col("FunnelStageKey").cast("int"),
+        F.when(F.col("Converted") == 1, F.datediff("LeaseDate", day)).alias("DaysBeforeLease"), date_key("LeaseDate").alias("LeaseDateKey"),
+        F.col("Converted").cast("int"), F.coalesce("_credit", F.lit(0)).cast("decimal(18,6)").alias("AttributedCredit"),
+        F.when(F.col("_last"), 1).otherwise(0).alias("IsDirectCredit"), F.when(~F.col("_last"), 1).otherwise(0).alias("IsAssistedCredit"),
+        "LeaseValueAnnual", F.lit(CANONICAL_SOURCE).alias("DataSource"))
+    return passing(rows, undated_leases(touches))
+
+
 def slice_counts(marketing: DataFrame, property_daily: DataFrame, touches: DataFrame) -> DataFrame:
     """Rows per dataset and date, each dataset sliced on its own date column."""
     return (marketing.groupBy(key_date("DateKey").alias("date")).agg(F.count(F.lit(1)).alias("rows"))

@@ -137,7 +137,10 @@ def scan_crm_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_prospects(spark: SparkSession, root: str) -> DataFrame:
-    """The prospect registry built night by night, with master pointers from the email and phone passes."""
+    """The prospect registry over all nights, with master pointers from the email and phone passes.
+
+    Loading night by night gives the same registry.
+    """
     w = Warehouse(spark, root)
     registry = ID.prospect_batch(w.crm_leads)
     passes = ID.dedup_passes(w.crm_leads)
@@ -152,3 +155,8 @@ def campaign_returns(spark: SparkSession, root: str) -> DataFrame:
 def lead_cohorts(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return CRM.lead_cohorts(w.crm_leads, w.crm_tasks, w.crm_opportunities)
+
+
+def link_people(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every lead, linked by shared emails and phones."""
+    return ID.link_people(Warehouse(spark, root).crm_leads)

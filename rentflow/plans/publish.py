@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rentflow.functions.parse import key_date
 from rentflow.operators import publish as PB
 from rentflow.operators.validate import validate_row_counts as compare_counts
-from rentflow.session import work_dir
-from rentflow.plans.gold import store
+from rentflow.plans.gold import FACT_LAYOUTS, store
+from rentflow.plans.run_log import recorded_run
+from rentflow.session import materialize, work_dir
 from rentflow.sources.tables import Warehouse
 
 
@@ -38,7 +39,35 @@ def write_slices(spark: SparkSession, root: str, target: str) -> None:
             f"{target}/{name}")
 
 
-def publish_job(spark: SparkSession, root: str, target: str, prefix: str = "gold") -> DataFrame:
+def _publish(spark: SparkSession, facts: dict[str, DataFrame], gates: DataFrame, target: str, prefix: str) -> DataFrame:
+    """Replace source 1's published dates of each fact, then compare rows written with rows stored.
+
+    A date that fails its gate isn't published; what an earlier publish
+    stored for it stays until the date passes again.
+    """
+    written = stored = None
+    for name, df in facts.items():
+        df = materialize(df)
+        store(spark, prefix, target, name, df.withColumn("run_date", key_date("DateKey")), PB.CANONICAL_SOURCE)
+        source = spark.table(f"{prefix}_{name}").where(F.col("DataSource") == PB.CANONICAL_SOURCE)
+        out, back = PB.row_counts(df, name), PB.row_counts(source.join(df.select("DateKey").distinct(), "DateKey", "left_semi"), name)
+        written, stored = (out, back) if written is None else (written.unionByName(out), stored.unionByName(back))
+    held = gates.select(F.lit("publish_gate").alias("table_name"), F.lit(PB.CANONICAL_SOURCE).alias("DataSource"), "DateKey",
+                        F.lit(0).cast("bigint").alias("rows_written"), F.col("rows").cast("bigint").alias("rows_stored"),
+                        F.concat(F.lit("FAILED_"), F.col("gate")).alias("status"))
+    return materialize(compare_counts(written, stored).unionByName(held))
+
+
+def _nights_log(log: DataFrame) -> DataFrame:
+    """What a publish did per date, for the run log: PARTIAL where a gate held the date back."""
+    failed = F.col("table_name") == "publish_gate"
+    return log.groupBy(key_date("DateKey").alias("run_date")).agg(
+        F.when(F.max(failed), "PARTIAL").otherwise("SUCCESS").alias("status"),
+        F.sum(F.when(failed, F.col("rows_stored")).otherwise(F.col("rows_written"))).alias("extracted"),
+        F.sum(F.when(failed, 0).otherwise(F.col("rows_stored"))).alias("loaded"), F.sum(F.when(failed, F.col("rows_stored")).otherwise(0)).alias("quarantined"))
+
+
+def publish_job(spark: SparkSession, root: str, target: str, prefix: str = "gold", run_id: str = "publish") -> DataFrame:
     """Publish passing dates of the baseline to four gold tables under ``target`` and recount them.
 
     The tables are those the nightly loads also write.  Only the published
@@ -49,27 +78,34 @@ def publish_job(spark: SparkSession, root: str, target: str, prefix: str = "gold
     """
     w = Warehouse(spark, root)
     bmd, bpd = w.baseline_marketing_daily, w.baseline_property_daily
-    facts = {"fact_marketing_spend_daily": PB.gold_spend(bmd, bpd),
-             "fact_marketing_funnel_daily": PB.gold_funnel(bmd, bpd),
-             "fact_leasing_daily": PB.gold_leasing(bpd),
-             "fact_property_ops_daily": PB.gold_ops(bpd)}
-    written = None
-    for name, df in facts.items():
-        store(spark, prefix, target, name, df.withColumn("run_date", key_date("DateKey")), PB.CANONICAL_SOURCE)
-        counts = PB.row_counts(df, name)
-        written = counts if written is None else written.unionByName(counts)
-    stored = None
-    for name, df in facts.items():
-        source = spark.table(f"{prefix}_{name}").where(F.col("DataSource") == PB.CANONICAL_SOURCE)
-        s = PB.row_counts(source.join(df.select("DateKey").distinct(), "DateKey", "left_semi"), name)
-        stored = s if stored is None else stored.unionByName(s)
-    log = compare_counts(written, stored)
-    gates = PB.failed_gates(bpd).select(F.lit("publish_gate").alias("table_name"),
-                                        F.lit(PB.CANONICAL_SOURCE).alias("DataSource"), "DateKey",
-                                        F.lit(0).cast("bigint").alias("rows_written"),
-                                        F.col("rows").cast("bigint").alias("rows_stored"),
-                                        F.concat(F.lit("FAILED_"), F.col("gate")).alias("status"))
-    return log.unionByName(gates)
+    nights = [r[0] for r in bpd.select(key_date("DateKey")).distinct().collect()]
+    with recorded_run(spark, prefix, target, "publish", run_id, nights) as run:
+        log = _publish(spark, {"fact_marketing_spend_daily": PB.gold_spend(bmd, bpd),
+                               "fact_marketing_funnel_daily": PB.gold_funnel(bmd, bpd),
+                               "fact_leasing_daily": PB.gold_leasing(bpd),
+                               "fact_property_ops_daily": PB.gold_ops(bpd)}, PB.failed_gates(bpd), target, prefix)
+        run.count(_nights_log(log))
+    return log
+
+
+def publish_journeys_job(spark: SparkSession, touches: DataFrame, vendors: DataFrame, target: str, prefix: str = "gold",
+                         run_id: str = "journeys") -> DataFrame:
+    """Publish the prospect journeys to the gold journey fact; returns the recount log with the dates held back."""
+    nights = [r[0] for r in touches.select(F.to_date("TouchTime")).distinct().collect()]
+    with recorded_run(spark, prefix, target, "journeys", run_id, nights) as run:
+        log = _publish(spark, {"fact_prospect_journey": PB.gold_journeys(touches, vendors)}, PB.undated_leases(touches), target, prefix)
+        run.count(_nights_log(log))
+    return log
+
+
+def publish_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """The gold journey fact as a publish into a fresh work folder stores it."""
+    w = Warehouse(spark, root)
+    target = work_dir(spark, "journeys")
+    prefix = "journeys_" + target.rsplit("-", 1)[-1]
+    publish_journeys_job(spark, w.journey_touches, w.ad_vendors, target, prefix)
+    columns = [f.split()[0] for f in FACT_LAYOUTS["fact_prospect_journey"].split(", ")]
+    return spark.table(f"{prefix}_fact_prospect_journey").select(*columns, "DataSource")
 
 
 def validate_row_counts(spark: SparkSession, root: str) -> DataFrame:

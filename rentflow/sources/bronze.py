@@ -1,17 +1,9 @@
 """Reading the nightly bronze CSV deliveries.
 
-Deliveries land as ``<root>/<family>/<YYYY-MM-DD>/<stem>_<YYYYMMDD>.csv``
-(older ones flat as ``<root>/<family>/<stem>_<YYYYMMDD>.csv``).  Every cell
-is read as text.  The run date comes from the file's date folder (else the
-date in its name) via the ``_metadata`` column, so one scan covers any
-number of nights and files.  Names starting with ``_`` are skipped, as Spark
-skips hidden files.
-
-Vendor and operations exports may carry banner lines before their header.
-:func:`scan_report_csv` reads them line by line, spread over all tasks, and
-keeps only data lines: at least two commas, not ``Label: value`` text, and
-not the header itself; each line is then parsed with the declared layout by
-``from_csv``, which honours quoted commas.  No file is read whole into one task.
+Deliveries land as ``<root>/<family>/<YYYY-MM-DD>/<stem>_<YYYYMMDD>.csv``, or
+flat as ``<root>/<family>/<stem>_<YYYYMMDD>.csv``.  The files that count are
+chosen from a listing before anything is read.  Every cell is read as text
+under the name that its own file's header gives it.
 """
 
 from __future__ import annotations
@@ -21,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentflow.sources.deliveries import delivered_paths, first_row
+
 DATED_FOLDER = r"/(\d{4}-\d{2}-\d{2})/[^/]+$"
 NAME_DATE = r"_(\d{8})\.[A-Za-z]+$"
 
@@ -32,57 +26,27 @@ def _run_date(path: Column) -> Column:
                       F.try_to_date(F.nullif(named, F.lit("")), "yyyyMMdd"))
 
 
-def _file_name(path: Column) -> Column:
-    return F.regexp_extract(path, r"([^/]+)$", 1)
-
-
 def scan_bronze(spark: SparkSession, root: str, family: str, stem: str, dates: Sequence[str] | None = None,
-                dated_folders: bool = True) -> DataFrame:
+                columns: Sequence[str] = ()) -> DataFrame:
     """All-text rows of one export (``stem``) of a family, with ``run_date`` and ``source_file``.
 
-    ``dates`` (``YYYY-MM-DD``) limits the scan to those nights' folders.
+    ``dates`` (``YYYY-MM-DD``) limits the scan to those nights; a night without
+    a file adds no rows.  Files are read together where their headers agree.
+    The declared ``columns`` are in the result whatever was delivered.
     """
-    if dated_folders:
-        folders = list(dates) if dates else ["*"]
-        paths = [f"{root}/{family}/{d}/{stem}_*.csv" for d in folders]
-    else:
-        paths = [f"{root}/{family}/{stem}_*.csv"]
-    df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-          .option("encoding", "UTF-8").csv(paths))
+    layouts = {}
+    for path in delivered_paths(spark, f"{root}/{family}", stem, dates):
+        layouts.setdefault(first_row(spark, path), []).append(path)
     path = F.col("_metadata.file_path")
-    return df.select("*", _run_date(path).alias("run_date"), _file_name(path).alias("source_file"))
-
-
-def _cells(line: Column) -> Column:
-    """How many cells a CSV line has; commas inside quotes don't count."""
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
-
-
-def _first_cell(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.regexp_extract(line, r'^("[^"]*"|[^,]*)', 1), '"', ""))
-
-
-def scan_report_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
-                    header_first_cell: str | None = None) -> DataFrame:
-    """Data rows of exports with banner lines, parsed with the declared ``columns`` as text.
-
-    The header is recognised by its first cell (``header_first_cell``,
-    default the first declared column), so it is dropped in every file.
-    Adds ``source_file``.
-    """
-    first = header_first_cell or columns[0]
-    lines = spark.read.text(list(paths) if not isinstance(paths, str) else paths).select(
-        F.col("value").alias("_line"), _file_name(F.col("_metadata.file_path")).alias("source_file"))
-    line = F.col("_line")
-    # A data line may begin like a banner line, so only its number of cells tells them apart.
-    data = lines.where((_cells(line) == len(columns)) & (_first_cell(line) != F.lit(first)))
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    # An empty unquoted cell is NULL and a quoted "" stays empty text: the null marker is a
-    # character that never occurs in text, so only the parser's own empty-cell value maps to NULL.
-    parsed = data.select(F.from_csv(line, schema, {"escape": '"', "nullValue": "\u0000"}).alias("_r"),
-                         "source_file")
-    return parsed.select(*[F.col(f"_r.`{c}`").alias(c) for c in columns], "source_file")
+    out = spark.createDataFrame([], ", ".join([*[f"`{c}` string" for c in columns], "run_date date", "source_file string"]))
+    for header, paths in layouts.items():
+        if not header:
+            continue
+        rows = spark.read.schema(", ".join(f"`{c}` string" for c in header)).csv(
+            paths, header=True, multiLine=True, escape='"', encoding="UTF-8")
+        out = out.unionByName(rows.select("*", _run_date(path).alias("run_date"), F.col("_metadata.file_name").alias("source_file")),
+                              allowMissingColumns=True)
+    return out.select(*[c for c in out.columns if c not in ("run_date", "source_file")], "run_date", "source_file")
 
 
 def file_row_counts(tables: dict[str, DataFrame], split_column: dict[str, str] | None = None) -> DataFrame:

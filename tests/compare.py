@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("properties", "ad_vendors", "crm_leads", "crm_opportunities", "crm_tasks", "crm_campaigns",
           "crm_campaign_members", "spend_exports", "ops_snapshots", "baseline_marketing_daily",
-          "baseline_property_daily", "journey_touches")
+          "baseline_property_daily", "journey_touches", "pipeline_runs", "report_files")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

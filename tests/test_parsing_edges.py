@@ -4,7 +4,7 @@ import datetime as dt
 
 from rentflow.functions import parse as P
 from rentflow.operators.identity import dedup_candidates
-from rentflow.sources.bronze import scan_report_csv
+from rentflow.sources.deliveries import scan_report_csv
 
 
 def _one(spark, expression, *values):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from compare import diff
 from rentflow.operators import spend as SP
 from rentflow.sinks.tables import create_table, merge_into, replace_slices, upsert
-from rentflow.sources.bronze import scan_bronze, scan_report_csv
+from rentflow.sources.bronze import scan_bronze
+from rentflow.sources.deliveries import scan_report_csv
 from rentflow.streaming import loads as S
 
 FACT = "run_date date, DateKey int, PropertyKey long, VendorKey long, Spend decimal(18,4), DataSource int"
