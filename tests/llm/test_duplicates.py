@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from rentflow.llm import chunks, components, simhash, suffixes, vectors
+from rentflow.llm import chunks, simhash, suffixes, vectors
+from rentflow.operators import components
 
 
 def _words(rng, n):
