@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.functions.parse import date_key, key_date
@@ -51,7 +51,19 @@ def month_periods(df: DataFrame, key_col: str = "DateKey") -> DataFrame:
             start, end = max(month, first), min(following - dt.timedelta(days=1), last)
             rows.append((month, start, end, _date_to_key(start), _date_to_key(end), (end - start).days + 1))
             month = following
-    spark = df.sparkSession
+    return _local_periods(df.sparkSession, rows)
+
+
+def previous_periods(periods: DataFrame) -> DataFrame:
+    """For each period, as many days right before it, under the ``month`` of the period they are compared with."""
+    rows = []
+    for r in periods.collect():  # one row for each month of the calendar
+        start, end = r["start"] - dt.timedelta(days=r["days"]), r["start"] - dt.timedelta(days=1)
+        rows.append((r["month"], start, end, _date_to_key(start), _date_to_key(end), r["days"]))
+    return _local_periods(periods.sparkSession, rows)
+
+
+def _local_periods(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in
                                        (c.split() for c in PERIOD_SCHEMA.split(", "))])
@@ -102,14 +114,14 @@ def build_calendar(df: DataFrame, key_col: str = "DateKey", role: str = "date")
 def in_periods(df: DataFrame, date_col: str, periods: DataFrame) -> DataFrame:
     """Tag each row with the period (``month``) its date falls in; rows outside every period drop.
 
-    An equi-join on the month against the broadcast periods table, then a
-    bounds check for the clipped first and last months.
+    An equi-join on the calendar month against the broadcast periods table, in
+    which a period is listed under every month it touches, then a bounds
+    check.  Where periods overlap, a row counts in each.
     """
-    p = F.broadcast(periods.select("month", "start", "end", "days"))
+    touched = F.sequence(F.trunc("start", "MM"), F.trunc("end", "MM"), F.expr("interval 1 month"))
+    p = F.broadcast(periods.select("month", "start", "end", "days", F.explode(touched).alias("_m")))
     tagged = df.withColumn("_m", F.trunc(F.col(date_col), "MM"))
-    return (tagged.join(p, tagged["_m"] == p["month"])
-            .where((F.col(date_col) >= F.col("start")) & (F.col(date_col) <= F.col("end")))
-            .drop("_m"))
+    return tagged.join(p, "_m").where((F.col(date_col) >= F.col("start")) & (F.col(date_col) <= F.col("end"))).drop("_m")
 
 
 def at_period_end(df: DataFrame, key_col: str, periods: DataFrame) -> DataFrame:

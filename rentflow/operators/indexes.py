@@ -229,27 +229,22 @@ def phi_score(operations: DataFrame, funnel: DataFrame, geo: DataFrame,
     return j.select(*keys, "operations", "funnel", "geo", score.alias("phi"))
 
 
-def _prior_month(df: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
-    """The same entity's values one calendar month earlier, as ``prior_<col>``."""
-    prev = df.select(*keys, F.add_months("month", 1).alias("month"),
-                     *[F.col(c).alias(f"prior_{c}") for c in cols])
-    return df.join(prev, keys + ["month"], "left")
-
-
 def _trend(now: Column, prior: Column, cost: bool) -> Column:
     change = F.try_divide(now - prior, F.abs(prior))
     change = -change if cost else change
     return F.when(prior != 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), 0.5 + change)))
 
 
-def gpi_pillars(frame: DataFrame) -> DataFrame:
-    """Absolute and trend pillars and the property GPI per period."""
+def gpi_pillars(frame: DataFrame, previous: DataFrame) -> DataFrame:
+    """Absolute and trend pillars and the property GPI per period.
+
+    ``previous`` has the same inputs over as many days right before each
+    period.  An input that was 0 or missing then has no trend.
+    """
     absolute = wavg([(_scale(kind, F.col(name), lo, hi), float(w)) for name, w, kind, lo, hi in GPI_ABSOLUTE])
-    cols = [name for name, *_ in GPI_TREND]
-    t = _prior_month(frame.select("PropertyKey", "month", *[F.col(c).cast("double").alias(c) for c in cols],
-                                  *[F.col(n) for n, *_ in GPI_ABSOLUTE if n not in cols]),
-                     cols, ["PropertyKey"])
-    trend = wavg([(_trend(F.col(c), F.col(f"prior_{c}"), cost), float(w)) for c, w, cost in GPI_TREND]) * 100.0
+    prior = previous.select("PropertyKey", "month", *[F.col(name).cast("double").alias(f"prior_{name}") for name, *_ in GPI_TREND])
+    t = frame.join(prior, ["PropertyKey", "month"], "left")
+    trend = wavg([(_trend(F.col(c).cast("double"), F.col(f"prior_{c}"), cost), float(w)) for c, w, cost in GPI_TREND]) * 100.0
     t = t.select("PropertyKey", "month", absolute.alias("absolute"), trend.alias("trend"))
     a, b = GPI_WEIGHTS
     score = (F.when(F.col("absolute").isNotNull() & F.col("trend").isNotNull(),

@@ -97,46 +97,50 @@ def _scaled(kind: str, c: Column, lo: float, hi: float) -> Column:
     return band(c, lo, hi) if kind == "band" else inv(c, lo, hi)
 
 
+def _metric_of(pillar: Column, weakest: bool) -> Column:
+    """The weakest (or strongest) scaled metric of the named pillar."""
+    expr = None
+    for p, metrics in PHI_DRIVERS.items():
+        m = _extreme(_label_array([m for m, *_ in metrics],
+                                  [_scaled(k, F.col(m), lo, hi) for m, k, lo, hi in metrics]), weakest)
+        expr = F.when(pillar == p, m) if expr is None else expr.when(pillar == p, m)
+    return expr
+
+
 def phi_extreme_drivers(phi: DataFrame, frame: DataFrame) -> DataFrame:
     """Best and worst PHI pillar per property and period, and that pillar's best or worst metric."""
     j = phi.join(frame, ["PropertyKey", "month"], "left")
     pillars = list(PHI_DRIVERS)
     arr = _label_array(pillars, [F.col(p) for p in pillars])
     best, worst = _extreme(arr, False), _extreme(arr, True)
-
-    def metric_of(pillar: Column, weakest: bool) -> Column:
-        expr = None
-        for p, metrics in PHI_DRIVERS.items():
-            m = _extreme(_label_array([m for m, *_ in metrics],
-                                      [_scaled(k, F.col(m), lo, hi) for m, k, lo, hi in metrics]), weakest)
-            expr = F.when(pillar == p, m) if expr is None else expr.when(pillar == p, m)
-        return expr
-
-    bm, wm = metric_of(best, False), metric_of(worst, True)
+    bm, wm = _metric_of(best, False), _metric_of(worst, True)
     return j.select("PropertyKey", "month", best.alias("best_pillar"), bm.alias("best_metric"),
                     worst.alias("worst_pillar"), wm.alias("worst_metric"),
                     F.format_string("Strongest pillar %s (led by %s); weakest %s (held back by %s).",
                                     best, bm, worst, wm).alias("insight"))
 
 
-def phi_movers(phi: DataFrame) -> DataFrame:
-    """Most improved and sharpest declining pillar against the previous month.
+def phi_movers(phi: DataFrame, previous: DataFrame, frame: DataFrame) -> DataFrame:
+    """Most improved and sharpest declining pillar against as many days right before, each with its telling metric.
 
-    No gain gives a NULL improver; no fall reads as STABLE.  Ties go to the
-    pillar listed first.
+    ``previous`` has the pillars of those days.  No gain gives a NULL improver.
+    If no pillar fell, the decline reads STABLE and its metric is that of the
+    pillar that gained least; without anything to compare both are NULL.  Ties
+    go to the pillar listed first.
     """
     pillars = list(PHI_DRIVERS)
-    prev = phi.select("PropertyKey", F.add_months("month", 1).alias("month"),
-                      *[F.col(p).alias(f"prev_{p}") for p in pillars])
-    j = phi.join(prev, ["PropertyKey", "month"], "left")
+    keys = ["PropertyKey", "month"]
+    before = previous.select(*keys, *[F.col(p).alias(f"prev_{p}") for p in pillars])
+    j = phi.join(before, keys, "left").join(frame, keys, "left")
     changes = [F.col(p) - F.col(f"prev_{p}") for p in pillars]
-    gains = _label_array(pillars, [F.when(c > 0, c) for c in changes])
-    falls = _label_array(pillars, [F.when(c < 0, c) for c in changes])
-    up = _extreme(gains, False)
-    down = F.coalesce(_extreme(falls, True), F.lit("STABLE"))
-    return j.select("PropertyKey", "month", up.alias("most_improved"), down.alias("sharpest_decline"),
-                    F.format_string("Most improved: %s; sharpest decline: %s.",
-                                    F.coalesce(up, F.lit("none")), down).alias("insight"))
+    up = _extreme(_label_array(pillars, [F.when(c > 0, c) for c in changes]), False)
+    least = _extreme(_label_array(pillars, changes), True)
+    fell = F.least(*changes) < 0
+    down = F.when(least.isNotNull(), F.when(fell, least).otherwise("STABLE"))
+    told = j.select(*keys, up.alias("most_improved"), _metric_of(up, False).alias("improved_metric"), down.alias("sharpest_decline"),
+                    _metric_of(least, True).alias("declined_metric"))
+    return told.withColumn("insight", F.when(F.col("sharpest_decline").isNotNull(), F.format_string(
+        "Most improved: %s; sharpest decline: %s.", F.coalesce("most_improved", F.lit("none")), F.col("sharpest_decline"))))
 
 
 def gpi_scorecard(vs_portfolio: DataFrame, levels: DataFrame) -> DataFrame:

@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 from rentflow.operators import indexes as IX
 from rentflow.operators import insights as IN
 from rentflow.operators import measures as M
+from rentflow.operators.calendar import previous_periods
 from rentflow.session import materialize
 from rentflow.sources.tables import Warehouse
 
 
-def _frame(spark: SparkSession, root: str) -> DataFrame:
+def _periods(spark: SparkSession, root: str, before: bool = False) -> DataFrame:
+    """The reporting months, or as many days right before each."""
+    months = M.periods_for(Warehouse(spark, root).baseline_property_daily)
+    return previous_periods(months) if before else months
+
+
+def _frame(spark: SparkSession, root: str, before: bool = False) -> DataFrame:
     """The property x month input frame, written once to the checkpoint folder.
 
     It is one row per property and month, far smaller than the daily facts,
     and every index of a report reads it, so it is computed once per report.
     """
     w = Warehouse(spark, root)
-    bpd = w.baseline_property_daily
-    return materialize(IX.property_month_frame(w.baseline_marketing_daily, bpd, w.properties, M.periods_for(bpd)))
+    return materialize(IX.property_month_frame(w.baseline_marketing_daily, w.baseline_property_daily, w.properties, _periods(spark, root, before)))
 
 
 def opi_score(spark: SparkSession, root: str) -> DataFrame:
@@ -35,15 +41,18 @@ def phi_geo(spark: SparkSession, root: str) -> DataFrame:
     return IX.phi_geo(_frame(spark, root))
 
 
-def phi_funnel(spark: SparkSession, root: str) -> DataFrame:
+def _funnel(spark: SparkSession, root: str, before: bool = False) -> DataFrame:
     w = Warehouse(spark, root)
-    bpd = w.baseline_property_daily
-    return IX.phi_funnel(IX.funnel_frame(w.baseline_marketing_daily, bpd, M.periods_for(bpd)))
+    return IX.phi_funnel(IX.funnel_frame(w.baseline_marketing_daily, w.baseline_property_daily, _periods(spark, root, before)))
 
 
-def _phi(spark: SparkSession, root: str, frame: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    frame = frame if frame is not None else _frame(spark, root)
-    return IX.phi_score(IX.phi_operations(frame), phi_funnel(spark, root), IX.phi_geo(frame)), frame
+def phi_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return _funnel(spark, root)
+
+
+def _phi(spark: SparkSession, root: str, before: bool = False) -> tuple[DataFrame, DataFrame]:
+    frame = _frame(spark, root, before)
+    return IX.phi_score(IX.phi_operations(frame), _funnel(spark, root, before), IX.phi_geo(frame)), frame
 
 
 def phi_score(spark: SparkSession, root: str) -> DataFrame:
@@ -56,11 +65,13 @@ def phi_extreme_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phi_movers(spark: SparkSession, root: str) -> DataFrame:
-    return IN.phi_movers(phi_score(spark, root))
+    """Which health pillar of each property rose and fell most against as many days right before."""
+    phi, frame = _phi(spark, root)
+    return IN.phi_movers(phi, _phi(spark, root, before=True)[0], frame)
 
 
 def _gpi(spark: SparkSession, root: str, frame: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    pillars = IX.gpi_pillars(frame if frame is not None else _frame(spark, root))
+    pillars = IX.gpi_pillars(frame if frame is not None else _frame(spark, root), _frame(spark, root, before=True))
     return pillars, IX.gpi_levels(pillars, Warehouse(spark, root).properties)
 
 
