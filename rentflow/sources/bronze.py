@@ -13,17 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.sources.deliveries import delivered_paths, first_row
+from rentflow.sources.deliveries import delivered_paths, first_row, name_date
 
 DATED_FOLDER = r"/(\d{4}-\d{2}-\d{2})/[^/]+$"
-NAME_DATE = r"_(\d{8})\.[A-Za-z]+$"
 
 
 def _run_date(path: Column) -> Column:
     folder = F.regexp_extract(path, DATED_FOLDER, 1)
-    named = F.regexp_extract(path, NAME_DATE, 1)
     return F.coalesce(F.try_to_date(F.nullif(folder, F.lit("")), "yyyy-MM-dd"),
-                      F.try_to_date(F.nullif(named, F.lit("")), "yyyyMMdd"))
+                      name_date(path))
 
 
 def scan_bronze(spark: SparkSession, root: str, family: str, stem: str, dates: Sequence[str] | None = None,

@@ -11,6 +11,7 @@ from rentflow.operators import monitoring as MO
 from rentflow.plans import deliveries, jobs
 from rentflow.plans.run_log import recorded_run
 from rentflow.sources.tables import Warehouse
+from rentflow.streaming.deliveries import stream_deliveries
 
 NIGHT = dt.date(2025, 7, 1)
 EVENT = ("EventId long, RunId long, PipelineName string, RunDate date, EventTime timestamp_ntz, Status string, RowsExtracted long, "
@@ -116,3 +117,30 @@ def test_reloading_a_delivered_night_replaces_only_that_night(spark, tmp_path):
     rejects = spark.table(f"{prefix}_silver_quarantine").collect()
     assert sorted((r.run_date.day, r.reason) for r in rejects) == [(1, "INVALID_SPEND"), (2, "INVALID_PROPERTY")]
     assert all('"Campaign ID":"G1"' in r.raw_data for r in rejects)
+
+
+def test_files_are_loaded_as_they_arrive(spark, tmp_path):
+    prefix, target = _table(spark, tmp_path)
+    properties = spark.createDataFrame([(1, 1)], "PropertyKey long, IsActive int")
+    landing, header = tmp_path / "landing", "Bing\n\nCampaign ID,Time period,Spend,Property_ID\n"
+
+    def arrive(path, text):
+        file = landing / "site one" / "spend" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text)
+
+    def run():
+        stream_deliveries(spark, str(landing), properties, target, prefix, str(tmp_path / "checkpoint"))
+        return sorted((r.run_date.day, float(r.Spend)) for r in spark.table(f"{prefix}_fact_marketing_spend_daily").collect())
+
+    stream_deliveries(spark, str(landing), properties, target, prefix, str(tmp_path / "checkpoint"))  # nothing landed yet
+    arrive("bing_ads_export_20250701.csv", header + "B1,07/01/2025,5,1\n")
+    arrive("bing_ads_export_20250702.csv", header + "B1,07/02/2025,6,1\n")
+    assert run() == [(1, 5.0), (2, 6.0)]
+    assert run() == [(1, 5.0), (2, 6.0)]
+    arrive("2025-07-01/bing_ads_export_20250701.csv", header + "B1,07/01/2025,7,1\nB1,07/01/2025,1,1\n")  # late, and before the flat one
+    arrive("bing_ads_export_20250703.csv", "not a report")
+    assert run() == [(1, 8.0), (2, 6.0)]
+    assert [(r.run_date.day, r.reason, r.raw_data) for r in spark.table(f"{prefix}_silver_quarantine").collect()] == [(3, "NO_HEADER", "not a report")]
+    arrive("bing_ads_export_20250704.csv", header + "B1,07/04/2025,9,1\n")
+    assert run() == [(1, 8.0), (2, 6.0), (4, 9.0)]
