@@ -1,15 +1,16 @@
 """Benchmark decontamination: finds test items that leaked into training texts, also edited or paraphrased.
 
-Each test item gives seeds, the half of its word n-grams that are least likely
-by the corpus frequency of their words.  That measure does not depend on how
-often the item itself leaked.  Where a text shares a seed with an item, the
+Each test item gives seeds: its word trigrams, and those of its word pairs that
+are rare by the corpus frequency of their words.  That measure does not depend
+on how often the item itself leaked.  Words that no document has can match
+nothing and give no seed.  Where a text shares a seed with an item, the
 passage around it is aligned with the item word by word (Smith-Waterman), so
 replaced, dropped and inserted words only lower the score.
 """
 
 from __future__ import annotations
 
-from math import ceil, log
+from math import ceil, prod
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from rentflow.llm.texts import map_batches
 
 NGRAM = 3
 LEAST_WORDS = 8
+#: A word pair is rare if two words with these shares of documents meet by chance in fewer than one in a million.
+RARE_PAIR = 1e-6
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Characters of test items that one pass over the corpus looks for; a larger benchmark takes several passes.
 PASS_CHARS = 30_000_000
@@ -41,23 +44,26 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def seeds_of(items: dict[int, list[bytes]], frequency: dict[bytes, int]) -> dict[tuple, list[tuple[int, int]]]:
+def seeds_of(items: dict[int, list[bytes]], frequency: dict[bytes, int], documents: int) -> dict[tuple, list[tuple[int, int]]]:
     """For each seed n-gram, the items that have it and where."""
     seeds: dict[tuple, list[tuple[int, int]]] = {}
     for item, words in items.items():
-        chance = [log(1 + frequency.get(w, 0)) for w in words]
-        grams = [(sum(chance[k:k + NGRAM]), k) for k in range(len(words) - NGRAM + 1)]
-        for _, k in sorted(grams)[:ceil(len(grams) / 2)]:
-            seeds.setdefault(tuple(words[k:k + NGRAM]), []).append((item, k))
+        share = [frequency.get(w, 0) / max(documents, 1) for w in words]
+        for size in (2, NGRAM):
+            for k in range(len(words) - size + 1):
+                chance = prod(share[k:k + size])
+                if chance and (size == NGRAM or chance < RARE_PAIR):
+                    seeds.setdefault(tuple(words[k:k + size]), []).append((item, k))
     return seeds
 
 
 def _leaks(words: list[bytes], seeds: dict, items: dict[int, list[bytes]], threshold: float):
     """``(item, score, first word, last word)`` of the best-aligned passage for each item that reaches the threshold."""
     starts: dict[int, set[int]] = {}
-    for at, gram in enumerate(zip(*[words[k:] for k in range(NGRAM)])):
-        for item, k in seeds.get(gram, ()):
-            starts.setdefault(item, set()).add(at - k)
+    for size in (2, NGRAM):
+        for at, gram in enumerate(zip(*[words[k:] for k in range(size)])):
+            for item, k in seeds.get(gram, ()):
+                starts.setdefault(item, set()).add(at - k)
     for item, places in starts.items():
         wanted = items[item]
         slack = len(wanted) // 2
@@ -72,7 +78,7 @@ def _leaks(words: list[bytes], seeds: dict, items: dict[int, list[bytes]], thres
             covered = place + slack
             score, end = align(coded, passage)
             best = max(best, (score / (MATCH * len(wanted)), max(0, low + end - len(wanted)), low + end - 1))
-        if best[0] >= threshold:
+        if best[0] >= (threshold if len(wanted) >= LEAST_WORDS else 1):
             yield item, *best
 
 
@@ -80,9 +86,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) ->
     """``(doc_id, item_id, score, first_word, last_word)`` for each document and test item that leaked into it.
 
     ``score`` is the alignment score over that of a whole copy, from
-    ``threshold`` to 1.  Items with fewer than ``LEAST_WORDS`` words, null ones
-    among them, are too short to tell from chance and match nothing; equal
-    items match alike.  Null and empty texts match nothing.  Items are read in
+    ``threshold`` to 1.  Items with fewer than ``LEAST_WORDS`` words match only
+    as whole phrases, and those with fewer than ``NGRAM``, null ones among
+    them, match nothing; equal items match alike.  Null and empty texts match nothing.  Items are read in
     slices of bounded size, so that a benchmark of any size fits in memory.
     """
     kept = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
@@ -98,15 +104,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5) ->
 
 
 def _find(docs: DataFrame, texts: dict[tuple[int, int], str], threshold: float) -> DataFrame:
-    items = {key: words for key, text in texts.items() if len(words := words_of(text)) >= LEAST_WORDS}
-    seeds = seeds_of(items, document_frequency(docs, {w for words in items.values() for w in words}))
+    items = {key: words for key, text in texts.items() if len(words := words_of(text)) >= NGRAM}
+    seeds = seeds_of(items, document_frequency(docs, {w for words in items.values() for w in words}), docs.count())
 
     def start():
         def work(ids, texts):
             rows = []
             for doc, text in zip(ids, texts):
                 words = words_of(text or "")
-                if not seeds.keys().isdisjoint(zip(words, words[1:], words[2:])):
+                if not (seeds.keys().isdisjoint(zip(words, words[1:], words[2:])) and seeds.keys().isdisjoint(zip(words, words[1:]))):
                     rows += [(doc, item[0], *rest) for item, *rest in _leaks(words, seeds, items, threshold)]
             return list(zip(*rows)) if rows else [[] for _ in range(5)]
         return work
