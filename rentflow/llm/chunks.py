@@ -1,9 +1,9 @@
 """Substring deduplication with content-defined chunks.
 
-Texts are cut where a gear rolling hash over the last sixteen bytes says so,
-and only at white space.  Cuts depend on nearby text alone, so an insertion
+Texts are cut where a gear rolling hash over the last sixteen bytes says so, at
+white space if there is any, else between two characters.  Cuts depend on nearby text alone, so an insertion
 moves no cut but those beside it, and a passage that two documents share is cut
-alike in both.  Chunks are compared by a 128-bit digest; the document with the
+alike in both.  Chunks are compared by a 96-bit digest; the document with the
 smallest id keeps the passage, and later ones lose it.
 """
 
@@ -21,8 +21,8 @@ from rentflow.llm.texts import map_batches
 #: A fixed pseudo-random 16-bit number for each byte.
 GEAR = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(37)).astype(np.uint16)
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-LEAST, MOST = 24, 160
-CUT_BITS = 3
+LEAST, MOST = 20, 160
+CUT_BITS = 2
 
 
 def cuts(data: bytes) -> list[int]:
@@ -32,24 +32,19 @@ def cuts(data: bytes) -> list[int]:
     for width in (1, 2, 4, 8):
         rolling[width:] = rolling[width:] + (rolling[:-width] << np.uint16(width))
     wanted = np.flatnonzero(SPACES[code] & (rolling >> np.uint16(16 - CUT_BITS) == 0)) + 1
+    between = np.flatnonzero(code & 0xC0 != 0x80)  # where characters begin
     ends, last = [], 0
     for at in [*wanted.tolist(), len(data)]:
         while at - last > MOST:  # no cut in sight: white space is rare, or the text repeats itself
-            last = _character_end(data, last + MOST)
-            if last < at:
-                ends.append(last)
+            near = between[slice(*np.searchsorted(between, (last + LEAST, last + MOST + 1)))]
+            last = int(near[len(near) - 1 - rolling[near - 1][::-1].argmin()])
+            ends.append(last)
         if at - last >= LEAST or at == len(data):
             ends.append(at)
             last = at
     return ends
 
 
-def _character_end(data: bytes, at: int) -> int:
-    while at < len(data) and data[at] & 0xC0 == 0x80:
-        at += 1
-    return at
-
-
 def chunk_digests(docs: DataFrame) -> DataFrame:
     """``(high, low, doc_id, start, length)`` for every chunk of every text."""
     def start():
@@ -67,11 +62,11 @@ def chunk_digests(docs: DataFrame) -> DataFrame:
                 lengths += ends
             both = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             begins = np.array(starts, np.int32)
-            return both[:, 0], both[:, 1], np.array(owners, np.int64), begins, np.array(lengths, np.int32) - begins
+            return both[:, 0], both[:, 1].astype(np.int32), np.array(owners, np.int64), begins, np.array(lengths, np.int32) - begins
         return work
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null"), start,
-                       "high long, low long, doc_id long, start int, length int")
+                       "high long, low int, doc_id long, start int, length int")
 
 
 def repeated_spans(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
@@ -126,8 +121,9 @@ def remove_repeats(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
     treated as one document; rows with a null doc_id keep their text.  An
     existing column ``removed_bytes`` is replaced.
     """
-    spans = repeated_spans(docs, least_bytes).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
-    joined = docs.drop("removed_bytes").join(spans, F.col("doc_id") == F.col("_doc"), "left")
-    removed = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    cut = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without_spans("text", "_spans"))
-    return joined.withColumns({"text": cut, "removed_bytes": F.coalesce(removed, F.lit(0))}).drop("_doc", "_spans")
+    rows = docs.drop("removed_bytes")
+    both = rows.alias("d").join(repeated_spans(docs, least_bytes).alias("s"), F.col("d.doc_id") == F.col("s.doc_id"), "left")
+    spans, text = F.col("s.spans"), F.col("d.text")
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    cut = F.when(spans.isNull(), text).otherwise(without_spans(text, spans)).alias("text")
+    return both.select(*[cut if c == "text" else F.col(f"d.`{c}`") for c in rows.columns], F.coalesce(removed, F.lit(0)).alias("removed_bytes"))
