@@ -3,12 +3,14 @@
 A merge-type model joins neighbouring pieces, best score first, until nothing
 fits.  With dropout each candidate merge is skipped with a small chance, so
 that one word appears in several segmentations and a language model learns
-from all of them.  Here the chance is a hash keyed by the seed, the document's
-variant, the word and the place of the merge: a rerun, or another executor
-after a loss, gives the same tokens, and another seed gives others.
+from all of them.  Here the chance is a hash keyed by the seed, the word, the
+place of the merge and a draw that each occurrence gets from its text and its
+place there: a rerun, or another executor after a loss, gives the same tokens,
+and another seed gives others.
 
 Pieces never reach over a space or a line end, so words are segmented one by
-one, and each distinct word of a variant once.
+one.  A word has as many segmentations as there are draws, and a task works out
+each of them once.
 """
 
 from __future__ import annotations
@@ -233,11 +235,12 @@ def units(text: str) -> list[str]:
 
 
 class Encoder:
-    """Encodes and decodes whole texts; remembers the words of each variant."""
+    """Encodes and decodes whole texts; remembers the segmentations of each word."""
 
-    def __init__(self, model: PieceModel, dropout: float = 0.0, seed: int = 0, table: MergeTable | None = None):
+    def __init__(self, model: PieceModel, dropout: float = 0.0, seed: int = 0, table: MergeTable | None = None, draws: int = 32):
         self.model, self.table = model, table or MergeTable(model)
         self.limit, self.seed = round(dropout * 65_536), seed
+        self.draws = draws if self.limit else 1
         self.raw_lengths = np.array([len(r) for r in model.raw])
         self.raw_starts = np.cumsum(self.raw_lengths) - self.raw_lengths
         self.raw = np.frombuffer(b"".join(model.raw), np.uint8)
@@ -247,30 +250,44 @@ class Encoder:
         fixed = [[self.model.bytes[10]], [self.model.bytes[b] for b in SPACE.encode()]]
         self.flat, self.used = np.array(sum(fixed, []) + [0] * 4096, np.int32), 4
         self.starts, self.lengths = np.array([0, 1]), np.array([1, 3])
-        self.index: dict[int, dict[str, int]] = {}
+        self.index = {"\n\n": 0, SPACE: 1}
+        self.words, self.keys = ["\n\n", SPACE], np.zeros(2, np.int64)
+        self.known = np.repeat(np.array([0, 1], np.int32), self.draws)  # a segmentation for each word and draw, or -1
 
-    def encode_batch(self, texts: list[str], variant: int = 0) -> list[np.ndarray]:
+    def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; a space is put before its first word, as the model expects."""
         if len(self.starts) > CACHED_WORDS:
             self._forget()
-        index = self.index.setdefault(variant, {"\n\n": 0, SPACE: 1})
         split = [units(t) if t else [] for t in texts]
-        self._learn([w for w in set().union(*split) if w not in index], index, variant)
+        self._number([w for w in set().union(*split) if w not in self.index])
+        wanted = []
+        for text, parts in zip(texts, split):
+            word = np.fromiter(map(self.index.__getitem__, parts), np.int64, len(parts))
+            place = np.arange(len(parts), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ np.uint64(crc32((text or "").encode("utf-8", "surrogatepass")))
+            wanted.append(word * self.draws + (place * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(40)).astype(np.int64) % self.draws)
+        together = np.concatenate(wanted) if wanted else np.zeros(0, np.int64)
+        self._learn(np.unique(together[self.known[together] < 0]))
         out = []
-        for parts in split:
-            at = np.fromiter(map(index.__getitem__, parts), np.int64, len(parts))
+        for slots in wanted:
+            at = self.known[slots]
             out.append(gather(self.flat, self.starts[at], self.lengths[at]))
         return out
 
-    def _learn(self, fresh: list[str], index: dict[str, int], variant: int) -> None:
-        salt = (self.seed * 0x27D4EB2F + variant * 0x165667B1) & 0xFFFFFFFF
-        words = [w[1:] if w[:1] == "\n" else SPACE + w.replace(" ", SPACE) for w in fresh]
-        keys = [crc32(w.encode("utf-8", "surrogatepass")) ^ salt for w in words]
-        flat, lengths = segment_many(self.model, self.table, words, keys, self.limit)
+    def _number(self, fresh: list[str]) -> None:
+        self.index.update(zip(fresh, range(len(self.words), len(self.words) + len(fresh))))
+        plain = [w[1:] if w[:1] == "\n" else SPACE + w.replace(" ", SPACE) for w in fresh]
+        self.words += plain
+        self.keys = np.concatenate([self.keys, np.array([crc32(w.encode("utf-8", "surrogatepass")) for w in plain], np.int64)])
+        self.known = np.concatenate([self.known, np.full(len(fresh) * self.draws, -1, np.int32)])
+
+    def _learn(self, slots: np.ndarray) -> None:
+        word, draw = np.divmod(slots, self.draws)
+        keys = self.keys[word] ^ (self.seed * 0x27D4EB2F + draw * 0x165667B1 & 0xFFFFFFFF)
+        flat, lengths = segment_many(self.model, self.table, [self.words[w] for w in word.tolist()], keys.tolist(), self.limit)
         if self.used + len(flat) > len(self.flat):
             self.flat = np.concatenate([self.flat[:self.used], np.zeros(self.used + 2 * len(flat), np.int32)])
         self.flat[self.used:self.used + len(flat)] = flat
-        index.update(zip(fresh, range(len(self.starts), len(self.starts) + len(fresh))))
+        self.known[slots] = np.arange(len(self.starts), len(self.starts) + len(slots))
         self.starts = np.concatenate([self.starts, self.used + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.used += len(flat)
@@ -282,12 +299,12 @@ class Encoder:
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None, dropout: float = 0.1, seed: int = 1,
-                     variants: int = 2) -> DataFrame:
+                     draws: int = 32) -> DataFrame:
     """``(doc_id, n_tokens, lossless, ids)`` for every row of ``docs``.
 
     ``lossless`` tells that decoding gave the text back.  Null and empty texts
-    have no tokens.  The variant comes from the text, so equal texts have
-    equal tokens.  ``model_path`` defaults to ``piece_bpe_32k.model`` in the
+    have no tokens.  Each occurrence of a word gets one of ``draws`` draws by its
+    text and its place there, so equal texts have equal tokens.  ``model_path`` defaults to ``piece_bpe_32k.model`` in the
     folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     model = PieceModel(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
@@ -295,18 +312,14 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, dropout: fl
     table = MergeTable(model)
 
     def start():
-        encoder = Encoder(model, dropout, seed, table)
+        encoder = Encoder(model, dropout, seed, table, draws)
 
         def work(ids, texts):
-            tokens, lossless = [np.zeros(0, np.int32)] * len(texts), [True] * len(texts)
-            chosen = [crc32((t or "").encode("utf-8", "surrogatepass")) % variants for t in texts]
-            for variant in range(variants):
-                members = [k for k, v in enumerate(chosen) if v == variant]
-                for at in range(0, len(members), 500):
-                    part = members[at:at + 500]
-                    for k, found in zip(part, encoder.encode_batch([texts[k] or "" for k in part], variant)):
-                        lossless[k] = encoder.decode(found) == (texts[k] or "")
-                        tokens[k] = found
+            tokens, lossless = [], []
+            for at in range(0, len(texts), 500):
+                part = [t or "" for t in texts[at:at + 500]]
+                tokens += encoder.encode_batch(part)
+                lossless += [encoder.decode(found) == text for found, text in zip(tokens[at:], part)]
             lengths = np.array([len(t) for t in tokens], np.int64)
             offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             values = np.concatenate(tokens) if tokens else np.zeros(0, np.int32)

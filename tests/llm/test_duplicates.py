@@ -135,3 +135,31 @@ def test_links_are_found_when_no_partner_is_in_the_sample(spark, monkeypatch):
     rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
     found = sum(r.n_links for r in vectors.link_vectors(rows).collect())
     assert 0.98 * (near.sum() - len(points)) <= found <= near.sum() - len(points)
+
+
+def _removed_share(spark, passages, first, second):
+    """The share of passages found in the second text, and the share of their text that goes."""
+    rows = [(k, a + p + b) for k, (p, a, b) in enumerate(zip(passages, first, first[::-1]))]
+    rows += [(1000 + k, a + p + b) for k, (p, a, b) in enumerate(zip(passages, second, second[::-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    gone = [r.removed_bytes / len(passages[r.doc_id - 1000].encode()) for r in chunks.remove_repeats(docs).where("doc_id >= 1000").collect()]
+    return sum(g > 0 for g in gone) / len(gone), sum(gone) / len(gone)
+
+
+def test_short_passages_are_found_and_mostly_removed(spark):
+    rng = random.Random(12)
+    text = lambda n: [_words(rng, rng.randint(5, n)) + " " for _ in range(300)]
+    found, share = _removed_share(spark, [" ".join(_words(rng, 52).split()) + " " for _ in range(300)], text(40), text(90))
+    assert found >= 0.98 and share >= 0.75
+
+
+def test_passages_without_spaces_are_found_at_any_offset(spark):
+    rng = random.Random(13)
+    text = lambda low, high: ["".join(chr(rng.randint(0x4E00, 0x5E00)) for _ in range(rng.randint(low, high))) for _ in range(100)]
+    found, share = _removed_share(spark, text(600, 600), text(5, 300), text(5, 300))
+    assert found == 1 and share >= 0.75
+
+
+def test_columns_with_names_of_the_join_are_kept(spark):
+    docs = spark.createDataFrame([(1, "a b", 5, 6), (2, None, 7, 8)], "doc_id long, text string, _doc int, spans int")
+    assert sorted(map(tuple, chunks.remove_repeats(docs).collect())) == [(1, "a b", 5, 6, 0), (2, None, 7, 8, 0)]

@@ -108,3 +108,41 @@ def test_language_of_a_text_without_spaces_is_that_of_most_of_it(labelled, spark
     rows = [(1, "lomirane" * 9 + "kutzorwexpib" * 80), (2, "kutzorwexpib" * 6 + "lomirane" * 120)]
     found = language.predict_language(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert {r.doc_id: r.lang_pred for r in found} == {1: "bb", 2: "aa"}
+
+
+def test_a_frequent_word_has_many_segmentations():
+    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [f"{k} " + "international " * 40 for k in range(20)]
+    encoder = pieces.Encoder(model, 0.1, 3)
+    tokens = encoder.encode_batch(texts)
+    assert [encoder.decode(t) for t in tokens] == texts
+    assert all((a == b).all() for a, b in zip(tokens, pieces.Encoder(model, 0.1, 3).encode_batch(texts)))
+    encoder.encode_batch(["so international"])
+    word = encoder.index["international"] * encoder.draws
+    seen = encoder.known[word:word + encoder.draws]
+    kinds = {tuple(encoder.flat[encoder.starts[s]:encoder.starts[s] + encoder.lengths[s]].tolist()) for s in seen[seen >= 0]}
+    assert len(kinds) > 5
+
+
+def test_dropout_equals_word_by_word_merging():
+    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = [pieces.SPACE + "".join(random.Random(k).choices("aeinorst", k=3 + k % 9)) for k in range(300)]
+    keys = list(range(1000, 1300))
+    flat, lengths = pieces.segment_many(model, pieces.MergeTable(model), words, keys, 20_000)
+    ends = np.cumsum(lengths)
+    assert [tuple(flat[e - n:e].tolist()) for e, n in zip(ends, lengths)] == [pieces.segment(model, w, k, 20_000) for w, k in zip(words, keys)]
+
+
+def test_copies_that_the_alignment_accepts_are_all_found(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(5))
+    items = [[word() for _ in range(15)] for _ in range(60)]
+    # Three spaced-out words of each item are replaced, and occur in no document.
+    texts = [" ".join([word() for _ in range(9)] + [word() if k in (3, 7, 11) else w for k, w in enumerate(item)] + [word()]) for item in items]
+    thirds = [" ".join(word() if k % 3 == 2 and k < 14 else w for k, w in enumerate(item)) for item in items]
+    others = [" ".join(word() for _ in range(40)) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts + thirds + others)), "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] + [(90, "A short test item"), (91, "no no")], "item_id long, text string")
+    docs = docs.union(spark.createDataFrame([(9000, "this is a short test item."), (9001, "a short long test item, no no")], docs.schema))
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, bench).collect()}
+    assert found == {(i, i) for i in range(60)} | {(60 + i, i) for i in range(60)} | {(9000, 90)}
