@@ -69,6 +69,8 @@ def _leaks(words: list[bytes], seeds: dict, items: dict[int, list[bytes]], thres
         slack = len(wanted) // 2
         number = {w: k for k, w in enumerate(dict.fromkeys(wanted))}
         coded = np.array([number[w] for w in wanted])
+        counts = np.bincount(coded)
+        least = threshold if len(wanted) >= LEAST_WORDS else 1
         best, covered = (0.0, 0, 0), -1
         for place in sorted(places):
             if place <= covered:
@@ -76,9 +78,12 @@ def _leaks(words: list[bytes], seeds: dict, items: dict[int, list[bytes]], thres
             low = max(0, place - slack)
             passage = np.array([number.get(w, -1) for w in words[low:place + 2 * len(wanted) + slack]])
             covered = place + slack
+            shared = np.minimum(counts, np.bincount(passage[passage >= 0], minlength=len(counts))).sum()
+            if shared < least * len(wanted):  # too few common words for any alignment to reach the threshold
+                continue
             score, end = align(coded, passage)
             best = max(best, (score / (MATCH * len(wanted)), max(0, low + end - len(wanted)), low + end - 1))
-        if best[0] >= (threshold if len(wanted) >= LEAST_WORDS else 1):
+        if best[0] >= least:
             yield item, *best
 
 
