@@ -12,10 +12,13 @@ cluster:
   Where an anchor is so common that its blocks would crowd one task, they are
   dealt by the anchor with the text before or after it, and if that is common,
   too, each window by all its bytes.
-* **Deep-shallow sorting.** Within a task, suffixes are first sorted by their
-  leading eight bytes.  Groups that remain have long common prefixes.  As in a
-  blind trie, they are split only at places where their members differ; the
-  bytes between are never sorted on.
+* **Deep-shallow sorting.** Within a task, multikey quicksort parts the suffixes
+  by their first ``SHALLOW`` bytes.  Groups that remain have long common
+  prefixes, and a blind trie orders each: its nodes hold only the place where
+  their members first differ, and branch on the byte there.  All groups of a
+  task take each step together, as arrays.
+
+Digests only propose equal blocks; their bytes are compared before one is settled.
 """
 
 from __future__ import annotations
@@ -45,9 +48,13 @@ CROWD_BYTES = 16_000_000
 STEP, STRETCH = 262_144, 1024
 #: Every window has so many bytes before its anchor or after it.
 AROUND = (WINDOW - GRAM) // 2
-#: Digests that a partition remembers at most; then it begins anew and settles less by itself.
-REMEMBERED = 8_000_000
+#: Bytes that multikey quicksort looks at, a word at a time; blind tries take over behind them.
+SHALLOW = 2 * WORD
+#: Bytes of text that a partition remembers at most; then it begins anew and settles less by itself.
+REMEMBERED = 128_000_000
 ODD = 0x9E3779B97F4A7C15
+#: The smallest numbers with two, three, ... eight bytes.
+BYTE_STEPS = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)
 
 
 def grams(code: np.ndarray) -> np.ndarray:
@@ -101,6 +108,17 @@ def _digests(code: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return (sums[starts + lengths] - sums[starts]) * inverse[starts]
 
 
+def _same_text(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each stretch of ``text`` has the same bytes as the other one."""
+    same = lengths == sizes
+    check = np.flatnonzero(same & (starts != others))
+    for some in np.array_split(check, len(check) // 20_000 + 1):
+        if len(some):
+            equal = stretches(text, starts[some], lengths[some]) == stretches(text, others[some], lengths[some])
+            same[some] = np.logical_and.reduceat(equal, np.cumsum(lengths[some]) - lengths[some])
+    return same
+
+
 def pack(parts: list[tuple[np.ndarray, ...]]) -> bytes:
     """Blocks (documents, offsets, numbers of windows, places of the anchor, texts) as one compressed string."""
     docs, offsets, windows, rel, text = (np.concatenate(p) for p in zip(*parts))
@@ -126,35 +144,59 @@ def stretches(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     return flat[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def equal_windows(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that equal another one, in suffix order, and where each group of equal ones begins.
+def shallow_groups(words: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Multikey quicksort: parts groups of windows until each shares its first ``SHALLOW`` bytes.
 
-    ``words`` are the text's grams and ``places`` the windows' starts.
+    ``places`` are the windows' starts, group after group, and ``sizes`` the
+    groups' sizes.  Returns the numbers of the windows that are not alone in
+    their group, and the sizes of these groups.
     """
-    leading = words[places]
-    order = np.argsort(leading)
-    sorted_ = leading[order]
-    group = np.cumsum(np.concatenate([[True], sorted_[1:] != sorted_[:-1]])) - 1
-    order, group = _without_singles(order, group)
-    for depth in (*range(WORD, WINDOW - WORD, WORD), WINDOW - WORD):
-        if not len(order):
-            break
-        word = words[places[order] + depth]
-        begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        varies = np.minimum.reduceat(word, begins) != np.maximum.reduceat(word, begins)
-        sizes = np.diff(np.append(begins, len(order)))
-        open_ = np.flatnonzero(np.repeat(varies, sizes))
-        if len(open_):
-            within = open_[np.lexsort((word[open_], group[open_]))]
-            order[open_], word[open_] = order[within], word[within]
-            new = np.concatenate([[True], (group[1:] != group[:-1]) | (word[1:] != word[:-1])])
-            order, group = _without_singles(order, np.cumsum(new) - 1)
-    return order, np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(order) else np.zeros(0, np.int64)
-
-
-def _without_singles(order: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keep = np.bincount(group)[group] > 1
-    return order[keep], group[keep]
+    items, depth = np.arange(len(places)), np.zeros(len(sizes), np.int64)
+    done: list[tuple[np.ndarray, np.ndarray]] = []
+    while True:
+        deep = depth == SHALLOW
+        going = (sizes > 1) & ~deep
+        done.append((items[np.repeat(deep & (sizes > 1), sizes)], sizes[deep & (sizes > 1)]))
+        items, sizes, depth = items[np.repeat(going, sizes)], sizes[going], depth[going]
+        if not len(items):
+            return tuple(np.concatenate(part) for part in zip(*done))
+        ends = np.cumsum(sizes)
+        word = words[places[items] + np.repeat(depth, sizes)]
+        low, middle, high = word[ends - sizes], word[ends - sizes // 2 - 1], word[ends - 1]
+        pivot = np.repeat(np.maximum(np.minimum(low, high), np.minimum(np.maximum(low, high), middle)), sizes)
+        sides = word < pivot, word == pivot, word > pivot
+        sizes = np.concatenate([np.add.reduceat(side, ends - sizes, dtype=np.int64) for side in sides])
+        items = np.concatenate([items[side] for side in sides])
+        depth = np.concatenate([depth, depth + WORD, depth])
+
+
+def blind_tries(words: np.ndarray, places: np.ndarray, items: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Builds a blind trie over each group and returns its leaves with several windows, in the form of the groups."""
+    leaves: list[tuple[np.ndarray, np.ndarray]] = [(items[:0], sizes[:0])]
+    while len(items):
+        begins = np.cumsum(sizes) - sizes
+        at, first = places[items], np.repeat(places[items[begins]], sizes)
+        parting = np.full(len(items), WINDOW)
+        for depth in (WINDOW - WORD, *reversed(range(SHALLOW, WINDOW - WORD, WORD))):
+            differs = words[at + depth] ^ words[first + depth]
+            other = np.flatnonzero(differs)
+            parting[other] = depth + WORD - 1 - np.searchsorted(BYTE_STEPS, differs[other], "right")
+        node = np.minimum.reduceat(parting, begins)
+        leaf = node == WINDOW
+        leaves.append((items[np.repeat(leaf, sizes)], sizes[leaf]))
+        inner = np.repeat(~leaf, sizes)
+        items, node, sizes = items[inner], np.repeat(node, sizes)[inner], sizes[~leaf]
+        branch = np.repeat(np.arange(len(sizes)) << 8, sizes) | (words[places[items] + node] >> np.uint64(56)).astype(np.int64)
+        items, sizes = _grouped(items, branch)
+    return tuple(np.concatenate(part) for part in zip(*leaves))
+
+
+def _grouped(items: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The items whose key others have, too, group after group, and the groups' sizes."""
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    sizes = np.diff(np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))) if len(key) else np.zeros(0, np.int64)
+    return items[order[np.repeat(sizes > 1, sizes)]], sizes[sizes > 1]
 
 
 def _runs(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -233,33 +275,40 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
     """Rows ``(bucket, blocks, ranges)``: packed blocks to compare, and ranges that were settled where they were read."""
     crowded = crowded_keys(docs)
 
+    most = np.iinfo(np.int64).max
+
     def nothing_seen() -> list[np.ndarray]:
-        return [np.zeros(1, np.uint64), np.full(1, np.iinfo(np.int64).max)]
+        return [np.zeros(1, np.uint64), np.full(1, most), np.zeros(1, np.int64), np.zeros(1, np.int64)]
 
-    def batch(pieces: list[tuple[int, int, bytes]], seen: list[np.ndarray]):
-        """``seen`` holds the sorted digests of this partition's earlier blocks, and the smallest document of each."""
+    def batch(pieces: list[tuple[int, int, bytes]], seen: list[np.ndarray], memory: np.ndarray, used: int):
+        """``seen`` holds the sorted digests of this partition's earlier blocks, and for each the smallest document and
+        the place and length of its text in ``memory``, where this batch's text comes after ``used`` bytes."""
         sizes = np.array([len(data) for _, _, data in pieces])
         code = np.frombuffer(b"".join(data for _, _, data in pieces), np.uint8)
         owner, first, windows, anchor, key = keyed_blocks(code, np.cumsum(sizes), crowded)
         if not len(owner):
             return
-        if len(seen[0]) > REMEMBERED:
-            seen[:] = nothing_seen()
+        memory[used:used + len(code)] = code
         lengths = windows + WINDOW - 1
         doc = np.array([p[0] for p in pieces], np.int64)[owner]
         offset = first + (np.array([p[1] for p in pieces]) - np.cumsum(sizes) + sizes)[owner]
         digest = _digests(code, first, lengths) ^ (anchor - first).astype(np.uint64)
         order = np.lexsort((doc, digest))
         begins = np.flatnonzero(np.concatenate([[True], digest[order][1:] != digest[order][:-1]]))
-        fresh, least = digest[order][begins], doc[order][begins]
+        times = np.diff(np.append(begins, len(order)))
+        fresh = digest[order][begins]
         place = np.minimum(np.searchsorted(seen[0], fresh), len(seen[0]) - 1)
-        known = seen[0][place] == fresh
+        known = (seen[0][place] == fresh) & (seen[3][place] > 0)
+        where = np.where(known, seen[2][place], first[order][begins] + used)
+        size = np.where(known, seen[3][place], lengths[order][begins])
+        same = _same_text(memory, first[order] + used, lengths[order], np.repeat(where, times), np.repeat(size, times))
+        least = np.minimum.reduceat(np.where(same, doc[order], most), begins)
         least = np.where(known, np.minimum(least, seen[1][place]), least)
         settled = np.zeros(len(order), bool)
-        settled[order] = doc[order] > np.repeat(least, np.diff(np.append(begins, len(order))))
+        settled[order] = same & (doc[order] > np.repeat(least, times))
         seen[1][place[known]] = least[known]
         merged = np.argsort(np.concatenate([seen[0], fresh[~known]]), kind="stable")
-        seen[:] = [np.concatenate([old, new[~known]])[merged] for old, new in zip(seen, (fresh, least))]
+        seen[:] = [np.concatenate([old, new[~known]])[merged] for old, new in zip(seen, (fresh, least, where, size))]
         keep = np.flatnonzero(~settled)
         bucket = ((key[keep] * np.uint64(ODD) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
         if settled.any():
@@ -273,7 +322,7 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
             yield int(bucket[low]), (doc[k], offset[k], windows[k], anchor[k] - first[k], text), None
 
     def start():
-        seen = nothing_seen()
+        seen, memory, used = nothing_seen(), np.empty(REMEMBERED, np.uint8), 0
 
         def work(ids, texts):
             rows, pieces, size = [], [], 0
@@ -281,8 +330,12 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
             held = 0
 
             def settle(pieces):
-                nonlocal held
-                for bucket, blocks, ranges in batch(pieces, seen):
+                nonlocal held, used
+                size = sum(len(data) for _, _, data in pieces)
+                if used + size > REMEMBERED:
+                    seen[:], used = nothing_seen(), 0
+                before, used = used, used + size
+                for bucket, blocks, ranges in batch(pieces, seen, memory, before):
                     if blocks is None:
                         rows.append((bucket, None, ranges))
                     else:
@@ -356,8 +409,31 @@ def _in_several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def _compare(parts: list[list[np.ndarray]]):
     """Yields the ranges found among the packed blocks of one bucket."""
     docs, offsets, windows, rel, text = (np.concatenate(p) for p in zip(*parts))
-    lengths = windows.astype(np.int64) + WINDOW - 1
-    starts = np.cumsum(lengths) - lengths
+    windows = windows.astype(np.int64)
+    lengths = windows + WINDOW - 1
+    ends = np.cumsum(lengths)
+    # Equal blocks are looked at once, as the smallest document's.
+    raw, numbers = text.tobytes(), {}
+    block = np.array([numbers.setdefault((raw[end - size:end], at), len(numbers))
+                      for end, size, at in zip(ends.tolist(), lengths.tolist(), rel.tolist())])
+    least = np.full(len(numbers), np.iinfo(np.int64).max)
+    np.minimum.at(least, block, docs)
+    one = np.zeros(len(numbers), np.int64)
+    one[block] = np.arange(len(block))
+    gone = _in_smaller(text, (ends - lengths)[one], windows[one], rel[one], least)
+    begins = np.cumsum(windows[one]) - windows[one]
+    for some in np.array_split(np.arange(len(block)), windows.sum() // SORTED_AT_ONCE + 1):
+        count = windows[some]
+        removed = stretches(gone, begins[block[some]], count) | np.repeat(docs[some] > least[block[some]], count)
+        inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        if removed.any():
+            yield _runs(np.repeat(docs[some], count)[removed], (np.repeat(offsets[some], count) + inner)[removed])
+
+
+def _in_smaller(text: np.ndarray, starts: np.ndarray, windows: np.ndarray, rel: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each window of these different blocks, whether a block of a smaller document has it, too."""
+    gone = np.zeros(windows.sum(), bool)
+    begins = np.cumsum(windows) - windows
     at = starts + rel
     anchor = anchor_of(_words_at(text, at))
     # A window has at least 22 bytes before or after its anchor, so it can only equal a window of another
@@ -367,25 +443,27 @@ def _compare(parts: list[list[np.ndarray]]):
     order = np.flatnonzero(after | before)
     order = order[np.argsort(anchor[order], kind="stable")]
     group = anchor[order]
-    docs, offsets, windows, lengths = docs[order], offsets[order], windows[order].astype(np.int64), lengths[order]
-    words = grams(stretches(text, starts[order], lengths))
-    starts = np.cumsum(lengths) - lengths
-    total = np.cumsum(windows)
-    at = 0
-    while at < len(order):
+    total = np.cumsum(windows[order])
+    low = 0
+    while low < len(order):
         # As many whole anchor groups as are sorted at once.
-        last = int(np.searchsorted(total, (total[at - 1] if at else 0) + SORTED_AT_ONCE))
-        end = int(np.searchsorted(group, group[min(last, len(order) - 1)], "right"))
-        chosen = slice(at, end)
-        count = windows[chosen]
+        last = int(np.searchsorted(total, (total[low - 1] if low else 0) + SORTED_AT_ONCE))
+        high = int(np.searchsorted(group, group[min(last, len(order) - 1)], "right"))
+        chosen = order[low:high]
+        count, lengths = windows[chosen], windows[chosen] + WINDOW - 1
+        words = grams(stretches(text, starts[chosen], lengths))
         inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        doc = np.repeat(docs[chosen], count)
-        same, groups = equal_windows(words, np.repeat(starts[chosen], count) + inner)
+        # Equal windows have the same anchor at the same place.
+        number = np.cumsum(np.concatenate([[0], group[low + 1:high] != group[low:high - 1]]))
+        items, sizes = _grouped(np.arange(len(inner)), np.repeat(number * 256 + rel[chosen], count) - inner)
+        places = (np.repeat(np.cumsum(lengths) - lengths, count) + inner)[items]
+        same, sizes = blind_tries(words, places, *shallow_groups(words, places, sizes))
         if len(same):
-            least = np.minimum.reduceat(doc[same], groups)
-            gone = same[doc[same] > np.repeat(least, np.diff(np.append(groups, len(same))))]
-            yield _runs(doc[gone], (np.repeat(offsets[chosen], count) + inner)[gone])
-        at = end
+            doc = np.repeat(docs[chosen], count)[items[same]]
+            later = doc > np.repeat(np.minimum.reduceat(doc, np.cumsum(sizes) - sizes), sizes)
+            gone[(np.repeat(begins[chosen], count) + inner)[items[same[later]]]] = True
+        low = high
+    return gone
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:

@@ -163,3 +163,26 @@ def test_passages_without_spaces_are_found_at_any_offset(spark):
 def test_columns_with_names_of_the_join_are_kept(spark):
     docs = spark.createDataFrame([(1, "a b", 5, 6), (2, None, 7, 8)], "doc_id long, text string, _doc int, spans int")
     assert sorted(map(tuple, chunks.remove_repeats(docs).collect())) == [(1, "a b", 5, 6, 0), (2, None, 7, 8, 0)]
+
+
+def test_quicksort_and_blind_tries_find_exactly_the_equal_windows():
+    rng = random.Random(4)
+    parts = ["".join(rng.choice("ab") for _ in range(rng.choice((7, 19, 33, 61)))) for _ in range(12)]
+    text = "".join(rng.choice(parts) for _ in range(400)) + "a" * 200
+    places = np.arange(len(text) - 49)
+    words = suffixes.grams(np.frombuffer(text.encode(), np.uint8))
+    items, sizes = suffixes.blind_tries(words, places, *suffixes.shallow_groups(words, places, np.array([len(places)])))
+    wanted = {}
+    for at in places.tolist():
+        wanted.setdefault(text[at:at + 50], set()).add(at)
+    found = {frozenset(group.tolist()) for group in np.split(items, np.cumsum(sizes)[:-1])}
+    assert found == {frozenset(group) for group in wanted.values() if len(group) > 1}
+
+
+def test_blocks_with_one_digest_but_other_bytes_are_not_settled(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "_digests", lambda code, starts, lengths: np.zeros(len(starts), np.uint64))
+    rng = random.Random(14)
+    rows = [(i, _words(rng, 40)) for i in range(30)]
+    rows += [(40 + i, rows[i][1]) for i in range(5)]
+    found = suffixes.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == {i: text if i < 40 else "" for i, text in rows}
