@@ -1,13 +1,13 @@
 """License notices in texts: fixed phrases, and an exact set-similarity join with notice templates.
 
 A block matches a template when it holds at least ``threshold`` of the
-template's distinct words.  Blocks are the lines of a text and, as notices are
-often wrapped, overlapping windows across its line ends, a little longer than
-the longest template.  The join is exact and checks few blocks.  Words are ordered by how many documents have them, rarest first:
+template's distinct words.  Blocks are all runs of words a quarter longer than
+the template, wherever lines end.  The join is exact and checks few blocks.
+Words are ordered by how many documents have them, rarest first:
 
 * prefix filter: a matching block has one of the template's first
   ``size - needed + 1`` words, so other blocks are never looked at;
-* length filter: it has at least ``needed`` distinct words;
+* length filter: the text has at least ``needed`` distinct words;
 * positional filter: if a template's first shared word stands at place ``i``,
   the rest can add at most ``size - i`` words.
 """
@@ -28,17 +28,22 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 NOTICES = (
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("apache", "you may not use this file except in compliance with the License"),
+    ("agpl", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
     ("mpl", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
-BLOCK_WORDS = 200
 #: Bytes to word bytes: digits, lower-case letters and everything outside ASCII stay, A-Z become lower case.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -66,46 +71,46 @@ class NoticeIndex:
     """Templates by the words of their prefixes, for words ordered by document frequency."""
 
     def __init__(self, notices, frequency: dict[bytes, int], threshold: float):
-        self.templates, self.by_word = [], {}
-        self.longest = max((len(words_of(notice)) for _, notice in notices), default=0)
+        self.templates, self.by_word, self.vocabulary = [], {}, set()
         for label, notice in notices:
-            order = sorted(set(words_of(notice)), key=lambda w: (frequency.get(w, 0), w))
+            words = words_of(notice)
+            order = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
             needed = ceil(threshold * len(order) - 1e-9)
             for place, word in enumerate(order[:len(order) - needed + 1]):
                 self.by_word.setdefault(word, []).append((len(self.templates), place))
-            self.templates.append((label, order, needed))
+            self.templates.append((label, order, needed, ceil(1.25 * len(words))))
+            self.vocabulary.update(words)
 
-    def matches(self, block: set[bytes]) -> dict[str, float]:
-        """The labels of all templates that the block's words contain well enough, with the containment."""
+    def matches(self, words: list[bytes], distinct: set[bytes]) -> dict[str, float]:
+        """The labels of all templates that some block of a text contains well enough, with the best containment."""
         found: dict[str, float] = {}
         first: dict[int, int] = {}
-        for word in block & self.by_word.keys():
+        for word in distinct & self.by_word.keys():
             for template, place in self.by_word[word]:
                 first[template] = min(place, first.get(template, place))
+        known = None
         for template, place in first.items():
-            label, order, needed = self.templates[template]
-            if len(block) >= needed and len(order) - place >= needed:
-                shared = sum(w in block for w in order[place:])
+            label, order, needed, span = self.templates[template]
+            if len(distinct) >= needed and len(order) - place >= needed and sum(w in distinct for w in order[place:]) >= needed:
+                known = known or [(at, w) for at, w in enumerate(words) if w in self.vocabulary]
+                shared = most_shared(known, set(order), span)
                 if shared >= needed:
                     found[label] = max(found.get(label, 0.0), shared / len(order))
         return found
 
 
-def _blocks(text: str, all_words: list[bytes], longest: int):
-    """The distinct words of each line, and of windows across lines that hold any notice of ``longest`` words whole.
-
-    Long lines are read as overlapping windows of ``BLOCK_WORDS`` words.
-    """
-    lines = text.splitlines()
-    if len(lines) > 1:
-        step = longest // 4 + 1
-        size = longest + 2 * step
-        for at in range(0, max(1, len(all_words) - size + step), step):
-            yield set(all_words[at:at + size])
-    for line in lines:
-        words = words_of(line)
-        for at in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-            yield set(words[at:at + BLOCK_WORDS])
+def most_shared(places: list[tuple[int, bytes]], wanted: set[bytes], span: int) -> int:
+    """The most distinct wanted words within ``span`` consecutive words, given the places of words in a text."""
+    latest: dict[bytes, int] = {}
+    most = 0
+    for at, word in places:
+        if word in wanted:
+            latest.pop(word, None)
+            latest[word] = at  # the word seen longest ago stands first
+            while latest[oldest := next(iter(latest))] <= at - span:
+                del latest[oldest]
+            most = max(most, len(latest))
+    return most
 
 
 def document_frequency(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
@@ -137,16 +142,14 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, threshold: float = 0.9) -> D
     phrase_ends = {p.split()[-1].encode() for p in PHRASES}
 
     def scan(text: str | None) -> tuple:
-        text = text or ""
-        words = words_of(text)
+        words = words_of(text or "")
         distinct = set(words)
         places = phrase_places(words) if distinct & phrase_ends else []
         found = {label: 1.0 for _, label in places}
         base = ",".join(sorted(found))
         if not distinct.isdisjoint(index.by_word):
-            for block in _blocks(text, words, index.longest):
-                for label, share in index.matches(block).items():
-                    found[label] = max(found.get(label, 0.0), share)
+            for label, share in index.matches(words, distinct).items():
+                found[label] = max(found.get(label, 0.0), share)
         starts = [p for p, _ in places]
         return (len(words), len(places), min(starts, default=None), max(starts, default=None), base,
                 ",".join(sorted(found)), max(found.values(), default=0.0))

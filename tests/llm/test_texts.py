@@ -53,6 +53,29 @@ def test_wrapped_notices_are_found(spark):
     assert {r.doc_id: r.labels for r in found} == {1: "mit", 2: "bsd", 3: ""}
 
 
+def test_notices_equal_all_windows_and_ignore_line_ends(spark):
+    rng = random.Random(21)
+    notices = (("one", "a b c d e f g h i j"), ("two", "a c k l m"), ("three", "b b d n o p q r s t u v"))
+    texts = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.choice((0, 3, 12, 40, 300)))) for _ in range(150)]
+    texts += [" ".join(rng.sample(n.split(), len(n.split())) + ["x"] * 9) for _, n in notices]
+
+    def labels(text):
+        words, found = text.split(), set()
+        for label, notice in notices:
+            wanted, span = set(notice.split()), -(-5 * len(notice.split()) // 4)
+            if any(len(wanted & set(words[at:at + span])) >= 0.7 * len(wanted) - 1e-9 for at in range(len(words))):
+                found.add(label)
+        return ",".join(sorted(found))
+
+    for end in " ", "\n":
+        rows = spark.createDataFrame([(i, t.replace(" ", end)) for i, t in enumerate(texts)], "doc_id long, text string")
+        found = {r.doc_id: r.labels for r in licenses.scan_licenses(rows, notices, 0.7).collect()}
+        assert found == {i: labels(t) for i, t in enumerate(texts)}
+    # Made up: the words of a notice, far apart in one line.
+    apart = "Someone studied at MIT and got a driving license last year before the album was released under another name"
+    assert licenses.scan_licenses(spark.createDataFrame([(1, apart)], "doc_id long, text string")).first().labels == ""
+
+
 def test_edited_test_items_are_found(spark, odd_docs):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefghijklm") for _ in range(5))
