@@ -10,6 +10,10 @@ Every pair met in a visited cell is verified by its cosine in double precision.
 Cells travel as blocks of bounded size, and blocks are compared as matrices, so
 a crowded cell becomes many tasks.  A block pair gives link counts and local
 groups, one row for each vector and never one for each pair.
+
+Vectors are compared with those of their own length.  The most common length
+and all with many vectors have an index each; the vectors of another length
+share one cell, so all of them are compared.
 """
 
 from __future__ import annotations
@@ -30,6 +34,10 @@ SAMPLE = 12_000
 TUNED_QUERIES = 800
 #: With fewer known links than this, made-up ones at the least cosine join them, so that no few links set the visits.
 FEWEST_LINKS = 400
+#: Up to so many vectors of a less common length are all compared with each other.
+COMPARED_WHOLE = 20_000
+#: A cell's number stands below its vectors' length in one key.
+CELL_BITS = 20
 
 
 @dataclass
@@ -130,9 +138,21 @@ def tune_visits(index: MultiIndex, reps: DataFrame, ids: np.ndarray, queries: np
     return order[int(np.searchsorted(reached, recall * reached[-1] - 1e-9))]
 
 
-def _unit(values, size: int | None = None) -> np.ndarray | None:
+def _index_for(reps: DataFrame, total: int, cosine: float, recall: float) -> MultiIndex:
+    """An index fitted on a sample of ``total`` vectors of one length, with its visits set by all of them."""
+    drawn = reps.where(draw(F.col("rep")) < SAMPLE / total).orderBy("rep").select("rep", "unit").collect()
+    if len(drawn) < 2:
+        drawn = reps.select("rep", "unit").limit(SAMPLE).collect()
+    sample = np.array([np.frombuffer(r["unit"]) for r in drawn])
+    index = fit_index(sample, total)
+    asked = np.unique(np.linspace(0, len(drawn) - 1, TUNED_QUERIES).astype(int))
+    index.visits = tune_visits(index, reps, np.array([drawn[k]["rep"] for k in asked]), sample[asked], cosine, recall)
+    return index
+
+
+def _unit(values) -> np.ndarray | None:
     """The vector at length one, or null if it can't be compared with others."""
-    if not values or None in values or (size and len(values) != size):
+    if not values or None in values:
         return None
     vector = np.array(values, np.float64)
     if not np.isfinite(vector).all() or not vector.any():
@@ -164,21 +184,16 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.995)
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is
     the smallest vec_id reachable and ``kept`` marks that vector.  Vectors that
-    are null, empty, zero, hold null or non-finite components, or differ from
-    the usual length link with nothing.  Rows with a null vec_id are left out.
-    The codebooks are fitted on about ``SAMPLE`` vectors; all are indexed.  The
+    are null, empty, zero or hold null or non-finite components link with
+    nothing, and so do vectors of different lengths.  Repeated rows link with
+    each other; rows with a null vec_id are left out.  The codebooks are fitted on about ``SAMPLE`` vectors; all are indexed.  The
     visits are set by all links of about ``TUNED_QUERIES`` vectors.
     """
     rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), "embedding")
-    usual = rows.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    size = usual["n"]
 
     def units():
         def work(ids, values):
-            found = [_unit(v, size) for v in values]
+            found = [_unit(v) for v in values]
             return (ids, [None if u is None else blake2b((np.round(u, 15) + 0.0).tobytes(), digest_size=16).digest() for u in found],
                     [None if u is None else u.tobytes() for u in found])
         return work
@@ -186,21 +201,15 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.995)
     known = materialize(map_batches(rows, units, "vec_id long, key binary, unit binary"))
     reps = known.where("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.min_by("unit", "vec_id").alias("unit"))
-    reps = materialize(reps)
-    total = reps.count()
-    drawn = reps.where(draw(F.col("rep")) < SAMPLE / max(total, 1)).orderBy("rep").select("rep", "unit").collect()
-    if len(drawn) < 2:
-        drawn = reps.select("rep", "unit").limit(SAMPLE).collect()
-    links = groups = None
-    if drawn:
-        sample = np.array([np.frombuffer(r["unit"]) for r in drawn])
-        index = fit_index(sample, total)
-        asked = np.unique(np.linspace(0, len(drawn) - 1, TUNED_QUERIES).astype(int))
-        index.visits = tune_visits(index, reps, np.array([drawn[k]["rep"] for k in asked]), sample[asked], cosine, recall)
-        links, groups = _find_links(reps, index, cosine)
-    if links is None:
+    reps = materialize(reps.withColumn("size", (F.octet_length("unit") / 8).cast("int")))
+    sizes = reps.groupBy("size").agg(F.count("*").alias("n"))
+    usual = sizes.orderBy(F.desc("n"), "size").first()
+    if usual is None:
         return known.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                             F.lit(True).alias("kept"))
+    large = {r["size"]: r["n"] for r in [usual, *sizes.where(F.col("n") > COMPARED_WHOLE).collect()]}
+    indexes = {size: _index_for(reps.where(F.col("size") == size), n, cosine, recall) for size, n in large.items()}
+    links, groups = _find_links(reps, indexes, cosine)
     whole = reps.select("key", "rep", "copies").join(links, "rep", "left").join(groups, F.col("rep") == F.col("node"), "left")
     whole = whole.select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                          F.coalesce("component", "rep").alias("component_id"))
@@ -209,18 +218,26 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.995)
     return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _find_links(reps: DataFrame, index: MultiIndex, cosine: float) -> tuple[DataFrame, DataFrame]:
+def _find_links(reps: DataFrame, indexes: dict[int, MultiIndex], cosine: float) -> tuple[DataFrame, DataFrame]:
     """Links of each distinct vector, counted with copies, and the linked groups."""
     def routes():
         def work(ids, copies, units):
-            if not ids:
-                return [[] for _ in range(5)]
-            vectors = np.array([np.frombuffer(u) for u in units])
-            return ids, copies, index.home(vectors), index.route(vectors).tolist(), units
+            sizes = np.array([len(u) // 8 for u in units], np.int64)
+            homes, ways = np.zeros(len(ids), np.int64), [None] * len(ids)
+            for size in np.unique(sizes).tolist():
+                chosen, index = np.flatnonzero(sizes == size), indexes.get(size)
+                home, route = np.zeros(len(chosen), np.int64), np.zeros((len(chosen), 1), np.int64)
+                if index:
+                    vectors = np.array([np.frombuffer(units[k]) for k in chosen])
+                    home, route = index.home(vectors), index.route(vectors)
+                homes[chosen] = home + (size << CELL_BITS)
+                for k, way in zip(chosen, (route + (size << CELL_BITS)).tolist()):
+                    ways[k] = way
+            return ids, copies, homes, ways, units
         return work
 
     routed = materialize(map_batches(reps.select("rep", "copies", "unit"), routes,
-                                     "rep long, copies long, home int, route array<int>, unit binary"))
+                                     "rep long, copies long, home long, route array<long>, unit binary"))
     stored = routed.withColumn("cell", F.col("home"))
     probes = routed.withColumn("cell", F.explode("route"))
     count = lambda rows: rows.groupBy("cell").agg(F.count("*").alias("n"))  # as small as the codebooks

@@ -125,6 +125,20 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[a].n_links == 0 and found[a].kept for a in sorted(found)[-6:])
 
 
+def test_vectors_of_every_length_are_linked_among_themselves(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "COMPARED_WHOLE", 30)
+    rng = np.random.default_rng(2)
+    points = []
+    for size, n in ((8, 60), (5, 40), (3, 12), (1, 3)):
+        some = rng.normal(size=(n // 2 + 1, size))
+        points += [p.tolist() for p in np.concatenate([some, some[:n // 2] * 2 + 1e-3])]
+    rows = spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<double>")
+    cosine = lambda a, b: np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)
+    wanted = {i: sum(i != j and len(a) == len(b) and cosine(a, b) >= 0.9 for j, b in enumerate(points)) for i, a in enumerate(points)}
+    assert {r.vec_id: r.n_links for r in vectors.link_vectors(rows, recall=1.0).collect()} == wanted
+    assert vectors.link_vectors(rows.limit(0)).count() == 0
+
+
 def test_links_are_found_when_no_partner_is_in_the_sample(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SAMPLE", 150)
     rng = np.random.default_rng(6)
