@@ -38,7 +38,7 @@ WINDOW = 50
 #: Bytes of an anchor, and of the numbers that texts are compared by.
 GRAM, WORD = 6, 8
 REACH = WINDOW - GRAM + 1
-BATCH_BYTES = 1_500_000
+BATCH_BYTES = 1_000_000
 #: Bytes of blocks that are packed together; larger packs compress better.
 PACKED_BYTES = 16_000_000
 BUCKET_BYTES = 3_000_000
@@ -51,7 +51,7 @@ AROUND = (WINDOW - GRAM) // 2
 #: Bytes that multikey quicksort looks at, a word at a time; blind tries take over behind them.
 SHALLOW = 2 * WORD
 #: Bytes of text that a partition remembers at most; then it begins anew and settles less by itself.
-REMEMBERED = 128_000_000
+REMEMBERED = 16_000_000
 ODD = 0x9E3779B97F4A7C15
 #: The smallest numbers with two, three, ... eight bytes.
 BYTE_STEPS = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)
@@ -90,29 +90,31 @@ def blocks_of(code: np.ndarray, ends: np.ndarray):
     """
     begins = np.concatenate([[0], ends[:-1]])
     counts = np.maximum(ends - begins - WINDOW + 1, 0)
-    owner = np.repeat(np.arange(len(ends)), counts)
-    places = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    at = anchors(grams(code))[places]
-    new = np.ones(len(places), bool)
-    new[1:] = (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])
-    first = np.flatnonzero(new)
-    return owner[first], places[first], np.diff(np.append(first, len(places))), at[first]
-
-
-def _digests(code: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each stretch."""
-    powers = np.cumprod(np.full(len(code) + 1, ODD, np.uint64))
-    spread = (code.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((spread ^ spread >> np.uint64(31)) * powers[:-1])])
-    inverse = np.cumprod(np.full(len(code) + 1, pow(ODD, -1, 1 << 64), np.uint64))
-    return (sums[starts + lengths] - sums[starts]) * inverse[starts]
+    at = anchors(grams(code))
+    new = np.ones(len(at), bool)
+    new[1:] = at[1:] != at[:-1]
+    new[begins[counts > 0]] = True
+    # The last places of each text begin no window.
+    stops = begins + counts
+    within = np.zeros(len(at) + 1, np.int8)
+    np.add.at(within, begins[counts > 0], 1)
+    np.add.at(within, stops[counts > 0], -1)
+    first = np.flatnonzero(new & np.cumsum(within[:-1], dtype=np.int8).astype(bool))
+    owner = np.searchsorted(ends, first, "right")
+    return owner, first, np.minimum(np.append(first[1:], len(at)), stops[owner]) - first, at[first]
+
+
+def _digests(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each block's text, from the grams of the whole text."""
+    last = starts + lengths - WORD
+    return _joined(*(words[np.minimum(starts + at, last)] for at in range(0, WINDOW + REACH - 1, WORD)))
 
 
 def _same_text(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Whether each stretch of ``text`` has the same bytes as the other one."""
     same = lengths == sizes
     check = np.flatnonzero(same & (starts != others))
-    for some in np.array_split(check, len(check) // 20_000 + 1):
+    for some in np.array_split(check, len(check) // 4_000 + 1):
         if len(some):
             equal = stretches(text, starts[some], lengths[some]) == stretches(text, others[some], lengths[some])
             same[some] = np.logical_and.reduceat(equal, np.cumsum(lengths[some]) - lengths[some])
@@ -256,7 +258,7 @@ def crowded_keys(docs: DataFrame) -> np.ndarray:
 def keyed_blocks(code: np.ndarray, ends: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
     """What :func:`blocks_of` returns, and the key that each block is dealt by; equal windows have equal keys."""
     blocks = blocks_of(code, ends)
-    blocks = *blocks, anchor_of(grams(code)[blocks[3]])
+    blocks = *blocks, anchor_of(_words_at(code, blocks[3]))
     common = np.isin(blocks[4], crowded)
     if not common.any():
         return blocks
@@ -278,7 +280,7 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
     most = np.iinfo(np.int64).max
 
     def nothing_seen() -> list[np.ndarray]:
-        return [np.zeros(1, np.uint64), np.full(1, most), np.zeros(1, np.int64), np.zeros(1, np.int64)]
+        return [np.zeros(1, np.uint64), np.full(1, most), np.zeros(1, np.int32), np.zeros(1, np.uint8)]
 
     def batch(pieces: list[tuple[int, int, bytes]], seen: list[np.ndarray], memory: np.ndarray, used: int):
         """``seen`` holds the sorted digests of this partition's earlier blocks, and for each the smallest document and
@@ -292,15 +294,15 @@ def _deal(docs: DataFrame, buckets: int) -> DataFrame:
         lengths = windows + WINDOW - 1
         doc = np.array([p[0] for p in pieces], np.int64)[owner]
         offset = first + (np.array([p[1] for p in pieces]) - np.cumsum(sizes) + sizes)[owner]
-        digest = _digests(code, first, lengths) ^ (anchor - first).astype(np.uint64)
+        digest = _digests(grams(code), first, lengths) ^ (anchor - first).astype(np.uint64)
         order = np.lexsort((doc, digest))
         begins = np.flatnonzero(np.concatenate([[True], digest[order][1:] != digest[order][:-1]]))
         times = np.diff(np.append(begins, len(order)))
         fresh = digest[order][begins]
         place = np.minimum(np.searchsorted(seen[0], fresh), len(seen[0]) - 1)
         known = (seen[0][place] == fresh) & (seen[3][place] > 0)
-        where = np.where(known, seen[2][place], first[order][begins] + used)
-        size = np.where(known, seen[3][place], lengths[order][begins])
+        where = np.where(known, seen[2][place], first[order][begins] + used).astype(np.int32)
+        size = np.where(known, seen[3][place], lengths[order][begins]).astype(np.uint8)
         same = _same_text(memory, first[order] + used, lengths[order], np.repeat(where, times), np.repeat(size, times))
         least = np.minimum.reduceat(np.where(same, doc[order], most), begins)
         least = np.where(known, np.minimum(least, seen[1][place]), least)
