@@ -200,3 +200,13 @@ def test_blocks_with_one_digest_but_other_bytes_are_not_settled(spark, monkeypat
     rows += [(40 + i, rows[i][1]) for i in range(5)]
     found = suffixes.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
     assert {r.doc_id: bytes(r.kept).decode() for r in found} == {i: text if i < 40 else "" for i, text in rows}
+
+
+def test_forgetting_earlier_text_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "BATCH_BYTES", 2000)
+    monkeypatch.setattr(suffixes, "REMEMBERED", 9000)
+    rng = random.Random(15)
+    texts = [_words(rng, 60) for _ in range(120)]
+    rows = [(i, text) for i, text in enumerate(texts)] + [(200 + i, text) for i, text in enumerate(texts[::3])]
+    found = suffixes.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == {i: text if i < 200 else "" for i, text in rows}
