@@ -35,6 +35,22 @@ def test_cells_come_out_under_their_own_headers(spark):
     }
 
 
+def test_the_text_of_a_file_is_not_carried_into_its_rows(spark):
+    files = spark.createDataFrame([("a", REPORTS["plain"])], "name string, content string")
+    plan = report_rows(files, ["Campaign", "Day", "Cost"])._jdf.queryExecution().optimizedPlan().toString()
+    of_rows, of_files = plan.split("Generate explode")
+    assert "content#" in of_files and "content#" not in of_rows
+
+
+def test_a_row_is_cut_once_whatever_its_number_of_columns(spark):
+    # Made-up report with a repeated column name, a row that is too long and one that is too short.
+    files = spark.createDataFrame([("Day,Cost,Day,\n1,2,3,4,5\n6\n",)], "content string")
+    rows = report_rows(files, ["Day", "Cost"])
+    assert [dict(r.cells) for r in rows.collect()] == [{"Day": "1", "Cost": "2", "": "4"}, {"Day": "6", "Cost": None, "": None}]
+    of_rows = rows._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[0]
+    assert "transform(array_distinct(" not in of_rows and of_rows.count("regexp_extract_all(") == 1
+
+
 def test_delivered_reports_equal_a_plain_csv_reader(spark, sf001):
     layouts = {"google": ("Campaign ID", "Cost", "Property ID"), "bing": ("Campaign ID", "Spend", "Property_ID"),
                "zillow": ("Property ID", "Monthly Cost", "Property_Key"), "yardi": ("PropertyCode", "PropertyID", "OccupiedUnits")}
