@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from rentflow.operators import deliveries as DE
 from rentflow.sources.bronze import scan_bronze
 from rentflow.sources.deliveries import counting_files, report_rows, scan_report_csv
 
@@ -102,3 +103,13 @@ def test_report_files_on_disk(spark, tmp_path):
     (tmp_path / "google_20250601.csv").write_text(REPORTS["other order"])
     rows = scan_report_csv(spark, str(tmp_path), ["Day", "Cost"]).collect()
     assert [tuple(r) for r in rows] == [("2025-06-01", "5", "google_20250601.csv")]
+
+
+def test_only_rejects_keep_their_whole_row(spark):
+    # Made-up export with one row that loads and one of an unknown property.
+    text = "Campaign,Day,Cost,Property ID\nLoft,2025-06-01,5,1\nBay,2025-06-01,6,2\n"
+    files = spark.createDataFrame([(1, D1, "google_ads_export", text)], "file_id long, run_date date, source string, content string")
+    properties = spark.createDataFrame([(1, 1), (2, 0)], "PropertyKey long, IsActive int")
+    checked = DE.checked_deliveries(DE.conform_deliveries(report_rows(files, *DE.HEADERS)), properties)
+    assert {r.reason: r.raw_data for r in checked.collect()} == {
+        None: None, "INVALID_PROPERTY": '{"Campaign":"Bay","Day":"2025-06-01","Cost":"6","Property ID":"2"}'}
