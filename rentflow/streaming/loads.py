@@ -6,7 +6,9 @@ folder per night is typical).  Each load is a file stream with
 run and stops, so a scheduler can start it nightly and a restart resumes
 from the checkpoint.  A micro-batch of spend or CRM files only names its
 nights; these are computed again from all their landed files and replaced, so
-results never depend on how files were batched.  Operations snapshots are
+results never depend on how files were batched.  A run takes up the files that
+were there when it began, so a night it has loaded once holds them all and
+isn't loaded again for its later batches.  Operations snapshots are
 merged by their extract time.  A file seen twice changes nothing and a late
 file updates only its own nights.  Having no new files is not an error.
 """
@@ -55,6 +57,19 @@ def _read(spark: SparkSession, landing: str, schema: StructType, files_per_trigg
     return reader.parquet(landing)
 
 
+def _by_night(load):
+    """A batch handler that calls ``load`` with the nights of a batch, each night once in a run."""
+    loaded = set()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        nights = sorted({r[0] for r in batch.select("run_date").distinct().collect()} - loaded)
+        if nights:
+            load(nights)
+            loaded.update(nights)
+
+    return handle
+
+
 def spend_fact_schema_like(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "run_date date, DateKey int, PropertyKey bigint, VendorKey bigint, "
                                      "Spend decimal(18,4), DataSource int")
@@ -72,17 +87,14 @@ def stream_spend_load(spark: SparkSession, landing: str, schema: StructType, pro
     create_table(spark, fact_table, fact_path, spend_fact_schema_like(spark), ["run_date"])
     active = properties.select("PropertyKey", "IsActive").cache()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        nights = [r[0] for r in batch.select("run_date").distinct().collect()]
-        if not nights:
-            return
+    def load(nights: list) -> None:
         raw = spark.read.schema(schema).parquet(landing).where(F.col("run_date").isin(nights))
         replace_slices(spark, fact_table, SP.spend_load_rows(raw, active), "run_date", nights)
         rejects = SP.spend_load_rejects(raw, active)
         create_table(spark, rejects_table, f"{fact_path}_quarantine", rejects, ["run_date"])
         replace_slices(spark, rejects_table, rejects, "run_date", nights)
 
-    _run(_read(spark, landing, schema, files_per_trigger), handle, checkpoint, files_per_trigger)
+    _run(_read(spark, landing, schema, files_per_trigger), _by_night(load), checkpoint, files_per_trigger)
 
 
 def ops_state_like(spark: SparkSession) -> DataFrame:
@@ -164,10 +176,7 @@ def stream_crm_load(spark: SparkSession, landing_root: str, schemas: dict[str, S
     props = properties.cache()
     vend = vendors.cache()
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        nights = [r[0] for r in batch.select("run_date").distinct().collect()]
-        if not nights:
-            return
+    def load(nights: list) -> None:
         rows = crm_nights_fact(spark, landing_root, schemas, nights, props, vend)
         replace_slices(spark, fact_table, rows, "run_date", nights)
 
@@ -178,4 +187,4 @@ def stream_crm_load(spark: SparkSession, landing_root: str, schemas: dict[str, S
         make_folder(spark, f"{landing_root}/{name}")  # a stream's sources must stay the same between runs
         files = _read(spark, f"{landing_root}/{name}", schemas[name], files_per_trigger).select("run_date")
         watched = files if watched is None else watched.unionByName(files)
-    _run(watched, handle, checkpoint, files_per_trigger)
+    _run(watched, _by_night(load), checkpoint, files_per_trigger)

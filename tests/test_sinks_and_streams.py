@@ -104,3 +104,21 @@ def test_spend_stream_sums_a_night_over_files_of_different_batches(spark, sf001,
         S.stream_spend_load(spark, landing, raw.schema, props, name, str(tmp_path / "fact"), str(tmp_path / "ckpt"))
     assert [float(r.Spend) for r in spark.table(name).collect()] == [15.0]
     assert [r.reason for r in spark.table(f"{name}_quarantine").collect()] == ["INVALID_PROPERTY"]
+
+
+def test_a_run_loads_a_night_once_however_many_files_and_batches_it_has(spark, sf001, tmp_path, monkeypatch):
+    # Made-up export rows: three files of one night, each a batch of its own, and a fourth that comes later.
+    raw = spark.read.parquet(f"{sf001}/spend_exports.parquet")
+    props = spark.read.parquet(f"{sf001}/properties.parquet").where("IsActive = 1")
+    code, night = f"PROP{props.first().PropertyKey:05d}", dt.date(2025, 7, 1)
+    landing, name, loads = str(tmp_path / "landing"), _name("s_once"), []
+    monkeypatch.setattr(S, "replace_slices", lambda *a: (loads.append((a[1], a[4])), replace_slices(*a)))
+    for files, total in (("abc", 6.0), ("d", 10.0)):
+        for file in files:
+            cells = {"run_date": night, "source": "zillow_leads", "source_file": file, "report_date": "07/01/2025", "property_ref": code,
+                     "spend": str("abcd".index(file) + 1)}
+            spark.createDataFrame([tuple(cells.get(c) for c in raw.columns)], raw.schema).write.mode("append").partitionBy("run_date").parquet(landing)
+        loads.clear()
+        S.stream_spend_load(spark, landing, raw.schema, props, name, str(tmp_path / "fact"), str(tmp_path / "ckpt"), files_per_trigger=1)
+        assert loads == [(name, [night]), (f"{name}_quarantine", [night])]
+        assert [float(r.Spend) for r in spark.table(name).collect()] == [total]
