@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from rentflow.functions.parse import key_date
 from rentflow.operators import ops as OPS
 from rentflow.operators import spend as SP
+from rentflow.session import materialize
 from rentflow.sinks.tables import create_table, overwrite_partitions, replace_slices
 
 OPS_METRICS = [*OPS.OPS_INT_METRICS.values(), *OPS.OPS_DECIMAL_METRICS]
@@ -62,7 +63,7 @@ def _by_night(load):
     loaded = set()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nights = sorted({r[0] for r in batch.select("run_date").distinct().collect()} - loaded)
+        nights = list({r[0] for r in batch.select("run_date").distinct().collect()} - loaded)
         if nights:
             load(nights)
             loaded.update(nights)
@@ -148,15 +149,17 @@ def crm_nights_fact(spark: SparkSession, landing_root: str, schemas: dict[str, S
                     vendors: DataFrame) -> DataFrame:
     """The CRM leasing fact of the given nights, reading only those nights' landed files."""
     from rentflow.operators import campaigns as CA
+    from rentflow.operators import crm as CRM
     from rentflow.operators import crm_load as CL
     from rentflow.operators import identity as ID
 
     t = {name: spark.read.schema(schemas[name]).parquet(f"{landing_root}/{name}").where(F.col("run_date").isin(nights))
          for name in CRM_TABLES}
-    outcomes = ID.classify_outcomes(t["crm_leads"], properties)
+    current = materialize(CRM.latest_leads(t["crm_leads"]).drop("Description"))
+    outcomes = ID.classify_outcomes(current, properties)
     resolved = CA.resolve_vendor(t["crm_leads"], t["crm_campaigns"], vendors)
-    touches = CL.crm_touches(t["crm_leads"], t["crm_opportunities"], t["crm_tasks"], resolved)
-    summary = CL.summarize_leasing(outcomes, t["crm_leads"], t["crm_opportunities"], t["crm_tasks"], touches)
+    touches = CL.crm_touches(current, t["crm_opportunities"], t["crm_tasks"], resolved)
+    summary = CL.summarize_leasing(outcomes, current, t["crm_opportunities"], t["crm_tasks"], touches)
     return CL.leasing_fact(summary).withColumn("run_date", key_date("DateKey")).select(
         "run_date", "DateKey", "PropertyKey", "Leads", "Visits", "NewLeases", "AttributedNewLeases",
         "UnattributedLeases", "DataSource")
@@ -170,15 +173,19 @@ def stream_crm_load(spark: SparkSession, landing_root: str, schemas: dict[str, S
     The stream watches the files of every CRM table, so tasks or
     opportunities that land after their leads count too; a batch names the
     nights it saw, and those nights are recomputed from every CRM table's files (partition
-    pruning reads only them) and replace their slice of the leasing fact.
+    pruning reads only them) and replace their slice of the leasing fact.  A
+    night whose leads haven't landed yet has nothing to load and waits for them.
     """
     create_table(spark, fact_table, fact_path, leasing_fact_like(spark), ["run_date"])
     props = properties.cache()
     vend = vendors.cache()
 
     def load(nights: list) -> None:
-        rows = crm_nights_fact(spark, landing_root, schemas, nights, props, vend)
-        replace_slices(spark, fact_table, rows, "run_date", nights)
+        leads = spark.read.schema(schemas["crm_leads"]).parquet(f"{landing_root}/crm_leads").where(F.col("run_date").isin(nights))
+        nights = [r[0] for r in leads.select("run_date").distinct().collect()]
+        if nights:
+            rows = crm_nights_fact(spark, landing_root, schemas, nights, props, vend)
+            replace_slices(spark, fact_table, rows, "run_date", nights)
 
     if not landed(spark, landing_root):
         return

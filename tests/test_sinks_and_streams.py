@@ -122,3 +122,16 @@ def test_a_run_loads_a_night_once_however_many_files_and_batches_it_has(spark, s
         S.stream_spend_load(spark, landing, raw.schema, props, name, str(tmp_path / "fact"), str(tmp_path / "ckpt"), files_per_trigger=1)
         assert loads == [(name, [night]), (f"{name}_quarantine", [night])]
         assert [float(r.Spend) for r in spark.table(name).collect()] == [total]
+
+
+def test_crm_nights_wait_for_their_leads(spark, sf001, tmp_path, monkeypatch):
+    tables = {name: spark.read.parquet(f"{sf001}/{name}.parquet") for name in (*S.CRM_TABLES, "properties", "ad_vendors")}
+    nights = sorted(r[0] for r in tables["crm_leads"].select("run_date").distinct().collect())[:2]
+    landing, name, loads = str(tmp_path / "landing"), _name("s_crm"), []
+    monkeypatch.setattr(S, "replace_slices", lambda *a: (loads.append(sorted(a[4])), replace_slices(*a)))
+    for table, landed in (("crm_tasks", nights), ("crm_leads", nights[:1]), ("crm_leads", nights[1:])):
+        _land(tables[table], f"{landing}/{table}", landed)
+        S.stream_crm_load(spark, landing, {t: tables[t].schema for t in S.CRM_TABLES}, tables["properties"], tables["ad_vendors"], name,
+                          str(tmp_path / "fact"), str(tmp_path / "ckpt"))
+    assert loads == [nights[:1], nights[1:]]
+    assert sorted(r[0] for r in spark.table(name).select("run_date").distinct().collect()) == nights
